@@ -256,10 +256,7 @@ _FEED_SELECT = """
            token_address, CAST(NULL AS VARCHAR) AS token_symbol,
            CAST(amount_unadj AS DOUBLE) AS amount_unadj, _log_id AS _id,
            inserted_timestamp AS _inserted_timestamp
-    FROM {table}"""
-
-BRIDGE_FEED_ROWS_SQL = (_FEED_SELECT.format(table="feed_layerzero") + "\n    UNION ALL"
-                        + _FEED_SELECT.format(table="feed_stargate"))
+    FROM {table} WHERE {where}"""
 
 RUN_CLOCK_SQL = """
     SELECT max(inserted_timestamp) AS now,
@@ -293,13 +290,13 @@ BRIDGE_ENRICHED_SQL = f"""
                 WHEN d.chain IS NOT NULL THEN 1 ELSE 0 END AS match_rank
     FROM (SELECT *, COALESCE(platform || '-' || version IN ('layerzero-v2', 'stargate-v2'), false)
                       AS trusted
-          FROM bridge_feed_rows) f
+          FROM {{rows}}) f
     LEFT JOIN chain_dim d
       ON NOT f.trusted
      AND (CAST(d.chain_id AS VARCHAR) = f.destination_chain_id
           OR lower(d.chain) = lower(f.destination_chain))
-    LEFT JOIN token_contracts c ON f.token_address = c.contract_address
-    LEFT JOIN hourly_prices p
+    LEFT JOIN {{contracts}} c ON f.token_address = c.contract_address
+    LEFT JOIN {{prices}} p
       ON f.token_address = p.token_address AND date_trunc('hour', f.block_timestamp) = p.hour"""
 
 SILVER_SQL = """
@@ -312,13 +309,29 @@ SILVER_SQL = """
            e._id, e._inserted_timestamp,
            md5(COALESCE(e._id, '_dbt_utils_surrogate_key_null_')) AS complete_bridge_activity_id,
            k.now AS inserted_timestamp, k.now AS modified_timestamp, k.run_id AS _invocation_id
-    FROM bridge_enriched e CROSS JOIN run_clock k
+    FROM {enriched} e CROSS JOIN run_clock k
     WHERE e.destination_chain <> 'kestrel'
     QUALIFY row_number() OVER (PARTITION BY e._id
                                ORDER BY e._inserted_timestamp DESC, e.match_rank DESC) = 1"""
 
-SILVER_CTES = [("bridge_feed_rows", BRIDGE_FEED_ROWS_SQL), ("run_clock", RUN_CLOCK_SQL),
-               ("bridge_enriched", BRIDGE_ENRICHED_SQL), ("silver", SILVER_SQL)]
+
+def silver_ctes(name: str = "silver", layerzero_where: str = "true",
+                stargate_where: str = "true", contracts: str = "token_contracts",
+                prices: str = "hourly_prices") -> list[tuple[str, str]]:
+    """CTEs computing a full refresh as relation ``name`` (reference SQL).
+
+    The optional conditions restrict the feed rows, and other relations can
+    stand in for the dimensions, to express a load over part of the input.
+    """
+    rows = (_FEED_SELECT.format(table="feed_layerzero", where=layerzero_where)
+            + "\n    UNION ALL" + _FEED_SELECT.format(table="feed_stargate", where=stargate_where))
+    return [(f"{name}_feed_rows", rows), ("run_clock", RUN_CLOCK_SQL),
+            (f"{name}_enriched", BRIDGE_ENRICHED_SQL.format(
+                rows=f"{name}_feed_rows", contracts=contracts, prices=prices)),
+            (name, SILVER_SQL.format(enriched=f"{name}_enriched"))]
+
+
+SILVER_CTES = silver_ctes()
 
 
 def run_bridge_activity_full_load(spark: SparkSession, root: str, target: str | None = None,

@@ -21,7 +21,10 @@ def with_ctes(body: str, ctes: list[tuple[str, str]]) -> str:
     """``WITH name AS (sql), ... body`` for the given (name, sql) pairs."""
     if not ctes:
         return body
-    parts = ",\n".join(f"{name} AS (\n{sql}\n)" for name, sql in ctes)
+    seen: dict[str, str] = {}
+    for name, sql in ctes:
+        seen.setdefault(name, sql)
+    parts = ",\n".join(f"{name} AS (\n{sql}\n)" for name, sql in seen.items())
     stripped = body.lstrip()
     if stripped[:5].upper() == "WITH ":
         return f"WITH {parts},\n{stripped[5:]}"
