@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_TWO_POW_64 = F.lit(18446744073709551616).cast("decimal(38,0)")
+TWO_POW_64 = "18446744073709551616"
 
 
 def strip_0x(col: Column) -> Column:
@@ -22,8 +22,10 @@ def strip_0x(col: Column) -> Column:
 def hex_to_long(col: Column) -> Column:
     """``0x``-hex quantity to ``long``; NULL for NULL, malformed or > 63 bits."""
     digits = strip_0x(col)
-    ok = digits.rlike(r"^[0-9a-fA-F]{1,16}$")
-    return F.when(ok, F.conv(digits, 16, 10).try_cast("long"))
+    significant = F.regexp_replace(digits, r"^0+", "")
+    ok = digits.rlike(r"^[0-9a-fA-F]+$") & (F.length(significant) <= 16)
+    return (F.when(ok & (F.length(significant) == 0), F.lit(0).cast("long"))
+             .when(ok, F.conv(significant, 16, 10).try_cast("long")))
 
 
 def hex_to_int(col: Column) -> Column:
@@ -37,19 +39,23 @@ def hex_to_decimal(col: Column) -> Column:
     padded = F.lpad(digits, 32, "0")
     hi = F.conv(F.substring(padded, 1, 16), 16, 10).cast("decimal(38,0)")
     lo = F.conv(F.substring(padded, 17, 16), 16, 10).cast("decimal(38,0)")
-    folded = F.try_add(F.try_multiply(hi, _TWO_POW_64), lo).cast("decimal(38,0)")
+    folded = F.try_add(F.try_multiply(hi, F.lit(TWO_POW_64).cast("decimal(38,0)")), lo).cast("decimal(38,0)")
     return (F.when(valid & (F.length(digits) == 0), F.lit(0).cast("decimal(38,0)"))
             .when(valid & (F.length(digits) <= 32), folded))
 
 
 def word(data: Column, index: int | Column) -> Column:
-    """The ``index``-th (0-based) 32-byte word of ABI data, as 64 hex digits."""
-    start = (F.lit(index) if isinstance(index, int) else index) * 64 + 3
-    return F.substring(data, start, 64)
+    """The ``index``-th (0-based) 32-byte word of ABI data, as 64 hex digits.
+
+    NULL when the index is NULL or lies beyond the data.
+    """
+    idx = (F.lit(index) if isinstance(index, int) else index).cast("long")
+    inside = (idx >= 0) & (idx < word_count(data))
+    return F.when(inside, F.substring(data, (idx * 64 + 3).try_cast("int"), 64))
 
 
 def word_count(data: Column) -> Column:
-    return F.floor((F.length(data) - 2) / 64).cast("int")
+    return F.floor((F.length(data) - 2) / 64)
 
 
 def topic_address(topic: Column) -> Column:

@@ -26,6 +26,8 @@ def with_ctes(body: str, ctes: list[tuple[str, str]]) -> str:
         seen.setdefault(name, sql)
     parts = ",\n".join(f"{name} AS (\n{sql}\n)" for name, sql in seen.items())
     stripped = body.lstrip()
+    if stripped[:15].upper() == "WITH RECURSIVE ":
+        return f"WITH RECURSIVE {parts},\n{stripped[15:]}"
     if stripped[:5].upper() == "WITH ":
         return f"WITH {parts},\n{stripped[5:]}"
     return f"WITH {parts}\n{body}"
