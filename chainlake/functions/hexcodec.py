@@ -61,3 +61,37 @@ def word_count(data: Column) -> Column:
 def topic_address(topic: Column) -> Column:
     """An address held in a 32-byte topic: ``0x`` + its last 40 hex digits, lower-cased."""
     return F.when(topic.isNotNull(), F.concat(F.lit("0x"), F.lower(F.substring(topic, -40, 40))))
+
+
+def hex_to_decimal_text(digits: Column) -> Column:
+    """Up to 64 hex digits (no prefix) as exact unsigned decimal text.
+
+    The value is held as eight 32-bit limbs and divided by 10^9 nine times
+    (long arithmetic inside ``aggregate``), collecting nine-digit chunks; no
+    value is too large and nothing leaves the JVM.
+    """
+    base, chunk = 4294967296, 1000000000
+    padded = F.lpad(digits, 64, "0")
+    limbs = F.transform(F.sequence(F.lit(0), F.lit(7)),
+                        lambda j: F.conv(F.substring(padded, j * 8 + 1, 8), 16, 10).cast("long"))
+    empty = F.array().cast("array<bigint>")
+
+    def step(acc: Column, limb: Column) -> Column:
+        cur = acc["r"] * F.lit(base) + limb
+        rem = cur % F.lit(chunk)
+        quot = ((cur - rem).cast("decimal(20,0)") / F.lit(chunk)).cast("long")
+        return F.struct(F.concat(acc["q"], F.array(quot)).alias("q"), rem.alias("r"))
+
+    def one_pass(state: Column, _: Column) -> Column:
+        divided = F.aggregate(state["limbs"], F.struct(empty.alias("q"),
+                                                        F.lit(0).cast("long").alias("r")), step)
+        return F.struct(divided["q"].alias("limbs"),
+                        F.concat(state["digits"], F.array(divided["r"])).alias("digits"))
+
+    result = F.aggregate(F.sequence(F.lit(1), F.lit(9)),
+                         F.struct(limbs.alias("limbs"), empty.alias("digits")), one_pass)
+    text = F.array_join(F.transform(F.reverse(result["digits"]),
+                                    lambda d: F.lpad(d.cast("string"), 9, "0")), "")
+    stripped = F.regexp_replace(text, "^0+", "")
+    valid = digits.rlike("^[0-9a-fA-F]{1,64}$")
+    return F.when(valid, F.when(stripped == "", F.lit("0")).otherwise(stripped))

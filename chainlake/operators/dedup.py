@@ -30,3 +30,13 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
 def distinct_groups(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The distinct values of ``keys``."""
     return df.select(*keys).distinct()
+
+
+def descending_text(col: Column) -> Column:
+    """A sort key that orders text in reverse (code point) order.
+
+    Used inside a maximum to prefer the smallest text: each character is
+    negated, and a trailing sentinel keeps a prefix ahead of its extensions.
+    """
+    codes = F.transform(F.split(col, ""), lambda c: -F.ascii(c))
+    return F.concat(codes, F.array(F.lit(1)))

@@ -20,15 +20,19 @@ NOT_NULL_COLUMNS = (
 )
 HEX_COLUMNS = ("origin_from_address", "origin_to_address", "tx_hash", "bridge_address",
                "sender", "receiver", "token_address")
-# Rows exempt from the event index and name checks.
-EVENTLESS = (F.col("version") == "v1-native") | F.col("platform").isin("wormhole", "meson")
+
+
+def eventless():
+    """Rows exempt from the event index and name checks."""
+    return (F.col("version") == "v1-native") | F.col("platform").isin("wormhole", "meson")
+
 FRESHNESS = timedelta(days=3)
 
 
 def silver_row_checks() -> list[Q.RowCheck]:
     checks = [Q.check_not_null(c) for c in NOT_NULL_COLUMNS]
     checks.append(Q.check_not_null_where("origin_to_address", F.col("platform") != "stargate"))
-    checks += [Q.check_not_null_where(c, ~EVENTLESS) for c in ("event_index", "event_name")]
+    checks += [Q.check_not_null_where(c, ~eventless()) for c in ("event_index", "event_name")]
     checks += [Q.check_regex(c) for c in HEX_COLUMNS]
     return checks
 

@@ -8,9 +8,11 @@ from __future__ import annotations
 
 from pyspark.sql import types as T
 
+from chainlake.ddl import parse_schema
+
 
 def _struct(spec: str) -> T.StructType:
-    return T.StructType.fromDDL(spec)
+    return parse_schema(spec)
 
 
 _FEED_COMMON_HEAD = (

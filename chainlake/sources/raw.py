@@ -9,20 +9,20 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from chainlake.ddl import parse_type
 
 from chainlake.operators.dedup import latest_per_key
 
 _TX = ("struct<hash:string,transactionIndex:string,from:string,to:string,value:string,"
        "input:string,nonce:string,gas:string,gasPrice:string>")
-BLOCK_JSON = T._parse_datatype_string(
+BLOCK_JSON = parse_type(
     "struct<number:string,hash:string,parentHash:string,timestamp:string,gasUsed:string,"
     f"gasLimit:string,miner:string,baseFeePerGas:string,transactions:array<{_TX}>>")
 _LOG = "struct<logIndex:string,address:string,topics:array<string>,data:string>"
-RECEIPT_JSON = T._parse_datatype_string(
+RECEIPT_JSON = parse_type(
     "struct<transactionHash:string,transactionIndex:string,from:string,to:string,status:string,"
     f"gasUsed:string,effectiveGasPrice:string,contractAddress:string,logs:array<{_LOG}>>")
-ABI_JSON = T._parse_datatype_string(
+ABI_JSON = parse_type(
     "array<struct<type:string,name:string,topic0:string,"
     "inputs:array<struct<name:string,type:string,indexed:boolean>>>>")
 
