@@ -211,3 +211,51 @@ def run_decoding_coverage_daily(spark: SparkSession, root: str) -> DataFrame:
 
 def run_dex_swap_volume_daily(spark: SparkSession, root: str) -> DataFrame:
     return dex_swap_volume_daily(decoded_from_tables(spark, root)[1])
+
+
+# Reference SQL (DuckDB) ----------------------------------------------------------
+
+_ABI_VALID = "(CASE WHEN json_valid(abi) THEN json_type(abi) = 'ARRAY' ELSE false END)"
+
+DIM_CONTRACT_ABIS_SQL = f"""
+SELECT lower(contract_address) AS contract_address, abi, abi_source, _inserted_timestamp,
+       CAST(len(list_filter(from_json(abi, '[{{"type":"VARCHAR"}}]'), lambda e: e.type = 'event'))
+            AS INTEGER) AS event_count
+FROM (SELECT * FROM contract_abis WHERE {_ABI_VALID})
+QUALIFY row_number() OVER (
+  PARTITION BY lower(contract_address)
+  ORDER BY CASE abi_source WHEN 'fetched' THEN 2 WHEN 'submitted' THEN 1 ELSE 0 END DESC,
+           _inserted_timestamp DESC, abi DESC) = 1"""
+
+DIM_EVENT_ABIS_SQL = """
+WITH e AS (
+  SELECT contract_address, unnest(from_json(abi,
+    '[{"type":"VARCHAR","name":"VARCHAR","topic0":"VARCHAR",
+       "inputs":[{"name":"VARCHAR","type":"VARCHAR","indexed":"BOOLEAN"}]}]')) AS e
+  FROM dim_contract_abis)
+SELECT contract_address, lower(e.topic0) AS topic_0, e.name AS event_name,
+       e.name || '(' || array_to_string(list_transform(COALESCE(e.inputs, []), lambda i: i.type), ',')
+           || ')' AS event_signature,
+       list_transform(COALESCE(e.inputs, []), lambda i: i.name) AS input_names,
+       list_transform(COALESCE(e.inputs, []), lambda i: i.type) AS input_types,
+       list_transform(COALESCE(e.inputs, []), lambda i: COALESCE(i.indexed, false)) AS input_indexed,
+       CAST(len(list_filter(COALESCE(e.inputs, []), lambda i: COALESCE(i.indexed, false))) AS INTEGER)
+           AS indexed_count
+FROM e WHERE e.type = 'event' AND e.topic0 IS NOT NULL"""
+
+EVENT_SIGNATURE_COUNTS_SQL = """
+WITH names AS (SELECT contract_address, topic_0, min(event_name) AS event_name
+               FROM dim_event_abis GROUP BY ALL)
+SELECT l.contract_address, l.topic_0, l.logs, l.first_block, l.last_block, n.event_name,
+       n.contract_address IS NOT NULL AS decodable
+FROM (SELECT lower(contract_address) AS contract_address, topic_0, count(*) AS logs,
+             min(block_number) AS first_block, max(block_number) AS last_block
+      FROM fact_event_logs GROUP BY ALL) l
+LEFT JOIN names n ON n.contract_address = l.contract_address AND n.topic_0 IS NOT DISTINCT FROM l.topic_0"""
+
+
+def chain_ctes() -> list[tuple[str, str]]:
+    from chainlake.plans.chain import CHAIN_CTES, FACT_EVENT_LOGS_SQL
+    return CHAIN_CTES + [("fact_event_logs", FACT_EVENT_LOGS_SQL),
+                         ("dim_contract_abis", DIM_CONTRACT_ABIS_SQL),
+                         ("dim_event_abis", DIM_EVENT_ABIS_SQL)]

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -105,3 +107,48 @@ def publish_view(spark: SparkSession, df: DataFrame, name: str, comment: str = "
     if comment:
         spark.conf.set(f"chainlake.view.{name}.comment", comment)
     return spark.table(name)
+
+
+def replace_rows(spark: SparkSession, path: str, rows: DataFrame, delete_keys: DataFrame,
+                 keys: Sequence[str], partition_col: str = PARTITION_COLUMN,
+                 null_safe: bool = False) -> None:
+    """Delete stored rows matching ``delete_keys`` on ``keys``, insert ``rows``.
+
+    Only the partitions holding a deleted or an inserted row are rewritten;
+    both inputs are staged first, so a replayed call writes the same result.
+    With ``null_safe`` a NULL key part matches NULL.
+    """
+    staging = f"{path.rstrip('/')}_staging/{uuid.uuid4().hex[:12]}"
+    staged_rows = stage_batch(spark, rows, f"{staging}/rows")
+    staged_keys = stage_batch(spark, delete_keys.select(*keys).distinct(), f"{staging}/keys")
+    if not path_exists(spark, path):
+        staged_rows.write.partitionBy(partition_col).parquet(path)
+        remove_path(spark, staging)
+        return
+    stored = spark.read.parquet(path)
+
+    def matches(left: DataFrame, right: DataFrame):
+        conds = [left[k].eqNullSafe(right[k]) if null_safe else left[k] == right[k] for k in keys]
+        return reduce(lambda a, b: a & b, conds)
+
+    doomed = stored.join(staged_keys, matches(stored, staged_keys), "left_semi")
+    dates = {r[0] for r in staged_rows.select(partition_col).union(doomed.select(partition_col))
+             .distinct().collect()}
+    touched = sorted(dates, key=lambda d: (d is None, str(d)))
+    if not touched:
+        remove_path(spark, staging)
+        return
+    in_touched = F.col(partition_col).isin([d for d in touched if d is not None])
+    if None in dates:
+        in_touched = in_touched | F.col(partition_col).isNull()
+    affected = stored.filter(in_touched)
+    kept = affected.join(staged_keys, matches(affected, staged_keys), "left_anti")
+    new_parts = kept.unionByName(staged_rows.select(*affected.columns))
+    staged_parts = stage_batch(spark, new_parts, f"{staging}/partitions")
+    (staged_parts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        .partitionBy(partition_col).parquet(path))
+    present = set(list_partitions(spark, path, partition_col))
+    written = {str(r[0]) for r in staged_parts.select(partition_col).distinct().collect()}
+    for value in sorted({str(d) for d in touched if d is not None} & present - written):
+        remove_path(spark, f"{path}/{partition_col}={value}")
+    remove_path(spark, staging)
