@@ -313,8 +313,7 @@ def run_raw_feed_quarantine(spark: SparkSession, root: str,
     out_dir = out_dir or new_work_dir(spark, "raw_quarantine")
     bad = raw_feed_quarantine(*tables.values())
     bad.write.mode("overwrite").partitionBy("source").parquet(out_dir)
-    return spark.read.parquet(out_dir).select("source", "block_number", "contract_address",
-                                              "_inserted_timestamp", "payload_chars")
+    return spark.read.schema(bad.schema).parquet(out_dir).select(*bad.columns)
 
 
 def run_reorged_blocks(spark: SparkSession, root: str) -> DataFrame:
@@ -353,7 +352,7 @@ CHOSEN_BLOCKS_SQL = f"""
 SELECT block_number, _inserted_timestamp, data
 FROM (SELECT * FROM raw_blocks WHERE {_VALID.format(c='data')})
 QUALIFY row_number() OVER (PARTITION BY block_number
-                           ORDER BY _inserted_timestamp DESC, data DESC) = 1"""
+                           ORDER BY _inserted_timestamp DESC, data DESC, block_number DESC) = 1"""
 
 FACT_BLOCKS_SQL = f"""
 SELECT block_number, to_timestamp({_hex_long("data->>'timestamp'")}) AS block_timestamp,
@@ -373,7 +372,7 @@ CHOSEN_RECEIPTS_SQL = f"""
 SELECT block_number, data->>'transactionHash' AS tx_hash, data
 FROM (SELECT * FROM raw_receipts WHERE {_VALID.format(c='data')})
 QUALIFY row_number() OVER (PARTITION BY data->>'transactionHash'
-                           ORDER BY _inserted_timestamp DESC, data DESC) = 1"""
+                           ORDER BY _inserted_timestamp DESC, data DESC, block_number DESC) = 1"""
 
 FACT_TRANSACTIONS_SQL = f"""
 SELECT x.block_number, x.block_timestamp, x.t->>'hash' AS tx_hash,
@@ -411,7 +410,7 @@ WITH RECURSIVE chosen AS (
   SELECT block_number, data->>'txHash' AS tx_hash, data
   FROM (SELECT * FROM raw_traces WHERE {_VALID.format(c='data')})
   QUALIFY row_number() OVER (PARTITION BY data->>'txHash'
-                             ORDER BY _inserted_timestamp DESC, data DESC) = 1),
+                             ORDER BY _inserted_timestamp DESC, data DESC, block_number DESC) = 1),
 nodes(block_number, tx_hash, trace_address, depth, node, failed) AS (
   SELECT block_number, tx_hash, 'ORIGIN', 0, data->'result', (data->'result'->>'error') IS NOT NULL
   FROM chosen

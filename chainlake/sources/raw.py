@@ -37,10 +37,11 @@ def is_json_array(col: Column) -> Column:
 
 
 def latest_valid_delivery(raw: DataFrame, key: Column, key_name: str) -> DataFrame:
-    """Per key, the latest parseable delivery (ties: greatest payload text)."""
+    """Per key, the latest parseable delivery (ties: greatest payload text, then
+    the greater block number, for identical payloads landed under two blocks)."""
     valid = raw.filter(is_json_object(F.col("data"))).withColumn(key_name, key)
     return latest_per_key(valid, [key_name], order=[F.col("_inserted_timestamp")],
-                          tiebreak=[F.col("data")])
+                          tiebreak=[F.col("data"), F.col("block_number")])
 
 
 def unparseable(raw: DataFrame, source: str, payload: str = "data",
