@@ -95,3 +95,14 @@ def hex_to_decimal_text(digits: Column) -> Column:
     stripped = F.regexp_replace(text, "^0+", "")
     valid = digits.rlike("^[0-9a-fA-F]{1,64}$")
     return F.when(valid, F.when(stripped == "", F.lit("0")).otherwise(stripped))
+
+
+def decode_hex_columns(df, spec: dict[str, str]):
+    """Decode ``0x`` hex columns across a table: ``spec`` maps a column to
+    ``long``, ``int``, ``decimal`` (``decimal(38,0)``), ``text`` (exact decimal
+    digits) or ``address`` (last 40 hex digits, lower-cased)."""
+    decoders = {
+        "long": hex_to_long, "int": hex_to_int, "decimal": hex_to_decimal,
+        "text": lambda c: hex_to_decimal_text(strip_0x(c)), "address": topic_address,
+    }
+    return df.withColumns({col: decoders[kind](F.col(col)) for col, kind in spec.items()})

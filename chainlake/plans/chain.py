@@ -487,3 +487,18 @@ SELECT * FROM per WHERE missing_receipts > 0 OR extra_receipts > 0"""
 CHAIN_CTES = [("chosen_blocks", CHOSEN_BLOCKS_SQL), ("fact_blocks", FACT_BLOCKS_SQL),
               ("block_txs", BLOCK_TXS_SQL), ("chosen_receipts", CHOSEN_RECEIPTS_SQL),
               ("fact_transactions", FACT_TRANSACTIONS_SQL)]
+
+
+def number_sequence(spark: SparkSession, start: int, end: int) -> DataFrame:
+    """Every integer from ``start`` to ``end`` inclusive as ``block_number``,
+    generated in parallel by ``spark.range``."""
+    return spark.range(start, end + 1).withColumnRenamed("id", "block_number")
+
+
+def completeness_report(blocks: DataFrame, txs: DataFrame) -> DataFrame:
+    """Blocks whose stated transaction count differs from the transactions stored."""
+    stored = txs.groupBy("block_number").agg(F.count(F.lit(1)).alias("stored_txs"))
+    return (blocks.join(stored, "block_number", "left")
+                  .withColumn("stored_txs", F.coalesce("stored_txs", F.lit(0)))
+                  .filter(F.col("stored_txs") != F.col("tx_count"))
+                  .select("block_number", "tx_count", "stored_txs"))

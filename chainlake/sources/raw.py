@@ -55,3 +55,12 @@ def unparseable(raw: DataFrame, source: str, payload: str = "data",
         F.lit(source).alias("source"), block.cast("long").alias("block_number"),
         contract.alias("contract_address"), "_inserted_timestamp",
         F.length(payload).cast("int").alias("payload_chars"))
+
+
+def read_raw_json(spark, path: str, schema, corrupt_column: str = "_corrupt_record"):
+    """Landed JSON lines read with a declared schema; malformed lines keep their
+    text in ``corrupt_column`` (other fields NULL) so they can be set aside."""
+    from pyspark.sql import types as T
+    with_corrupt = T.StructType(schema.fields + [T.StructField(corrupt_column, T.StringType())])
+    return (spark.read.schema(with_corrupt).option("mode", "PERMISSIVE")
+                 .option("columnNameOfCorruptRecord", corrupt_column).json(path))
