@@ -66,9 +66,10 @@ def topic_address(topic: Column) -> Column:
 def hex_to_decimal_text(digits: Column) -> Column:
     """Up to 64 hex digits (no prefix) as exact unsigned decimal text.
 
-    The value is held as eight 32-bit limbs and divided by 10^9 nine times
-    (long arithmetic inside ``aggregate``), collecting nine-digit chunks; no
-    value is too large and nothing leaves the JVM.
+    Values below 10^38 go through ``decimal(38,0)``.  Larger ones are held as
+    eight 32-bit limbs and divided by 10^9 nine times (long arithmetic inside
+    ``aggregate``), collecting nine-digit chunks; no value is too large and
+    nothing leaves the JVM.
     """
     base, chunk = 4294967296, 1000000000
     padded = F.lpad(digits, 64, "0")
@@ -94,7 +95,10 @@ def hex_to_decimal_text(digits: Column) -> Column:
                                     lambda d: F.lpad(d.cast("string"), 9, "0")), "")
     stripped = F.regexp_replace(text, "^0+", "")
     valid = digits.rlike("^[0-9a-fA-F]{1,64}$")
-    return F.when(valid, F.when(stripped == "", F.lit("0")).otherwise(stripped))
+    exact = F.when(stripped == "", F.lit("0")).otherwise(stripped)
+    # Values below 10^38 take the decimal(38,0) path; only larger ones need
+    # the limb arithmetic (COALESCE evaluates it only when the first is NULL).
+    return F.when(valid, F.coalesce(hex_to_decimal(digits).cast("string"), exact))
 
 
 def decode_hex_columns(df, spec: dict[str, str]):
