@@ -167,3 +167,24 @@ SELECT platform, block_date, count(*) AS rows,
        count(*) FILTER (WHERE delay < 0) AS negative,
        max(delay) AS max_delay_s, quantile_disc(delay, 0.5) AS median_delay_s
 FROM d GROUP BY ALL"""
+
+
+def _validation_sql(table: str) -> str:
+    checks = [f"('not_null', '{c}', {c} IS NULL)" for c in FEED_NOT_NULL]
+    checks.append("('not_null_where', 'origin_to_address', origin_to_address IS NULL"
+                  " AND COALESCE(platform <> 'stargate', false))")
+    checks += [f"('not_null_where', '{c}', {c} IS NULL)" for c in ("event_index", "event_name")]
+    checks += [f"('hex', '{c}', {c} IS NOT NULL AND NOT regexp_matches({c}, '0[xX][0-9a-fA-F]+'))"
+               for c in FEED_HEX]
+    checks.append("('negative_amount', 'amount_unadj', COALESCE(amount_unadj < 0, false))")
+    values = ",\n  ".join(checks)
+    return f"""
+SELECT platform, _log_id, inserted_timestamp, c.rule, c.col AS column_name
+FROM {table}, LATERAL (VALUES
+  {values}
+) AS c(rule, col, failed)
+WHERE c.failed"""
+
+
+BRIDGE_FEED_VALIDATION_SQL = (_validation_sql("feed_layerzero") + "\nUNION ALL"
+                              + _validation_sql("feed_stargate"))
