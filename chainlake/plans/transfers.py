@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainlake.functions.hexcodec import hex_to_decimal, hex_to_long, topic_address, word, word_count
-from chainlake.functions.money import cents, sum_usd_exact
+from chainlake.functions.money import sum_usd_exact
 from chainlake.functions.timeparts import hour_of, utc_date
 from chainlake.operators.dedup import latest_per_key
 from chainlake.operators.joins import broadcast_if_small

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from chainlake import schemas
 from chainlake.config import BridgeConfig
 from chainlake.operators.merge import range_merge
-from chainlake.plans import bridge, gold, heal, incremental
+from chainlake.plans import gold, heal, incremental
 
 UTC = timezone.utc
 DAY = datetime(2024, 1, 1, tzinfo=UTC)
