@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chainlake.functions.hexcodec import hex_to_decimal, hex_to_int, hex_to_long
+from chainlake.operators.joins import broadcast_if_small
 from chainlake.session import new_work_dir, prepare_session
 from chainlake.sources.raw import (BLOCK_JSON, RECEIPT_JSON, is_json_object,
                                    latest_valid_delivery, unparseable)
@@ -228,7 +229,9 @@ def missing_runs(numbers: DataFrame, col: str, start: int | None = None,
     firsts = points.groupBy("b").agg(F.min("n").alias("first"))
     # One row per non-empty bucket: ordering them all is cheap.
     next_first = firsts.withColumn("next_first", F.lead("first").over(Window.orderBy("b")))
-    resolved = (in_bucket.join(F.broadcast(next_first.select("b", "next_first")), "b", "left")
+    # One row per non-empty bucket of 2^20 numbers: small by construction.
+    resolved = (in_bucket.join(broadcast_if_small(next_first.select("b", "next_first"), 1_000_000),
+                               "b", "left")
                          .withColumn("next", F.coalesce("next", "next_first")))
     gaps = resolved.filter(F.col("next") - F.col("n") > 1)
     return gaps.select((F.col("n") + 1).alias("gap_start"), (F.col("next") - 1).alias("gap_end"),

@@ -151,11 +151,10 @@ def approx_top_tokens(transfers: DataFrame, share: float = 0.01) -> DataFrame:
     as a sketch, because its state is one counter per token per task.
     """
     counts = transfers.groupBy("contract_address").agg(F.count(F.lit(1)).alias("n"))
-    total = transfers.agg(F.count(F.lit(1)).alias("__total"))
-    return (counts.crossJoin(F.broadcast(total))
-                  .filter(F.col("n") >= F.lit(share) * F.col("__total"))
+    total = transfers.agg(F.count(F.lit(1))).scalar()
+    return (counts.filter(F.col("n") >= F.lit(share) * total)
                   .select("contract_address", F.col("n").alias("transfers_estimate"),
-                          (F.col("n") / F.col("__total")).alias("share_estimate")))
+                          (F.col("n") / total).alias("share_estimate")))
 
 
 def approx_distinct_holders(transfers: DataFrame, lg_k: int = 14) -> DataFrame:
