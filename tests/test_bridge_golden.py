@@ -1,6 +1,6 @@
 """Hand-worked bridge cases on small rows built here (all values made up for the test).
 
-Home chain 'mantle'; every event has block time 10:15 on 2024-01-01 and
+Home chain 'homechain'; every event has block time 10:15 on 2024-01-01 and
 version v2; ``now`` is 2024-01-02 00:00.
 """
 
@@ -40,7 +40,7 @@ BASE_ROWS = [
     feed_row("b", "layerzero", 100, "0xa3", 500.0, "BSC", at(10, 30)),
     feed_row("c", "stargate", 101, "0xa2", 2.5e18, "Arbitrum One", at(10, 30)),
     feed_row("d", "stargate", 102, "0xa4", 7000000.0, "Base", at(10, 30)),
-    feed_row("e", "layerzero", 103, "0xa1", 1.0, "Mantle", at(10, 30)),
+    feed_row("e", "layerzero", 103, "0xa1", 1.0, "Homechain", at(10, 30)),
     feed_row("f", "layerzero", 104, "0xa1", 1.0, None, at(10, 30)),
     feed_row("g", "stargate", 105, "0xa1", 1000000.0, "Base", at(10, 30)),
     feed_row("g", "stargate", 105, "0xa1", 3000000.0, "Base", at(20)),
@@ -92,7 +92,7 @@ def t(spark):
 
 
 def cfg(**kw):
-    return BridgeConfig(now=NOW, run_id="run-1", home_chain="mantle", **kw)
+    return BridgeConfig(now=NOW, run_id="run-1", home_chain="homechain", **kw)
 
 
 def by_id(df):
@@ -135,7 +135,7 @@ def test_rerun_rewrites_only_the_late_group(spark, t):
     later = NOW + timedelta(hours=1)
     out = incremental.bridge_activity_incremental(
         spark, path, t.feeds(), t.contracts(), t.prices(), t.chains(),
-        BridgeConfig(now=later, run_id="run-2", home_chain="mantle"))
+        BridgeConfig(now=later, run_id="run-2", home_chain="homechain"))
     rows = by_id(out)
     assert sorted(rows) == ["a", "b", "c", "d", "g", "h"]
     rewritten = {k for k, r in rows.items() if r["_invocation_id"] == "run-2"}
