@@ -34,10 +34,14 @@ def work_root(spark: SparkSession) -> str:
     reach; it is read from the session and never invented here.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
+    if root:
+        if spark.sparkContext.getCheckpointDir() is None:
+            spark.sparkContext.setCheckpointDir(root)
+        return root.rstrip("/")
+    current = spark.sparkContext.getCheckpointDir()
+    if not current:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
-    spark.sparkContext.setCheckpointDir(root)
-    return root.rstrip("/")
+    return current.rstrip("/")
 
 
 def new_work_dir(spark: SparkSession, name: str) -> str:

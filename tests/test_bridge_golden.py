@@ -15,6 +15,7 @@ from chainlake import schemas
 from chainlake.config import BridgeConfig
 from chainlake.operators.merge import range_merge
 from chainlake.plans import gold, heal, incremental
+from chainlake.session import work_root
 
 UTC = timezone.utc
 DAY = datetime(2024, 1, 1, tzinfo=UTC)
@@ -100,7 +101,7 @@ def by_id(df):
 
 
 def target_path(spark):
-    return f"{spark.conf.get('spark.checkpoint.dir')}/golden-{uuid.uuid4().hex[:8]}"
+    return f"{work_root(spark)}/golden-{uuid.uuid4().hex[:8]}"
 
 
 def load(spark, t, feeds=None, contracts=None, prices=None, path=None, **kw):

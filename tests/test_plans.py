@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from chainlake.config import BridgeConfig
 from chainlake.plans import bridge, gold, incremental
+from chainlake.session import work_root
 from chainlake.sources.store import write_clustered
 
 
@@ -43,7 +44,7 @@ def test_silver_plan_broadcasts_dimensions_and_has_no_python(spark, data_root):
 
 def test_stored_table_prunes_partitions(spark, data_root):
     root = os.path.join(data_root, "sf0.001")
-    path = f"{spark.conf.get('spark.checkpoint.dir')}/plan-silver"
+    path = f"{work_root(spark)}/plan-silver"
     write_clustered(bridge.silver_from_tables(spark, root), path)
     day = spark.read.parquet(path).filter(F.col("block_date") == "2026-03-05")
     text = plan(day)

@@ -4,6 +4,7 @@ import os
 import uuid
 
 from chainlake.plans import bridge, chain
+from chainlake.session import work_root
 from chainlake.sources.tables import read_table
 from chainlake.streaming import bridge as bridge_streams
 from chainlake.streaming import chain as chain_streams
@@ -13,7 +14,7 @@ STAMPS = ("inserted_timestamp", "modified_timestamp", "_invocation_id")
 
 
 def _base(spark):
-    return f"{spark.conf.get('spark.checkpoint.dir')}/streams-{uuid.uuid4().hex[:8]}"
+    return f"{work_root(spark)}/streams-{uuid.uuid4().hex[:8]}"
 
 
 def test_bridge_stream_restart_and_replay(spark, data_root):
