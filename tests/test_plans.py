@@ -2,6 +2,7 @@
 with bounded dimensions broadcast, and no Python UDF runs in the bridge jobs."""
 
 import os
+import uuid
 from datetime import datetime, timezone
 
 from pyspark.sql import functions as F
@@ -44,7 +45,7 @@ def test_silver_plan_broadcasts_dimensions_and_has_no_python(spark, data_root):
 
 def test_stored_table_prunes_partitions(spark, data_root):
     root = os.path.join(data_root, "sf0.001")
-    path = f"{work_root(spark)}/plan-silver"
+    path = f"{work_root(spark)}/plan-silver-{uuid.uuid4().hex[:8]}"
     write_clustered(bridge.silver_from_tables(spark, root), path)
     day = spark.read.parquet(path).filter(F.col("block_date") == "2026-03-05")
     text = plan(day)
