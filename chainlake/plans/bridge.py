@@ -23,7 +23,7 @@ from chainlake.functions.keys import row_hash, surrogate_key
 from chainlake.functions.money import scale_amount, usd_value
 from chainlake.functions.timeparts import hour_of
 from chainlake.operators.dedup import latest_per_key
-from chainlake.operators.joins import broadcast_if_small
+from chainlake.operators.joins import broadcast_if_small, is_small
 from chainlake.sources.tables import read_table
 from chainlake.sqltext import round2
 
@@ -100,10 +100,11 @@ def resolve_destination(rows: DataFrame, chains: DataFrame, cfg: BridgeConfig) -
     """
     trusted = F.coalesce(_pair(F.col("platform"), F.col("version")).isin(list(cfg.trusted)),
                          F.lit(False))
-    by_id = broadcast_if_small(
-        _chain_matches(chains, F.col("chain_id").cast("string"), "id"), cfg.broadcast_row_limit)
-    by_name = broadcast_if_small(
-        _chain_matches(chains, F.lower("chain"), "name"), cfg.broadcast_row_limit)
+    by_id = _chain_matches(chains, F.col("chain_id").cast("string"), "id")
+    by_name = _chain_matches(chains, F.lower("chain"), "name")
+    # Both groupings have at most as many rows as the chain table: one count decides.
+    if is_small(chains, cfg.broadcast_row_limit):
+        by_id, by_name = F.broadcast(by_id), F.broadcast(by_name)
     probe = (rows.withColumn("__trusted", trusted)
                  .withColumn("__id_probe", F.when(~F.col("__trusted"), F.col("destination_chain_id")))
                  .withColumn("__name_probe",
