@@ -1,10 +1,9 @@
 """Iterative graph algorithms on DataFrames.
 
-Each iteration is a join and an aggregate over the edge list; iterations are
-cached and lineage is cut every few iterations with a reliable checkpoint (in
-``spark.checkpoint.dir``), so a lost executor recomputes a bounded number of
-iterations.  Convergence is checked
-with one scalar aggregate per iteration.
+Each iteration is joins and aggregates over the edge list.  Lineage is cut with
+files or checkpoints in ``spark.checkpoint.dir``, so a lost executor recomputes
+a bounded number of iterations.  Both loops end when the result is final, never
+at a silent cap.
 """
 
 from __future__ import annotations
@@ -12,46 +11,57 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chainlake.session import materialise
+
 # Convergence is checked, and lineage cut with a reliable checkpoint, every
 # this many iterations; in between, iterations are cached and a lost
 # partition is recomputed from the last checkpoint.
 CHECK_EVERY = 3
 
 
-def _materialise(df: DataFrame, step: int) -> DataFrame:
-    return df.persist()
+def component_labels(edges: DataFrame) -> DataFrame:
+    """``(vertex, component)`` for every vertex with an edge: the smallest vertex
+    reachable from it.
 
+    The graph is contracted until no edge is left.  In a round each vertex merges
+    into the neighbour (or itself) that comes first in a pseudo-random order drawn
+    anew for the round, so long chains shrink by a constant factor whatever their
+    ids.  Every round is written out; then the merges are replayed backwards.
+    """
+    left = materialise(edges.filter(F.col("src") != F.col("dst"))
+                 .select(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b"))
+                 .distinct(), "edges")
+    merges: list[DataFrame] = []
+    while not left.isEmpty():
+        order = F.xxhash64(F.col("b"), F.lit(len(merges)))
+        both = left.unionByName(left.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        first = both.groupBy("a").agg(F.min(F.struct(order.alias("rank"), F.col("b"))).alias("best"))
+        own = F.struct(F.xxhash64(F.col("a"), F.lit(len(merges))).alias("rank"), F.col("a").alias("b"))
+        merge = first.select(F.col("a").alias("vertex"), F.least("best", own)["b"].alias("into"))
+        merge = materialise(merge, "merges")
+        merges.append(merge)
+        a, b = (merge.select(F.col("vertex").alias(c), F.col("into").alias(f"{c}_into")) for c in "ab")
+        left = materialise(left.join(a, "a").join(b, "b").filter(F.col("a_into") != F.col("b_into"))
+                    .select(F.least("a_into", "b_into").alias("a"), F.greatest("a_into", "b_into").alias("b"))
+                    .distinct(), "edges")
+    if not merges:
+        return edges.select(F.col("src").alias("vertex"), F.col("src").alias("component")).limit(0)
+    roots = merges.pop().withColumnRenamed("into", "root")
+    while merges:
+        later = roots.select(F.col("vertex").alias("into"), "root")
+        roots = (merges.pop().join(later, "into", "left")
+                       .select("vertex", F.coalesce("root", "into").alias("root")))
+    roots = materialise(roots, "roots")
+    smallest = roots.groupBy("root").agg(F.min("vertex").alias("component"))
+    return roots.join(smallest, "root").select("vertex", "component")
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_iterations: int = 100) -> DataFrame:
-    """``(vertex, component)``: the smallest vertex reachable from each vertex.
 
-    Minimum-label propagation with pointer jumping: each round a vertex takes
-    the smallest label among itself and its neighbours, then the label of its
-    label, which shortens long chains in logarithmic rounds.
-    """
-    und = (edges.filter(F.col("src") != F.col("dst"))
-                .select(F.col("src").alias("a"), F.col("dst").alias("b"))
-                .unionByName(edges.filter(F.col("src") != F.col("dst"))
-                                  .select(F.col("dst").alias("a"), F.col("src").alias("b")))
-                .distinct().checkpoint())
-    labels = vertices.select(F.col("vertex"), F.col("vertex").alias("label")).distinct().checkpoint()
-    for _ in range(max_iterations):
-        from_neighbours = (und.join(labels, und["b"] == labels["vertex"])
-                              .select(F.col("a").alias("vertex"), "label"))
-        propagated = (labels.unionByName(from_neighbours)
-                            .groupBy("vertex").agg(F.min("label").alias("label")))
-        hop = propagated.select(F.col("vertex").alias("__v"), F.col("label").alias("__l"))
-        jumped = (propagated.join(hop, propagated["label"] == hop["__v"], "left")
-                            .select("vertex", F.least("label", F.coalesce("__l", "label"))
-                                    .alias("label")))
-        jumped = jumped.checkpoint()
-        changed = (jumped.join(labels.withColumnRenamed("label", "__old"), "vertex")
-                         .filter(F.col("label") != F.col("__old")).count())
-        labels.unpersist()
-        labels = jumped
-        if changed == 0:
-            break
-    return labels.withColumnRenamed("label", "component")
+def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
+    """``(vertex, component)``: the smallest vertex reachable from each vertex,
+    itself for a vertex without edges."""
+    labels = component_labels(edges)
+    return (vertices.select("vertex").distinct().join(labels, "vertex", "left")
+                    .select("vertex", F.coalesce("component", "vertex").alias("component")))
 
 
 def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85,
@@ -63,6 +73,7 @@ def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85,
     iterations chain without driver round-trips; every few iterations the
     ranks are checkpointed and the largest relative change is checked.  The
     remaining error is then at most about ``tolerance * damping / (1 - damping)``.
+    Raises ``RuntimeError`` when the ranks have not settled after ``max_iterations``.
     """
     n = vertices.count()
     if n == 0:
@@ -74,6 +85,7 @@ def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85,
     ranks = graph.select("vertex", "__out", F.lit(1.0 / n).alias("rank"),
                          F.lit(1.0 / n).alias("__prev"))
     base = (1.0 - damping) / n
+    cached: list[DataFrame] = []
     for step in range(max_iterations):
         dangling = ranks.filter("__out = 0").agg(F.coalesce(F.sum("rank"), F.lit(0.0))).scalar()
         shares = (edges.join(ranks, edges["src"] == ranks["vertex"])
@@ -84,11 +96,14 @@ def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85,
                                  * (F.coalesce("__in", F.lit(0.0)) + dangling / F.lit(n)))
                                 .alias("rank")))
         if step % CHECK_EVERY != CHECK_EVERY - 1:
-            ranks = _materialise(updated, step)
+            ranks = updated.persist()
+            cached.append(ranks)
             continue
         updated = updated.checkpoint()
         delta = updated.agg(F.max(F.abs(F.col("rank") - F.col("__prev")) / F.col("rank"))).first()[0]
         ranks = updated
+        while cached:
+            cached.pop().unpersist()
         if delta is not None and delta < tolerance:
-            break
-    return ranks.select("vertex", "rank")
+            return ranks.select("vertex", "rank")
+    raise RuntimeError(f"PageRank has not converged after {max_iterations} iterations")

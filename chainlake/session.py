@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job needs regardless of who built the session:
 # UTC wall clock, timestamps written as INT64 micros (so Parquet min/max
@@ -47,3 +47,22 @@ def work_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder path below :func:`work_root` for one run."""
     return f"{work_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialise(df: DataFrame, name: str = "step") -> DataFrame:
+    """Write ``df`` once below :func:`work_root` and return it read back.
+
+    Later steps start from the written files, so a lost executor costs nothing
+    that came before, and the shuffle files of the steps so far are released
+    when the write ends.
+    """
+    spark = df.sparkSession
+    path = new_work_dir(spark, name)
+    release = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(release, "false")
+    spark.conf.set(release, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(release, before)
+    return spark.read.schema(df.schema).parquet(path)
