@@ -213,13 +213,14 @@ def bpe(spark: SparkSession, rank_file: str) -> tuple[Callable[[str | Column], C
     return encode, decode
 
 
-def token_digests(spark: SparkSession, documents: DataFrame, rank_file: str) -> DataFrame:
-    """``(doc_id, n_tokens, ids_sha256, decoded_sha256)``: ids and their decoding, as digests."""
+def token_digests(spark: SparkSession, documents: DataFrame, rank_file: str, with_ids: bool = False) -> DataFrame:
+    """``(doc_id, n_tokens, ids_sha256, decoded_sha256)``: ids and their decoding, as
+    digests; and ``ids`` themselves if asked for."""
     encode, decode = bpe(spark, rank_file)
     return (documents.select("doc_id", encode("text").alias("ids"))
                      .select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                              F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"),
-                             F.sha2(decode("ids"), 256).alias("decoded_sha256")))
+                             F.sha2(decode("ids"), 256).alias("decoded_sha256"), *["ids"] * with_ids))
 
 
 def digest_documents(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
