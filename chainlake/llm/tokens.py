@@ -29,10 +29,10 @@ RANK_FILE = "byte_bpe_50k.tiktoken"
 # out because libraries differ in what a bare \s takes in.
 PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{IsWhite_Space}\p{L}\p{N}]+"
            r"|\p{IsWhite_Space}+(?!\P{IsWhite_Space})|\p{IsWhite_Space}+")
-PIECES_READ = 1_000_000
-PIECES_KEPT = 500_000
-PIECES_AT_ONCE = 50_000
-TOKENS_AT_ONCE = 1_000_000
+PIECES_READ = 500_000
+PIECES_KEPT = 600_000
+PIECES_AT_ONCE = 30_000
+TOKENS_AT_ONCE = 250_000
 
 # A token may arise from any two tokens whose bytes it joins, so there is a row for
 # every such split; its id is the rank of the merge.
@@ -105,7 +105,7 @@ class Codec:
         for i, token in enumerate(tokens):
             if len(token) == 1:
                 self.byte_ids[token[0]] = i
-        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "300MB"})
+        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "150MB"})
         vocabulary = pa.table({"id": pa.array(range(len(tokens)), pa.int64()),
                                "token": pa.array([t.hex() for t in tokens])})
         self.db.register("given", vocabulary)
