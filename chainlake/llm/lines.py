@@ -214,14 +214,17 @@ def _remaining(text: Column, kept: Column) -> Column:
     return remove(text, kept)
 
 
-def without_repeated_lines(documents: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
+def without_repeated_lines(documents: DataFrame, threshold: float = SIMILARITY, keep_emptied: bool = False) -> DataFrame:
     """The documents with repeated lines removed from ``text``, other columns as they were.
 
-    A document stays even if no line is left.
+    A document of which no line is left goes, unless ``keep_emptied``.
     """
     kept = kept_lines(documents, threshold).groupBy(F.col("doc_id").alias("kept_doc")).agg(
         F.collect_list("line").alias("kept_line"))
     joined = documents.alias("d").join(kept.alias("k"), F.col("d.doc_id").cast("long") == F.col("k.kept_doc"), "left")
+    if not keep_emptied:
+        had_words = F.coalesce(F.col("d.text").rlike(WORDS), F.lit(False)) & F.col("d.doc_id").isNotNull()
+        joined = joined.filter(F.col("k.kept_doc").isNotNull() | ~had_words)
     text = F.when(F.col("d.doc_id").isNull(), F.col("d.text")).otherwise(_remaining(F.col("d.text"), F.col("k.kept_line")))
     return joined.select(*[text.alias(c) if c == "text" else F.col(f"d.`{c}`") for c in documents.columns])
 
@@ -231,4 +234,4 @@ def dedup_documents(spark, root: str) -> DataFrame:
     documents = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text")
     lines = F.size(F.regexp_extract_all("text", F.lit(r"[^\n]*[^\s][^\n]*"), F.lit(0)))
     before = documents.withColumn("lines_before", F.coalesce(lines, F.lit(0)))
-    return without_repeated_lines(before).withColumn("lines_after", F.coalesce(lines, F.lit(0)))
+    return without_repeated_lines(before, keep_emptied=True).withColumn("lines_after", F.coalesce(lines, F.lit(0)))
