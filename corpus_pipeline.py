@@ -25,7 +25,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every document without the lines that repeat an earlier line."""
+    """The documents without the lines that repeat an earlier line; those of which
+    nothing is left are copies and go."""
     return lines.without_repeated_lines(docs)
 
 
