@@ -27,7 +27,7 @@ from chainlake.llm.words import gram_hashes, gram_owner, mix, word_blocks
 from chainlake.session import materialise
 
 WINDOW = 13
-ROUNDS = 6
+ROUNDS = 5
 
 
 def _edges(texts: DataFrame, number: int, rounds: int) -> DataFrame:
@@ -57,7 +57,9 @@ def repeated_spans(documents: DataFrame, rounds: int = ROUNDS) -> DataFrame:
         edges = _edges(texts, number, rounds)
         shared = (edges.groupBy("edge", "check").agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last_id"))
                        .filter("source_id < last_id").drop("last_id"))
-        repeats = edges.join(shared, ["edge", "check"]).filter("doc_id > source_id")
+        # A key occurs once in the shared edges, so their partitions are even and fit a
+        # hash table; the many windows need no sort then.
+        repeats = edges.join(shared.hint("shuffle_hash"), ["edge", "check"]).filter("doc_id > source_id")
         found.append(materialise(repeats.select("doc_id", "place", "source_id"), "edges"))
     by_place = Window.partitionBy("doc_id").orderBy("place")
     follows = ((F.col("place") == F.lag("place").over(by_place) + 1)
