@@ -124,7 +124,11 @@ def token_transfer_volume_daily(transfers: DataFrame) -> DataFrame:
 
 
 def token_holder_balances(transfers: DataFrame) -> DataFrame:
-    """Net balance per (token, holder) from all observed transfers; non-zero only."""
+    """Net balance per (token, holder) from all observed transfers; non-zero only.
+
+    High and low digits are summed apart, so a sum that overflows on the way still
+    gives the balance; a balance that does not fit its column raises an error.
+    """
     t = transfers.filter(F.col("raw_amount").isNotNull())
     legs = (t.select("contract_address", F.col("to_address").alias("address"),
                      F.col("raw_amount").alias("delta"), F.lit(1).alias("i"), F.lit(0).alias("o"),
@@ -132,8 +136,10 @@ def token_holder_balances(transfers: DataFrame) -> DataFrame:
              .unionByName(t.select("contract_address", F.col("from_address").alias("address"),
                                    (-F.col("raw_amount")).alias("delta"), F.lit(0).alias("i"),
                                    F.lit(1).alias("o"), "token_decimals")))
+    unit = F.expr("100000000000000000000BD")
+    high = F.expr("delta div 100000000000000000000BD").cast("decimal(19,0)")
     agg = (legs.groupBy("contract_address", "address")
-               .agg(F.try_sum("delta").cast("decimal(38,0)").alias("balance_raw"),
+               .agg((F.sum(high) * unit + F.sum(F.col("delta") % unit)).cast("decimal(38,0)").alias("balance_raw"),
                     F.sum("i").cast("long").alias("transfers_in"),
                     F.sum("o").cast("long").alias("transfers_out"),
                     F.max("token_decimals").alias("__d")))
