@@ -27,6 +27,14 @@ def dim_labels(labels: DataFrame, chain: str) -> DataFrame:
                        F.col("_inserted_timestamp").alias("labeled_at"))
 
 
+def run_dim_labels(spark: SparkSession, root: str, chain: str = "kestrel") -> DataFrame:
+    """The latest label per home-chain address from the ``address_labels`` feed."""
+    prepare_session(spark)
+    feed = read_table(spark, root, "address_labels", "blockchain string, address string, label_type string,"
+                      " label string, source string, _inserted_timestamp timestamp")
+    return dim_labels(feed.withColumnRenamed("blockchain", "chain"), chain)
+
+
 # Activity scores ------------------------------------------------------------------
 
 SCORE_COMPONENTS = ("active_days", "transactions", "counterparties", "contracts_called",
