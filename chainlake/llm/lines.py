@@ -9,7 +9,7 @@ first line of every class that matches no earlier one.
 The join orders the words of a line from rare to common.  Similar sets must share a
 word in a short prefix, so only lines that meet there are compared.  Length, position
 and a parity bitmap (which never misses a match) thin them out, and the rest is
-verified on the words themselves.  A line needs only one earlier match to go, so each
+verified on the words themselves, for which the texts are read again.  A line needs only one earlier match to go, so each
 word's list proposes the earliest candidate of each line; lines whose proposals all
 fail get every candidate.  Groups of copies therefore cost in proportion to their size.
 
@@ -27,101 +27,97 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chainlake.llm.words import mix, word_blocks
+from chainlake.llm.words import distinct, mix, word_blocks
 from chainlake.session import materialise
 
 SIMILARITY = 0.8
 WORDS = r"[^ \t\x0B\f\r\n]+"
-# Word counts are kept per hash bucket, a table of fixed size: any fixed order of words
-# gives a right join, a better one fewer candidates.
+# A word is known by 44 bits of its hash, so that it fits one number with its line in a
+# block.  The upper bits name a bucket; words are counted per bucket, a table of fixed
+# size: any fixed order of words gives a right join, a better one fewer candidates.
+WORD_BITS = np.uint64(44)
 COUNT_BITS = 20
+TAIL_BITS = np.uint64(24)
 COUNT_ROW = 4096
-LINE = "doc_id long, line int, words int, key long, text string"
-
-
-def _word_sets(lines: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, int]]:
-    """Per block: the first line, then line and hash of each distinct word, and the lines."""
-    for block in word_blocks(lines):
-        owner = np.repeat(np.arange(len(block)), np.diff(block.offsets))
-        order = np.lexsort((block.hashes, owner))
-        hashes = block.hashes[order]
-        new = np.ones(len(owner), dtype=bool)
-        new[1:] = (hashes[1:] != hashes[:-1]) | (owner[1:] != owner[:-1])
-        yield block.first, owner[new], hashes[new], len(block)
-
-
-def _split_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        split = pc.split_pattern(batch.column("text"), "\n")
-        lines, doc = split.flatten(), pc.list_parent_indices(split).to_numpy()
-        number = np.arange(len(doc)) - np.searchsorted(doc, doc)
-        ids = batch.column("doc_id").take(pa.array(doc))
-        for first, owner, hashes, count in _word_sets(lines):
-            words = np.bincount(owner, minlength=count)
-            key = np.zeros(count, dtype=np.uint64)
-            np.add.at(key, owner, mix(hashes))
-            rows = np.flatnonzero(words) + first
-            yield pa.RecordBatch.from_arrays(
-                [ids.take(pa.array(rows)), pa.array(number[rows], pa.int32()),
-                 pa.array(words[rows - first], pa.int32()), pa.array(key[rows - first].view(np.int64)),
-                 lines.take(pa.array(rows)).cast(pa.string())], ["doc_id", "line", "words", "key", "text"])
-
-
-def line_classes(documents: DataFrame) -> DataFrame:
-    """``(doc_id, line, words, text)``: the first line of every set of words."""
-    lines = (documents.filter("doc_id IS NOT NULL AND text IS NOT NULL")
-                      .select(F.col("doc_id").cast("long"), "text").mapInArrow(_split_lines, LINE))
-    return lines.groupBy("key").agg(F.min(F.struct("doc_id", "line", "words", "text")).alias("first")).select("first.*")
-
-
-def _word_counts(classes: DataFrame) -> np.ndarray:
-    """Occurrences of words per hash bucket, over all classes."""
+LINE = "key long, doc_id long, line int, words int, odd long, even long, prefix array<long>"
+
+
+def _lines(batch: pa.RecordBatch) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The lines of a batch that are not empty, with the row and line number of each."""
+    split = pc.split_pattern(batch.column("text"), "\n")
+    lines, row = split.flatten(), pc.list_parent_indices(split).to_numpy()
+    number = np.arange(len(row)) - np.searchsorted(row, row)
+    filled = np.flatnonzero(pc.binary_length(lines).to_numpy())
+    return lines.take(pa.array(filled)), row[filled], number[filled]
+
+
+def _word_ranks(texts: DataFrame) -> np.ndarray:
+    """The place of each hash bucket of words, from rare to common over all texts."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1 << COUNT_BITS, dtype=np.int64)
         for batch in batches:
-            for _, _, hashes, _ in _word_sets(batch.column("text")):
-                total += np.bincount((hashes >> np.uint64(64 - COUNT_BITS)).astype(np.int64), minlength=len(total))
-        part = pa.ListArray.from_arrays(np.arange(0, len(total) + 1, COUNT_ROW, dtype=np.int32), pa.array(total))
-        yield pa.RecordBatch.from_arrays([pa.array(range(len(part)), pa.int32()), part], ["part", "counts"])
+            for block in word_blocks(batch.column("text")):
+                total += np.bincount((block.hashes >> np.uint64(64 - COUNT_BITS)).astype(np.int64), minlength=len(total))
+        yield rows(range(len(total) // COUNT_ROW), total)
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            counts = batch.column("counts").flatten().to_numpy().reshape(-1, COUNT_ROW)
+            for part, row in zip(batch.column("part").to_pylist(), counts):
+                sums[part] = sums.get(part, 0) + row
+        if sums:
+            yield rows(sums, np.concatenate(list(sums.values())))
 
-    def add(table: pa.Table) -> pa.Table:
-        total = np.sum([np.asarray(row, dtype=np.int64) for row in table["counts"].to_pylist()], axis=0)
-        return pa.table({"part": table["part"][:1], "counts": pa.array([total], pa.list_(pa.int64()))})
+    def rows(parts, counts: np.ndarray) -> pa.RecordBatch:
+        lists = pa.ListArray.from_arrays(np.arange(0, len(counts) + 1, COUNT_ROW, dtype=np.int32), pa.array(counts))
+        return pa.RecordBatch.from_arrays([pa.array(parts, pa.int32()), lists], ["part", "counts"])
 
     schema = "part int, counts array<long>"
-    rows = classes.select("text").mapInArrow(count, schema).groupBy("part").applyInArrow(add, schema).toArrow()
+    found = texts.select("text").mapInArrow(count, schema).repartition("part").mapInArrow(add, schema).toArrow()
     total = np.zeros(1 << COUNT_BITS, dtype=np.int64)
-    for part, counts in zip(rows["part"].to_pylist(), rows["counts"].to_pylist()):
-        total[part * COUNT_ROW:(part + 1) * COUNT_ROW] = counts
-    return total
+    for part, counts in zip(found["part"].to_pylist(), found["counts"]):
+        total[part * COUNT_ROW:(part + 1) * COUNT_ROW] = counts.values.to_numpy()
+    ranks = np.empty(len(total), dtype=np.uint32)
+    ranks[np.argsort(total, kind="stable")] = np.arange(len(total), dtype=np.uint32)
+    return ranks
 
 
-def _postings(classes: DataFrame, counts: np.ndarray, threshold: float) -> DataFrame:
-    """One row per prefix word of each class: its place, and the line's size and bitmap."""
-    shared = classes.sparkSession.sparkContext.broadcast(counts)
+def line_classes(texts: DataFrame, threshold: float) -> DataFrame:
+    """The first line of every set of words: its number of words, their parity bitmap, and
+    the prefix of rare words of which any similar line shares one."""
+    shared = texts.sparkSession.sparkContext.broadcast(_word_ranks(texts))
 
-    def prefix(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, owner, hashes, lines in _word_sets(batch.column("text")):
-                size = np.bincount(owner, minlength=lines)
-                bits = np.zeros((lines, 2), dtype=np.uint64)
-                np.bitwise_xor.at(bits, (owner, (hashes >> np.uint64(6)).astype(np.int64) & 1),
-                                  np.uint64(1) << (hashes & np.uint64(63)))
-                count = shared.value[(hashes >> np.uint64(64 - COUNT_BITS)).astype(np.int64)]
-                order = np.lexsort((hashes, count, owner))
-                place = np.arange(len(owner)) - (np.cumsum(size) - size)[owner]
+            lines, row, number = _lines(batch)
+            for block in word_blocks(lines):
+                if not len(block.hashes):
+                    continue
+                owner = np.repeat(np.arange(len(block), dtype=np.uint64), np.diff(block.offsets))
+                rank = shared.value[(block.hashes >> np.uint64(64 - COUNT_BITS)).astype(np.int64)].astype(np.uint64)
+                tail = (block.hashes >> np.uint64(20)) & np.uint64((1 << 24) - 1)
+                both = distinct((owner << WORD_BITS) | (rank << TAIL_BITS) | tail)
+                owner, word = (both >> WORD_BITS).astype(np.int64), both & np.uint64((1 << 44) - 1)
+                start = np.flatnonzero(np.diff(owner, prepend=-1))
+                size = np.diff(np.append(start, len(owner)))
+                mixed = mix(word)
+                bit, odd = np.uint64(1) << (mixed & np.uint64(63)), (mixed & np.uint64(64)) > 0
                 length = size - np.ceil(threshold * size - 1e-9).astype(np.int64) + 1
-                kept = place < length[owner]
-                row, word = owner[kept], hashes[order][kept]
-                at = pa.array(row + first)
+                kept = np.arange(len(owner)) < np.repeat(start + length, size)
+                prefix = pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(length)]).astype(np.int32),
+                                                  pa.array(word[kept].view(np.int64)))
+                at = owner[start] + block.first
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(word.view(np.int64)), batch.column("doc_id").take(at), batch.column("line").take(at),
-                     pa.array(size[row], pa.int32()), pa.array(place[kept], pa.int32()),
-                     pa.array(bits[row, 0].view(np.int64)), pa.array(bits[row, 1].view(np.int64))],
-                    ["word", "doc_id", "line", "words", "place", "odd", "even"])
+                    [pa.array(np.add.reduceat(mixed, start).view(np.int64)), batch.column("doc_id").take(pa.array(row[at])),
+                     pa.array(number[at], pa.int32()), pa.array(size, pa.int32()),
+                     *[pa.array(np.bitwise_xor.reduceat(np.where(side, bit, np.uint64(0)), start).view(np.int64))
+                       for side in (odd, ~odd)], prefix],
+                    ["key", "doc_id", "line", "words", "odd", "even", "prefix"])
 
-    return classes.mapInArrow(prefix, "word long, doc_id long, line int, words int, place int, odd long, even long")
+    first = F.min(F.struct("doc_id", "line", "words", "odd", "even", "prefix"))
+    return texts.mapInArrow(describe, LINE).groupBy("key").agg(first.alias("first")).select("first.*")
 
 
 def _candidates(postings: DataFrame, threshold: float, every: bool) -> DataFrame:
@@ -143,7 +139,7 @@ def _candidates(postings: DataFrame, threshold: float, every: bool) -> DataFrame
 
     def pairs(table: pa.Table) -> Iterator[pa.RecordBatch]:
         word, size, place = (table[c].to_numpy() for c in ("word", "words", "place"))
-        odd, even = table["odd"].to_numpy(), table["even"].to_numpy()
+        odd, even = (table[c].to_numpy().view(np.uint64) for c in ("odd", "even"))  # bits of signed numbers count wrongly
         start = np.searchsorted(word, word)
         active = np.flatnonzero(np.arange(len(word)) > start)
         if every:
@@ -154,7 +150,7 @@ def _candidates(postings: DataFrame, threshold: float, every: bool) -> DataFrame
             a, b = size[active], size[other]
             shared = np.ceil(threshold / (1 + threshold) * (a + b) - 1e-9)
             fits = ((np.minimum(a, b) >= threshold * np.maximum(a, b) - 1e-9)
-                    & (1 + np.minimum(a - place[active], b - place[other]) - 1 >= shared - np.minimum(place[active], place[other]))
+                    & (np.minimum(place[active], place[other]) + np.minimum(a - place[active], b - place[other]) >= shared)
                     & (np.bitwise_count(odd[active] ^ odd[other]).astype(int)
                        + np.bitwise_count(even[active] ^ even[other]) <= a + b - 2 * shared))
             later.append(active[fits])
@@ -171,30 +167,37 @@ def _candidates(postings: DataFrame, threshold: float, every: bool) -> DataFrame
                     .mapInArrow(meet, "doc_id long, line int, to_doc long, to_line int").distinct())
 
 
-def _verify(pairs: DataFrame, classes: DataFrame, threshold: float) -> DataFrame:
+def _verify(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
     """``(doc_id, line, matched)`` per proposed line: does one of its candidates match?"""
-    words = F.array_distinct(F.regexp_extract_all("text", F.lit(WORDS), F.lit(0)))
-    left = materialise(pairs.join(classes.select("doc_id", "line", F.col("text").alias("own")), ["doc_id", "line"]),
-                       "pairs")
-    right = classes.select(F.col("doc_id").alias("to_doc"), F.col("line").alias("to_line"), words.alias("theirs"))
-    both = (left.join(right, ["to_doc", "to_line"])
-                .withColumn("ours", F.array_distinct(F.regexp_extract_all("own", F.lit(WORDS), F.lit(0))))
-                .withColumn("common", F.size(F.array_intersect("ours", "theirs"))))
+    pairs = materialise(pairs, "pairs")
+    ends = (pairs.select("doc_id", "line")
+                 .union(pairs.select("to_doc", "to_line")).distinct())
+    sets = materialise(
+        texts.join(ends.select("doc_id").distinct(), "doc_id", "left_semi")
+             .select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "text")).join(ends, ["doc_id", "line"])
+             .select("doc_id", "line", F.array_distinct(F.regexp_extract_all("text", F.lit(WORDS), F.lit(0))).alias("set")),
+        "sets")
+    both = (pairs.join(sets.withColumnRenamed("set", "ours"), ["doc_id", "line"])
+                 .join(sets.toDF("to_doc", "to_line", "theirs"), ["to_doc", "to_line"])
+                 .withColumn("common", F.size(F.array_intersect("ours", "theirs"))))
     similar = F.col("common") >= F.lit(threshold) * (F.size("ours") + F.size("theirs") - F.col("common")) - 1e-9
     return both.groupBy("doc_id", "line").agg(F.max(similar).alias("matched"))
 
 
 def kept_lines(documents: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
     """``(doc_id, line)``: first lines of their class that match no earlier class."""
-    classes = materialise(line_classes(documents), "lines")
-    counts = _word_counts(classes)
-    postings = _postings(classes, counts, threshold)
-    checked = materialise(_verify(_candidates(postings, threshold, False), classes, threshold), "checked")
+    texts = (documents.filter("doc_id IS NOT NULL AND text IS NOT NULL")
+                      .select(F.col("doc_id").cast("long").alias("doc_id"), "text"))
+    classes = materialise(line_classes(texts, threshold), "lines")
+    postings = classes.select("doc_id", "line", "words", "odd", "even", F.posexplode("prefix").alias("place", "word"))
+    checked = materialise(_verify(_candidates(postings, threshold, False), texts, threshold), "checked")
     matched, failed = checked.filter("matched"), checked.filter("NOT matched")
     if not failed.isEmpty():
-        marked = postings.join(failed.select("doc_id", "line", F.lit(True).alias("open")), ["doc_id", "line"], "left")
-        marked = marked.withColumn("open", F.coalesce("open", F.lit(False)))
-        again = _verify(_candidates(marked, threshold, True), classes, threshold)
+        marked = (classes.join(failed.select("doc_id", "line", F.lit(True).alias("open")), ["doc_id", "line"], "left")
+                         .select("doc_id", "line", "words", "odd", "even", F.coalesce("open", F.lit(False)).alias("open"),
+                                 F.posexplode("prefix").alias("place", "word")))
+        marked = marked.join(marked.filter("open").select("word").distinct(), "word", "left_semi")
+        again = _verify(_candidates(marked, threshold, True), texts, threshold)
         matched = matched.unionByName(materialise(again, "checked").filter("matched"))
     return classes.select("doc_id", "line").join(matched.select("doc_id", "line"), ["doc_id", "line"], "left_anti")
 
@@ -232,6 +235,6 @@ def without_repeated_lines(documents: DataFrame, threshold: float = SIMILARITY,
 def dedup_documents(spark, root: str) -> DataFrame:
     """``(doc_id, text, lines_before, lines_after)`` of every document of ``documents``."""
     documents = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text")
-    lines = F.size(F.regexp_extract_all("text", F.lit(r"[^\n]*[^\s][^\n]*"), F.lit(0)))
+    lines = F.regexp_count("text", F.lit(r"(?:^|\n)[ \t\x0B\f\r]*[^ \t\x0B\f\r\n]"))
     before = documents.withColumn("lines_before", F.coalesce(lines, F.lit(0)))
     return without_repeated_lines(before, keep_emptied=True).withColumn("lines_after", F.coalesce(lines, F.lit(0)))

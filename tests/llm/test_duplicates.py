@@ -37,6 +37,16 @@ def test_lines(spark):
     assert {r["doc_id"]: r["text"] for r in result.collect()} == {**expected, 100: None, 101: "", None: "left as it is"}
 
 
+def test_lines_at_the_threshold(spark):
+    """Nine shared words of ten each: 9 of 11 match, 8 of 12 do not."""
+    rows = []
+    for i in range(300):
+        own = [f"{i}-{j}" for j in range(10)]
+        rows += [(3 * i, " ".join(own)), (3 * i + 1, " ".join([*own[1:], "x"])), (3 * i + 2, " ".join([*own[:8], "y", "z"]))]
+    kept = {r["doc_id"] for r in lines.kept_lines(spark.createDataFrame(rows, TEXT)).collect()}
+    assert kept == {doc for doc, _ in rows if doc % 3 != 1}
+
+
 def test_similar_documents(spark):
     rng, words = random.Random(5), [f"w{i}" for i in range(400)]
     docs = [(0, ""), (1, None), (2, "a b"), (3, "a  b"), (4, "a c")]
