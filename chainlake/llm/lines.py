@@ -11,7 +11,9 @@ word in a short prefix, so only lines that meet there are compared.  Length, pos
 and a parity bitmap (which never misses a match) thin them out, and the rest is
 verified on the words themselves, for which the texts are read again.  A line needs only one earlier match to go, so each
 word's list proposes the earliest candidate of each line; lines whose proposals all
-fail get every candidate.  Groups of copies therefore cost in proportion to their size.
+fail are compared with all candidates inside the list, which then travels with the word
+sets and tells only the first match.  Groups of copies therefore cost in proportion to
+their size.
 
 Lines without words stay.  Null texts have no lines.  Rows that share an id are taken
 to be the same document.
@@ -39,6 +41,7 @@ WORD_BITS = np.uint64(44)
 COUNT_BITS = 20
 TAIL_BITS = np.uint64(24)
 COUNT_ROW = 4096
+PAIRS_AT_ONCE = 20_000
 LINE = "key long, doc_id long, line int, words int, odd long, even long, prefix array<long>"
 
 
@@ -51,8 +54,9 @@ def _lines(batch: pa.RecordBatch) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     return lines.take(pa.array(filled)), row[filled], number[filled]
 
 
-def _word_ranks(texts: DataFrame) -> np.ndarray:
-    """The place of each hash bucket of words, from rare to common over all texts."""
+def _word_ranks(texts: DataFrame) -> tuple[np.ndarray, int]:
+    """The place of each hash bucket of words, from rare to common over all texts, and how
+    many buckets hold at most one word of the corpus."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1 << COUNT_BITS, dtype=np.int64)
@@ -81,13 +85,14 @@ def _word_ranks(texts: DataFrame) -> np.ndarray:
         total[part * COUNT_ROW:(part + 1) * COUNT_ROW] = counts.values.to_numpy()
     ranks = np.empty(len(total), dtype=np.uint32)
     ranks[np.argsort(total, kind="stable")] = np.arange(len(total), dtype=np.uint32)
-    return ranks
+    return ranks, int((total <= 1).sum())
 
 
 def line_classes(texts: DataFrame, threshold: float) -> DataFrame:
     """The first line of every set of words: its number of words, their parity bitmap, and
     the prefix of rare words of which any similar line shares one."""
-    shared = texts.sparkSession.sparkContext.broadcast(_word_ranks(texts))
+    ranks, single = _word_ranks(texts)
+    shared = texts.sparkSession.sparkContext.broadcast(ranks)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -106,8 +111,9 @@ def line_classes(texts: DataFrame, threshold: float) -> DataFrame:
                 bit, odd = np.uint64(1) << (mixed & np.uint64(63)), (mixed & np.uint64(64)) > 0
                 length = size - np.ceil(threshold * size - 1e-9).astype(np.int64) + 1
                 kept = np.arange(len(owner)) < np.repeat(start + length, size)
-                prefix = pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(length)]).astype(np.int32),
-                                                  pa.array(word[kept].view(np.int64)))
+                kept &= (word >> TAIL_BITS) >= np.uint64(single)  # a word that occurs once is not shared
+                ends = np.concatenate([[0], np.cumsum(np.add.reduceat(kept.astype(np.int32), start))])
+                prefix = pa.ListArray.from_arrays(ends.astype(np.int32), pa.array(word[kept].view(np.int64)))
                 at = owner[start] + block.first
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.add.reduceat(mixed, start).view(np.int64)), batch.column("doc_id").take(pa.array(row[at])),
@@ -120,9 +126,26 @@ def line_classes(texts: DataFrame, threshold: float) -> DataFrame:
     return texts.mapInArrow(describe, LINE).groupBy("key").agg(first.alias("first")).select("first.*")
 
 
-def _candidates(postings: DataFrame, threshold: float, every: bool) -> DataFrame:
-    """``(doc_id, line, to_doc, to_line)``: earlier lines that may match, per word the
-    earliest of each line, or ``every`` one for the lines that are marked ``open``."""
+def _common(sets: pa.ListArray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """How many words each pair of sets shares."""
+    out = []
+    for first in range(0, len(left), PAIRS_AT_ONCE):
+        words = []
+        for side in (left[first:first + PAIRS_AT_ONCE], right[first:first + PAIRS_AT_ONCE]):
+            lists = sets.take(pa.array(side))
+            pair = pc.list_parent_indices(lists).to_numpy().astype(np.uint64)
+            words.append((pair << WORD_BITS) | lists.flatten().to_numpy().view(np.uint64))
+        words = np.sort(np.concatenate(words))
+        again = words[1:][words[1:] == words[:-1]] >> WORD_BITS
+        out.append(np.bincount(again.astype(np.int64), minlength=len(side)))
+    return np.concatenate(out) if out else np.zeros(0, dtype=np.int64)
+
+
+def _candidates(postings: DataFrame, threshold: float) -> DataFrame:
+    """``(doc_id, line, to_doc, to_line)``: per word and line the earliest line before it
+    that may match.  If postings have a ``set`` of words, only those marked ``open`` look
+    for a partner, and it is one that does match."""
+    exact = "set" in postings.columns
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rest: pa.Table | None = None
@@ -142,7 +165,8 @@ def _candidates(postings: DataFrame, threshold: float, every: bool) -> DataFrame
         odd, even = (table[c].to_numpy().view(np.uint64) for c in ("odd", "even"))  # bits of signed numbers count wrongly
         start = np.searchsorted(word, word)
         active = np.flatnonzero(np.arange(len(word)) > start)
-        if every:
+        if exact:
+            sets = table["set"].combine_chunks()
             active = active[table["open"].to_numpy(zero_copy_only=False)[active]]
         later, earlier, rank = [], [], 0
         while len(active):
@@ -153,10 +177,14 @@ def _candidates(postings: DataFrame, threshold: float, every: bool) -> DataFrame
                     & (np.minimum(place[active], place[other]) + np.minimum(a - place[active], b - place[other]) >= shared)
                     & (np.bitwise_count(odd[active] ^ odd[other]).astype(int)
                        + np.bitwise_count(even[active] ^ even[other]) <= a + b - 2 * shared))
+            if exact:
+                at = np.flatnonzero(fits)
+                common = _common(sets, active[at], other[at])
+                fits[at] = common >= threshold * (a[at] + b[at] - common) - 1e-9
             later.append(active[fits])
             earlier.append(other[fits])
             rank += 1
-            active = active if every else active[~fits]
+            active = active[~fits]
             active = active[start[active] + rank < active]
         if later:
             x, y = pa.array(np.concatenate(later)), pa.array(np.concatenate(earlier))
@@ -167,16 +195,18 @@ def _candidates(postings: DataFrame, threshold: float, every: bool) -> DataFrame
                     .mapInArrow(meet, "doc_id long, line int, to_doc long, to_line int").distinct())
 
 
+def _words_of(lines: DataFrame, texts: DataFrame) -> DataFrame:
+    """``(doc_id, line, set)``: the distinct words of the given lines."""
+    return (texts.join(lines.select("doc_id").distinct(), "doc_id", "left_semi")
+                 .select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "text")).join(lines, ["doc_id", "line"])
+                 .select("doc_id", "line", F.array_distinct(F.regexp_extract_all("text", F.lit(WORDS), F.lit(0))).alias("set")))
+
+
 def _verify(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
     """``(doc_id, line, matched)`` per proposed line: does one of its candidates match?"""
     pairs = materialise(pairs, "pairs")
-    ends = (pairs.select("doc_id", "line")
-                 .union(pairs.select("to_doc", "to_line")).distinct())
-    sets = materialise(
-        texts.join(ends.select("doc_id").distinct(), "doc_id", "left_semi")
-             .select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "text")).join(ends, ["doc_id", "line"])
-             .select("doc_id", "line", F.array_distinct(F.regexp_extract_all("text", F.lit(WORDS), F.lit(0))).alias("set")),
-        "sets")
+    ends = pairs.select("doc_id", "line").union(pairs.select("to_doc", "to_line")).distinct()
+    sets = materialise(_words_of(ends, texts), "sets")
     both = (pairs.join(sets.withColumnRenamed("set", "ours"), ["doc_id", "line"])
                  .join(sets.toDF("to_doc", "to_line", "theirs"), ["to_doc", "to_line"])
                  .withColumn("common", F.size(F.array_intersect("ours", "theirs"))))
@@ -184,22 +214,30 @@ def _verify(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
     return both.groupBy("doc_id", "line").agg(F.max(similar).alias("matched"))
 
 
+def _search_all(failed: DataFrame, classes: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
+    """``(doc_id, line)`` of the ``failed`` lines that match any earlier line."""
+    place = F.posexplode("prefix").alias("place", "word")
+    words = classes.join(failed, ["doc_id", "line"], "left_semi").select(F.explode("prefix").alias("word")).distinct()
+    postings = materialise(
+        classes.select("doc_id", "line", "words", "odd", "even", place).join(words, "word", "left_semi")
+               .join(failed.select("doc_id", "line", F.lit(True).alias("open")), ["doc_id", "line"], "left")
+               .withColumn("open", F.coalesce("open", F.lit(False))), "postings")
+    hashes = F.transform("set", lambda word: F.shiftrightunsigned(F.xxhash64(word), 64 - int(WORD_BITS)))
+    sets = _words_of(postings.select("doc_id", "line").distinct(), texts).withColumn("set", hashes)
+    return _candidates(postings.join(sets, ["doc_id", "line"]), threshold).select("doc_id", "line").distinct()
+
+
 def kept_lines(documents: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
     """``(doc_id, line)``: first lines of their class that match no earlier class."""
     texts = (documents.filter("doc_id IS NOT NULL AND text IS NOT NULL")
                       .select(F.col("doc_id").cast("long").alias("doc_id"), "text"))
     classes = materialise(line_classes(texts, threshold), "lines")
     postings = classes.select("doc_id", "line", "words", "odd", "even", F.posexplode("prefix").alias("place", "word"))
-    checked = materialise(_verify(_candidates(postings, threshold, False), texts, threshold), "checked")
-    matched, failed = checked.filter("matched"), checked.filter("NOT matched")
+    checked = materialise(_verify(_candidates(postings, threshold), texts, threshold), "checked")
+    matched, failed = checked.filter("matched").select("doc_id", "line"), checked.filter("NOT matched")
     if not failed.isEmpty():
-        marked = (classes.join(failed.select("doc_id", "line", F.lit(True).alias("open")), ["doc_id", "line"], "left")
-                         .select("doc_id", "line", "words", "odd", "even", F.coalesce("open", F.lit(False)).alias("open"),
-                                 F.posexplode("prefix").alias("place", "word")))
-        marked = marked.join(marked.filter("open").select("word").distinct(), "word", "left_semi")
-        again = _verify(_candidates(marked, threshold, True), texts, threshold)
-        matched = matched.unionByName(materialise(again, "checked").filter("matched"))
-    return classes.select("doc_id", "line").join(matched.select("doc_id", "line"), ["doc_id", "line"], "left_anti")
+        matched = matched.union(materialise(_search_all(failed, classes, texts, threshold), "matched"))
+    return classes.select("doc_id", "line").join(matched, ["doc_id", "line"], "left_anti")
 
 
 def _remaining(text: Column, kept: Column) -> Column:
