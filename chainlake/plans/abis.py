@@ -90,8 +90,18 @@ def _array_fits(kind: Column, raw: Column, data: Column) -> Column:
                                               F.lit(False))
 
 
+def argument_names(names: Column) -> Column:
+    """Distinct names: missing and repeated ones are replaced by their position."""
+    return F.transform(names, lambda name, i: F.when(
+        (F.coalesce(name, F.lit("")) == "") | (F.array_position(names, name) <= i), i.cast("string")).otherwise(name))
+
+
 def ez_decoded_event_logs(logs: DataFrame, event_abis: DataFrame) -> DataFrame:
-    """Logs decoded into ``name -> text`` maps using each contract's preferred ABI."""
+    """Logs decoded into ``name -> text`` maps using each contract's preferred ABI.
+
+    An argument without a name, or with one that an earlier argument has, goes by its
+    position, counted from 0.
+    """
     abis = event_abis.select(F.col("contract_address").alias("__abi_address"),
                              F.col("topic_0").alias("__abi_topic"), "event_name", "input_names",
                              "input_types", "input_indexed", "indexed_count")
@@ -122,7 +132,7 @@ def ez_decoded_event_logs(logs: DataFrame, event_abis: DataFrame) -> DataFrame:
         positions, lambda i: _decode_value(kinds[i], F.col("__raw")[i], F.col("data"))))
     return decodable.select(
         "block_number", "block_timestamp", "tx_hash", "event_index", "contract_address",
-        "event_name", F.map_from_arrays(F.col("input_names"), values).alias("decoded"))
+        "event_name", F.map_from_arrays(argument_names(F.col("input_names")), values).alias("decoded"))
 
 
 def event_signature_counts(logs: DataFrame, event_abis: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ import json
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from chainlake.plans import abis
 
@@ -66,3 +67,9 @@ def test_decoded_logs_match_brute_force(spark, data_root, scale):
     got = {(r["tx_hash"], r["event_index"]): (r["event_name"], dict(r["decoded"]))
            for r in decoded.collect()}
     assert got == want
+
+
+def test_unnamed_and_repeated_arguments_go_by_position(spark):
+    rows = [(["a", "b"],), (["", ""],), ([None, "a", "a"],), ([],)]
+    names = spark.createDataFrame(rows, "names array<string>").select(abis.argument_names(F.col("names")).alias("n"))
+    assert [r["n"] for r in names.collect()] == [["a", "b"], ["0", "1"], ["0", "a", "2"], []]
