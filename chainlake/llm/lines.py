@@ -217,9 +217,16 @@ def _verify(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
 def _search_all(failed: DataFrame, classes: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
     """``(doc_id, line)`` of the ``failed`` lines that match any earlier line."""
     place = F.posexplode("prefix").alias("place", "word")
-    words = classes.join(failed, ["doc_id", "line"], "left_semi").select(F.explode("prefix").alias("word")).distinct()
+    asked = (classes.join(failed, ["doc_id", "line"], "left_semi")
+                    .select("doc_id", "line", "words", F.explode("prefix").alias("word")).groupBy("word")
+                    .agg(F.max(F.struct("doc_id", "line")).alias("last"), F.min("words").alias("least"),
+                         F.max("words").alias("most")))
+    # Only lines before the last one that asks, and of a length that can match, take part.
+    useful = ((F.struct("doc_id", "line") <= F.col("last")) & (F.col("words") >= threshold * F.col("least") - 1e-9)
+              & (threshold * F.col("words") <= F.col("most") + 1e-9))
     postings = materialise(
-        classes.select("doc_id", "line", "words", "odd", "even", place).join(words, "word", "left_semi")
+        classes.select("doc_id", "line", "words", "odd", "even", place).join(asked, "word").filter(useful)
+               .drop("last", "least", "most")
                .join(failed.select("doc_id", "line", F.lit(True).alias("open")), ["doc_id", "line"], "left")
                .withColumn("open", F.coalesce("open", F.lit(False))), "postings")
     hashes = F.transform("set", lambda word: F.shiftrightunsigned(F.xxhash64(word), 64 - int(WORD_BITS)))
