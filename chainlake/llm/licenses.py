@@ -10,8 +10,8 @@ the text, compared word by word.
 
 The templates are cut into blocks of bounded size.  The bands of a block are constants
 that windows are tested with where they arise, so only windows that retrieve something
-go on.  Null and empty texts hold no notice, and templates of fewer than five words are
-not looked for.
+go on.  Null and empty texts hold no notice.  A template of fewer than five words is one
+shingle of its own length, compared with the text's windows of that length.
 """
 
 from __future__ import annotations
@@ -44,6 +44,7 @@ TEMPLATES = (
     ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted"
                      " provided that the following conditions are met:"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
+    ("LicenseRef-All-Rights-Reserved", "All rights reserved."),
 )
 
 
@@ -55,16 +56,25 @@ def _words(text: str) -> Column:
     return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(r"[\p{L}\p{N}]+"), F.lit(0))
 
 
-def _windows(texts: DataFrame, *columns: str) -> DataFrame:
-    """One row per window of ``words``: its place ``at``, ``shingle`` and ``bands``."""
+def _windows(texts: DataFrame, lengths: list[int], *columns: str, wanted: list[int] | None = None) -> DataFrame:
+    """``(at, length, shingle, band)``: every window of ``words`` of the given lengths with
+    the word it starts at, once per band; only those with a ``wanted`` band if given."""
     shifted = [F.slice("words", i + 1, F.greatest(F.size("words"), F.lit(1))).alias(f"w{i}") for i in range(SHINGLE)]
     window = [F.col(f"window.w{i}") for i in range(SHINGLE)]
     least = [F.least(*[F.xxhash64(word, F.lit(seed)) for word in window]) for seed in range(BANDS * ROWS)]
-    bands = [F.xxhash64(F.lit(band), *least[band * ROWS:(band + 1) * ROWS]).alias(f"band{band}") for band in range(BANDS)]
+    hashes = [(SHINGLE, F.xxhash64(F.lit(band), *least[band * ROWS:(band + 1) * ROWS])) for band in range(BANDS)]
+    hashes += [(length, F.xxhash64(F.lit(-length), *window[:length])) for length in range(1, SHINGLE)]
+    hashes = [(length, value) for length, value in hashes if length in lengths]
+    bands = [F.when(window[length - 1].isNotNull(), value).alias(f"band{i}") for i, (length, value) in enumerate(hashes)]
     # The outer form: for the plain one Spark adds a filter that splits each text twice.
-    return (texts.select(*columns, F.posexplode_outer(F.arrays_zip(*shifted)).alias("at", "window"))
-                 .filter(F.col(f"window.w{SHINGLE - 1}").isNotNull())
-                 .select(*columns, "at", F.concat_ws(" ", *window).alias("shingle"), *bands))
+    rows = (texts.select(*columns, F.posexplode_outer(F.arrays_zip(*shifted)).alias("at", "window"))
+                 .select(*columns, "at", "window", *bands))
+    if wanted is not None:
+        rows = rows.filter(reduce(lambda a, b: a | b, [F.col(f"band{i}").isin(wanted) for i in range(len(bands))]))
+    each = [F.struct(F.lit(length).alias("length"), F.concat_ws(" ", *window[:length]).alias("shingle"),
+                     F.col(f"band{i}").alias("band")) for i, (length, _) in enumerate(hashes)]
+    return (rows.select(*columns, "at", F.explode(F.array(*each)).alias("found"))
+                .select(*columns, "at", "found.*").filter("band IS NOT NULL"))
 
 
 def scan_licenses(documents: DataFrame, templates: DataFrame, containment: float = CONTAINMENT) -> DataFrame:
@@ -83,18 +93,18 @@ def scan_licenses(documents: DataFrame, templates: DataFrame, containment: float
 
 def _scan(texts: DataFrame, known: DataFrame) -> DataFrame:
     """``(doc_id, license, containment, first_word)`` per template of one block."""
-    shingles = _windows(known, "license", "template")
+    own = F.least(F.size("words"), F.lit(SHINGLE)).alias("own")
+    shingles = (_windows(known.select("*", own), list(range(1, SHINGLE + 1)), "license", "template", "own")
+                .filter(F.col("length") == F.col("own")))
     sizes = shingles.groupBy("template").agg(F.collect_set("shingle").alias("shingles"))
-    each = F.array(*[f"band{band}" for band in range(BANDS)])
-    bands = shingles.join(sizes, "template").select("license", "template", "shingles", F.explode(each).alias("band")).distinct()
+    bands = shingles.join(sizes, "template").select("license", "template", "shingles", "length", "band").distinct()
     rows = bands.collect()
     if not rows:
         return texts.select("doc_id", F.lit("").alias("license"), F.lit(0.0).alias("containment"),
                             F.lit(0).alias("first_word")).limit(0)
-    wanted = list({row["band"] for row in rows})
+    wanted, lengths = list({row["band"] for row in rows}), sorted({row["length"] for row in rows})
     small = F.broadcast(texts.sparkSession.createDataFrame(rows, bands.schema))
-    met = (_windows(texts, "doc_id").filter(reduce(lambda a, b: a | b, [F.col(f"band{i}").isin(wanted) for i in range(BANDS)]))
-           .select("doc_id", "at", "shingle", F.explode(F.array_distinct(each)).alias("band")).join(small, "band"))
+    met = _windows(texts, lengths, "doc_id", wanted=wanted).join(small, ["length", "band"])
     return (met.filter(F.array_contains("shingles", F.col("shingle"))).groupBy("doc_id", "license", "template")
                .agg((F.size(F.collect_set("shingle")) / F.first(F.size("shingles"))).alias("containment"),
                     F.min("at").alias("first_word")).drop("template"))

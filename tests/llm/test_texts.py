@@ -58,3 +58,12 @@ def test_licences(spark):
     rows = licenses.scan_licenses(spark.createDataFrame(texts, TEXT), licenses.default_templates(spark)).collect()
     found = {(r["doc_id"], r["license"]): r["first_word"] for r in rows}
     assert found == {(1, "MIT"): 2, (3, "Apache-2.0"): 0, (6, "MIT"): 0}
+
+
+def test_notices_shorter_than_a_shingle(spark):
+    texts = [(1, "All rights reserved."), (2, "A story of five words. ALL RIGHTS RESERVED"), (3, "all rights"),
+             (4, "all rights are reserved"), (5, "See the Unlicense"), (6, None)]
+    templates = licenses.default_templates(spark).union(spark.createDataFrame([("Unlicense", "Unlicense")], "license string, text string"))
+    rows = licenses.scan_licenses(spark.createDataFrame(texts, TEXT), templates).collect()
+    assert {(r["doc_id"], r["license"], r["containment"], r["first_word"]) for r in rows} == {
+        (1, "LicenseRef-All-Rights-Reserved", 1.0, 0), (2, "LicenseRef-All-Rights-Reserved", 1.0, 5), (5, "Unlicense", 1.0, 2)}
