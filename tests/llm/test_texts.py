@@ -63,7 +63,33 @@ def test_licences(spark):
 def test_notices_shorter_than_a_shingle(spark):
     texts = [(1, "All rights reserved."), (2, "A story of five words. ALL RIGHTS RESERVED"), (3, "all rights"),
              (4, "all rights are reserved"), (5, "See the Unlicense"), (6, None)]
-    templates = licenses.default_templates(spark).union(spark.createDataFrame([("Unlicense", "Unlicense")], "license string, text string"))
+    templates = licenses.default_templates(spark).unionByName(
+        spark.createDataFrame([("Unlicense", "Unlicense")], "license string, text string"), allowMissingColumns=True)
     rows = licenses.scan_licenses(spark.createDataFrame(texts, TEXT), templates).collect()
     assert {(r["doc_id"], r["license"], r["containment"], r["first_word"]) for r in rows} == {
         (1, "LicenseRef-All-Rights-Reserved", 1.0, 0), (2, "LicenseRef-All-Rights-Reserved", 1.0, 5), (5, "Unlicense", 1.0, 2)}
+
+
+def test_related_licences_are_told_apart(spark):
+    header = ("This program is free software; you can redistribute it and/or modify it under the terms of the GNU {}"
+              " License as published by the Free Software Foundation; either version {} of the License, or later. ")
+    short = "This work is licensed under the GNU {} License, version {}. "
+    kinds = {"GPL-2.0": ("General Public", "2"), "GPL-3.0": ("General Public", "3"), "LGPL-2.1": ("Lesser General Public", "2.1"),
+             "LGPL-3.0": ("Lesser General Public", "3"), "AGPL-3.0": ("Affero General Public", "3")}
+    texts = [(form.format(*words), {license}) for form in (header, short) for license, words in kinds.items()]
+    texts += [(header.format(*kinds["GPL-2.0"]) + header.format(*kinds["LGPL-3.0"]), {"GPL-2.0", "LGPL-3.0"}),
+              (short.format("General Public", "1"), set()),
+              ("You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-1.1", set())]
+    documents = spark.createDataFrame([(i, text) for i, (text, _) in enumerate(texts)], TEXT)
+    found = [set() for _ in texts]
+    for row in licenses.scan_licenses(documents, licenses.default_templates(spark)).collect():
+        found[row["doc_id"]].add(row["license"])
+    assert found == [wanted for _, wanted in texts]
+
+
+def test_only_the_best_of_overlapping_notices_counts(spark):
+    words = [f"w{i}" for i in range(30)]
+    templates = spark.createDataFrame([("long", " ".join(words)), ("other", " ".join(words[:28] + ["x", "y"]))], "license string, text string")
+    documents = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(words[:28] + ["x", "y", "z"] + words))], TEXT)
+    rows = licenses.scan_licenses(documents, templates).collect()
+    assert {(r["doc_id"], r["license"], r["first_word"]) for r in rows} == {(1, "long", 0), (2, "other", 0), (2, "long", 31)}
