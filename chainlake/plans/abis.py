@@ -63,31 +63,59 @@ def _data_word(data: Column, idx: Column) -> Column:
     return F.substring(data, (idx * 64 + 3).try_cast("int"), 64)
 
 
-def _decode_value(kind: Column, raw: Column, data: Column) -> Column:
-    """One input's text value from its 64-hex-digit word (``raw``)."""
-    is_array = kind == "uint256[]"
-    start = F.floor(hex_to_long(F.concat(F.lit("0x"), raw)) / 32)
-    length = hex_to_long(F.concat(F.lit("0x"), _data_word(data, start)))
-    elements = F.transform(F.sequence(F.lit(1), length.try_cast("int")),
-                           lambda i: F.concat(F.lit('"'),
-                                              hex_to_decimal_text(_data_word(data, start + i)),
-                                              F.lit('"')))
-    as_array = F.when(length == 0, F.lit("[]")).otherwise(
-        F.concat(F.lit("["), F.array_join(elements, ","), F.lit("]")))
-    return (F.when(is_array, as_array)
-             .when(kind == "address", F.concat(F.lit("0x"), F.lower(F.substring(raw, -40, 40))))
-             .when(kind.startswith("uint"), hex_to_decimal_text(raw))
-             .when(kind == "bool", F.when(raw.rlike("[1-9a-fA-F]"), "true").otherwise("false"))
+# A fixed array of one-word values stands in the head itself, one word for each.
+_FIXED_ARRAY = r"^(?:u?int\d*|address|bool|bytes\d+)\[(\d+)\]$"
+
+
+def _head_words(kind: Column) -> Column:
+    """How many words an argument takes in the head of the data."""
+    return F.when(kind.rlike(_FIXED_ARRAY), F.regexp_extract(kind, _FIXED_ARRAY, 1).cast("int")).otherwise(1)
+
+
+def _decode_word(kind: Column, raw: Column) -> Column:
+    """A one-word value's text; a negative number is the two's complement of its digits."""
+    negative = kind.startswith("int") & raw.rlike("^[89a-fA-F]")
+    last = F.regexp_extract(raw, "([1-9a-fA-F])0*$", 1)
+    zeros = F.regexp_extract(raw, "0*$", 0)
+    above = F.substring(raw, F.lit(1), F.length(raw) - F.length(zeros) - 1)
+    opposite = F.concat(F.translate(F.lower(above), "0123456789abcdef", "fedcba9876543210"),
+                        F.translate(F.lower(last), "123456789abcdef", "fedcba987654321"), zeros)
+    number = F.concat(F.when(negative, "-").otherwise(""), hex_to_decimal_text(F.when(negative, opposite).otherwise(raw)))
+    return (F.when(kind.startswith("address"), F.concat(F.lit("0x"), F.lower(F.substring(raw, -40, 40))))
+             .when(kind.startswith("uint") | kind.startswith("int"), number)
+             .when(kind.startswith("bool"), F.when(raw.rlike("[1-9a-fA-F]"), "true").otherwise("false"))
              .otherwise(F.concat(F.lit("0x"), raw)))
 
 
-def _array_fits(kind: Column, raw: Column, data: Column) -> Column:
+def _tail(raw: Column, data: Column) -> tuple[Column, Column]:
+    """Where the value that ``raw`` points to starts, in words, and the length it states."""
     start = F.floor(hex_to_long(F.concat(F.lit("0x"), raw)) / 32)
-    length = hex_to_long(F.concat(F.lit("0x"), _data_word(data, start)))
+    return start, hex_to_long(F.concat(F.lit("0x"), _data_word(data, start)))
+
+
+def _decode_value(kind: Column, raw: Column, head: Column, data: Column) -> Column:
+    """One input's text value from its first word ``raw``, which is word ``head`` of the data."""
+    start, length = _tail(raw, data)
+    fixed = kind.rlike(_FIXED_ARRAY)
+    before = F.when(fixed, head - 1).otherwise(start)
+    count = F.when(fixed, _head_words(kind)).otherwise(length.try_cast("int"))
+    elements = F.transform(F.sequence(F.lit(1), count),
+                           lambda i: F.concat(F.lit('"'), _decode_word(kind, _data_word(data, before + i)), F.lit('"')))
+    as_array = F.when(count == 0, F.lit("[]")).otherwise(
+        F.concat(F.lit("["), F.array_join(elements, ","), F.lit("]")))
+    content = F.substring(data, ((start + 1) * 64 + 3).try_cast("int"), (length * 2).try_cast("int"))
+    return (F.when(fixed | (kind == "uint256[]"), as_array)
+             .when(kind == "string", F.make_valid_utf8(F.unhex(content).cast("string")))
+             .when(kind == "bytes", F.concat(F.lit("0x"), F.lower(content)))
+             .otherwise(_decode_word(kind, raw)))
+
+
+def _tail_fits(kind: Column, raw: Column, data: Column) -> Column:
+    start, length = _tail(raw, data)
     inside = (start >= 0) & (start < word_count(data))
-    return (kind != "uint256[]") | F.coalesce(inside & (length >= 0)
-                                              & (start + length + 1 <= word_count(data)),
-                                              F.lit(False))
+    words = F.when(kind == "uint256[]", length).otherwise(F.ceil(length / 32))
+    return ~kind.isin("uint256[]", "string", "bytes") | F.coalesce(
+        inside & (length >= 0) & (start + words + 1 <= word_count(data)), F.lit(False))
 
 
 def argument_names(names: Column) -> Column:
@@ -104,7 +132,15 @@ def ez_decoded_event_logs(logs: DataFrame, event_abis: DataFrame) -> DataFrame:
     """
     abis = event_abis.select(F.col("contract_address").alias("__abi_address"),
                              F.col("topic_0").alias("__abi_topic"), "event_name", "input_names",
-                             "input_types", "input_indexed", "indexed_count")
+                             "input_indexed", "indexed_count",
+                             # Of an indexed value longer than a word the topic is only a hash.
+                             F.transform("input_types", lambda kind, i: F.when(
+                                 F.col("input_indexed")[i] & (kind.endswith("]") | kind.isin("string", "bytes")), "bytes32")
+                                 .otherwise(kind)).alias("input_types"),
+                             F.transform("input_types", lambda kind, i: F.when(F.col("input_indexed")[i], 0)
+                                         .otherwise(_head_words(kind))).alias("__widths"))
+    abis = abis.withColumn("__heads", F.transform("__widths", lambda _, i: F.aggregate(
+        F.slice("__widths", F.lit(1), i), F.lit(0), lambda total, width: total + width)))
     matched = logs.join(abis,
                         (F.lower(logs["contract_address"]) == abis["__abi_address"])
                         & (logs["topic_0"] == abis["__abi_topic"])
@@ -117,19 +153,18 @@ def ez_decoded_event_logs(logs: DataFrame, event_abis: DataFrame) -> DataFrame:
         lambda i: F.when(F.col("input_indexed")[i],
                          F.substring(F.col("topics")[F.size(F.filter(
                              F.slice(F.col("input_indexed"), 1, i), lambda x: x)) + 1], 3, 64))
-                   .otherwise(_data_word(F.col("data"), F.size(F.filter(
-                       F.slice(F.col("input_indexed"), 1, i), lambda x: ~x))))))
-    head_words = F.size(F.filter("input_indexed", lambda x: ~x))
+                   .otherwise(_data_word(F.col("data"), F.col("__heads")[i]))))
+    head_words = F.aggregate("__widths", F.lit(0), lambda total, width: total + width)
     staged = (matched.withColumn("__raw", raw_words)
                      .withColumn("__head_ok", word_count(F.col("data")) >= head_words))
     kinds = F.col("input_types")
     fits = F.forall(F.sequence(F.lit(0), F.greatest(n - 1, F.lit(0))),
                     lambda i: (n == 0) | F.col("input_indexed")[i]
-                    | _array_fits(kinds[i], F.col("__raw")[i], F.col("data")))
+                    | _tail_fits(kinds[i], F.col("__raw")[i], F.col("data")))
     decodable = staged.filter(F.col("__head_ok") & F.col("data").rlike("^0x([0-9a-fA-F]{64})*$")
                               & fits)
     values = F.when(n == 0, F.array().cast("array<string>")).otherwise(F.transform(
-        positions, lambda i: _decode_value(kinds[i], F.col("__raw")[i], F.col("data"))))
+        positions, lambda i: _decode_value(kinds[i], F.col("__raw")[i], F.col("__heads")[i], F.col("data"))))
     return decodable.select(
         "block_number", "block_timestamp", "tx_hash", "event_index", "contract_address",
         "event_name", F.map_from_arrays(argument_names(F.col("input_names")), values).alias("decoded"))

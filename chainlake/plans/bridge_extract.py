@@ -4,10 +4,15 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainlake import schemas
+from chainlake.functions.hexcodec import hex_to_long
+from chainlake.plans.abis import dim_event_abis, ez_decoded_event_logs
+from chainlake.session import prepare_session
+from chainlake.sources.raw import BRIDGE_RECEIPT_JSON, latest_valid_delivery
+from chainlake.sources.tables import read_table
 
 
 @dataclass(frozen=True)
@@ -24,6 +29,32 @@ class BridgeEventSpec:
     destination_chain_ids: dict[int, str] = field(default_factory=dict)
 
 
+# Tokens that leave through a gateway; the address on the other chain is the only receiver named.
+TOKEN_SENT = BridgeEventSpec(
+    platform="gateway", version="v1", event_name="TokenSent",
+    arguments={"sender": "sender", "receiver": "destinationAddress",
+               "destination_chain_receiver": "destinationAddress", "destination_chain_id": "destinationChainId",
+               "destination_chain": "destinationChain", "token_address": "token", "amount": "amount"})
+
+
+def bridge_transactions(raw_bridge_receipts: DataFrame) -> DataFrame:
+    """The latest valid delivery of each gateway transaction, with its logs and arrival."""
+    best = latest_valid_delivery(raw_bridge_receipts, F.get_json_object("data", "$.transactionHash"), "tx_hash")
+    receipt = best.select("block_number", "tx_hash", "_inserted_timestamp", F.from_json("data", BRIDGE_RECEIPT_JSON).alias("r"))
+    return receipt.select(
+        "block_number", F.timestamp_seconds(hex_to_long(F.col("r.blockTimestamp"))).alias("block_timestamp"), "tx_hash",
+        F.col("r.from").alias("from_address"), F.col("r.to").alias("to_address"),
+        F.substring("r.input", 1, 10).alias("origin_function_signature"), "_inserted_timestamp", F.col("r.logs").alias("logs"))
+
+
+def bridge_logs(txs: DataFrame) -> DataFrame:
+    """One row per log of the given transactions."""
+    return (txs.select("block_number", "block_timestamp", "tx_hash", F.explode("logs").alias("l"))
+               .select("block_number", "block_timestamp", "tx_hash", hex_to_long(F.col("l.logIndex")).alias("event_index"),
+                       F.col("l.address").alias("contract_address"), F.col("l.topics").alias("topics"),
+                       F.get("l.topics", F.lit(0)).alias("topic_0"), F.col("l.data").alias("data")))
+
+
 def extract_bridge_events(decoded: DataFrame, txs: DataFrame, spec: BridgeEventSpec) -> DataFrame:
     """Rows of ``spec``'s events in the bridge feed shape (string chain id,
     double amount, ``_log_id = tx_hash-event_index``)."""
@@ -32,7 +63,8 @@ def extract_bridge_events(decoded: DataFrame, txs: DataFrame, spec: BridgeEventS
         events = events.filter(F.lower("contract_address").isin([c.lower() for c in spec.contracts]))
     tx = txs.select(F.col("tx_hash").alias("__tx"), F.col("from_address").alias("__origin_from"),
                     F.col("to_address").alias("__origin_to"),
-                    F.col("origin_function_signature").alias("__sig"))
+                    F.col("origin_function_signature").alias("__sig"),
+                    F.col("_inserted_timestamp").alias("__arrival"))
     rows = events.join(tx, events["tx_hash"] == tx["__tx"], "left")
 
     def arg(name: str) -> Column:
@@ -51,10 +83,18 @@ def extract_bridge_events(decoded: DataFrame, txs: DataFrame, spec: BridgeEventS
         arg("sender").alias("sender"), arg("receiver").alias("receiver"),
         arg("destination_chain_receiver").alias("destination_chain_receiver"),
         chain_id.alias("destination_chain_id"),
-        (names[chain_id] if names is not None else F.lit(None).cast("string"))
+        (F.coalesce(arg("destination_chain"), names[chain_id]) if names is not None else arg("destination_chain"))
         .alias("destination_chain"),
         arg("token_address").alias("token_address"),
         arg("amount").try_cast("double").alias("amount_unadj"),
         F.concat_ws("-", "tx_hash", F.col("event_index").cast("string")).alias("_log_id"),
-        F.col("block_timestamp").alias("inserted_timestamp"))
+        F.col("__arrival").alias("inserted_timestamp"))
     return out.select(*[F.col(c) for c in schemas.FEED_COLUMNS])
+
+
+def run_bridge_events(spark: SparkSession, root: str) -> DataFrame:
+    """The tokens sent through the gateways, in the bridge feed shape."""
+    prepare_session(spark)
+    txs = bridge_transactions(read_table(spark, root, "raw_bridge_receipts"))
+    events = dim_event_abis(read_table(spark, root, "bridge_abis"))
+    return extract_bridge_events(ez_decoded_event_logs(bridge_logs(txs), events), txs, TOKEN_SENT)

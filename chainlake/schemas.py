@@ -99,5 +99,7 @@ TABLES: dict[str, T.StructType] = {
     "raw_receipts": RAW_FEED,
     "raw_traces": RAW_FEED,
     "contract_abis": CONTRACT_ABIS,
+    "raw_bridge_receipts": RAW_FEED,
+    "bridge_abis": CONTRACT_ABIS,
     "events": EVENTS,
 }

@@ -22,6 +22,9 @@ _LOG = "struct<logIndex:string,address:string,topics:array<string>,data:string>"
 RECEIPT_JSON = parse_type(
     "struct<transactionHash:string,transactionIndex:string,from:string,to:string,status:string,"
     f"gasUsed:string,effectiveGasPrice:string,contractAddress:string,logs:array<{_LOG}>>")
+BRIDGE_RECEIPT_JSON = parse_type(
+    "struct<transactionHash:string,blockTimestamp:string,from:string,to:string,input:string,"
+    f"status:string,logs:array<{_LOG}>>")
 ABI_JSON = parse_type(
     "array<struct<type:string,name:string,topic0:string,"
     "inputs:array<struct<name:string,type:string,indexed:boolean>>>>")

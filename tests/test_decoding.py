@@ -6,7 +6,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from chainlake.plans import abis
+from chainlake.plans import abis, bridge_extract
 
 
 def _word(data: str, i: int) -> str:
@@ -73,3 +73,39 @@ def test_unnamed_and_repeated_arguments_go_by_position(spark):
     rows = [(["a", "b"],), (["", ""],), ([None, "a", "a"],), ([],)]
     names = spark.createDataFrame(rows, "names array<string>").select(abis.argument_names(F.col("names")).alias("n"))
     assert [r["n"] for r in names.collect()] == [["a", "b"], ["0", "1"], ["0", "a", "2"], []]
+
+
+def test_bridge_events_come_from_the_latest_valid_delivery(spark, tmp_path):
+    """Receipts and addresses are made up for the test, and one delivery is cut off on purpose."""
+    def number(value):
+        return f"{value % (1 << 256):064x}"
+
+    def text(value):
+        return number(len(value.encode())) + value.encode().hex().ljust(-(-len(value.encode()) // 32) * 64, "0")
+
+    inputs = [("sender", "address", True), ("token", "address", True), ("window", "uint64[2]", False), ("fee", "int256", False),
+              ("destinationChainId", "uint256", False), ("destinationChain", "string", False),
+              ("destinationAddress", "string", False), ("amount", "uint256", False), ("payload", "bytes", False)]
+    abi = json.dumps([{"type": "event", "name": "TokenSent", "topic0": "0xaa",
+                       "inputs": [dict(zip(("name", "type", "indexed"), i)) for i in inputs]}])
+
+    def receipt(amount):
+        head = [7, 8, -48, 10, 256, 320, amount, 416]
+        data = "0x" + "".join(map(number, head)) + text("Ærø") + text("0x" + "5" * 40) + text("\x01\x02")
+        log = {"topics": ["0xaa", "0x" + number(1), "0x" + number(2)], "data": data}
+        return json.dumps({"transactionHash": "0xt", "blockTimestamp": "0x10", "from": "0xf", "to": "0xb", "input": "0x1234567890",
+                           "status": "0x1", "logs": [{"logIndex": "0x3", "address": "0xB", **log}, {"logIndex": "0x4", "address": "0xc", **log}]})
+
+    rows = [(1, receipt(5), 100), (2, receipt(6), 200), (3, receipt(7)[:-9], 300)]
+    stamp = F.timestamp_seconds("_inserted_timestamp").alias("_inserted_timestamp")
+    raw = spark.createDataFrame(rows, "block_number long, data string, _inserted_timestamp long").select("block_number", "data", stamp)
+    known = spark.createDataFrame([("0xb", abi, "fetched", 1)], "contract_address string, abi string, abi_source string, _inserted_timestamp long")
+    raw.write.parquet(f"{tmp_path}/raw_bridge_receipts.parquet")
+    known.select("contract_address", "abi", "abi_source", stamp).write.parquet(f"{tmp_path}/bridge_abis.parquet")
+    (row,) = bridge_extract.run_bridge_events(spark, str(tmp_path)).withColumn("arrival", F.unix_timestamp("inserted_timestamp")).collect()
+    assert (row["block_number"], row["arrival"], row["_log_id"], row["amount_unadj"]) == (2, 200, "0xt-3", 6.0)
+    assert (row["sender"], row["token_address"]) == ("0x" + number(1)[-40:], "0x" + number(2)[-40:])
+    assert (row["destination_chain_id"], row["destination_chain"], row["receiver"]) == ("10", "Ærø", "0x" + "5" * 40)
+    logs = bridge_extract.bridge_logs(bridge_extract.bridge_transactions(raw))
+    (row,) = abis.ez_decoded_event_logs(logs, abis.dim_event_abis(known)).collect()
+    assert [row["decoded"][name] for name in ("window", "fee", "payload")] == ['["7","8"]', "-48", "0x0102"]
