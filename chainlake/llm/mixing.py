@@ -79,9 +79,10 @@ def mix_sources(documents: DataFrame, weights: Sequence[int] = WEIGHTS, share: f
         "doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size")), "mix")
     sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     copies = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    sources = (source_targets(sources, weights, share, most)
-               .withColumn("whole", F.floor(copies)).withColumn("chance", copies - F.floor(copies))
-               .withColumn("rest", F.round(F.col("target") - F.col("whole") * F.col("source_size")).cast("long")))
+    # Stored, so that Spark knows the size and broadcasts a small one past a large source.
+    sources = materialise(source_targets(sources, weights, share, most)
+                          .withColumn("whole", F.floor(copies)).withColumn("chance", copies - F.floor(copies))
+                          .withColumn("rest", F.round(F.col("target") - F.col("whole") * F.col("source_size")).cast("long")), "sources")
 
     def with_source(rows: DataFrame, of: DataFrame) -> DataFrame:
         return rows.join(of.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of"))).drop("of")
@@ -90,10 +91,10 @@ def mix_sources(documents: DataFrame, weights: Sequence[int] = WEIGHTS, share: f
               .withColumn("rank", F.when(F.col("chance") > 0, pareto_rank(uniform("doc_id", "size", seed=seed), F.col("chance"))).otherwise(1.0))
               .withColumn("class", F.least(F.floor(F.col("rank") * CLASSES), F.lit(CLASSES - 1))))
     upto = Window.partitionBy("source").orderBy("class")
-    border = (ranked.groupBy("source", "class").agg(F.sum("size").alias("words"), F.first("rest").alias("rest"))
-                    .withColumn("before", F.sum("words").over(upto) - F.col("words"))
-                    .filter(F.col("before") <= F.col("rest"))
-                    .groupBy("source").agg(F.max(F.struct("class", "before")).alias("border")))
+    border = materialise(ranked.groupBy("source", "class").agg(F.sum("size").alias("words"), F.first("rest").alias("rest"))
+                               .withColumn("before", F.sum("words").over(upto) - F.col("words"))
+                               .filter(F.col("before") <= F.col("rest"))
+                               .groupBy("source").agg(F.max(F.struct("class", "before")).alias("border")), "borders")
     drawn = with_source(ranked, border)
     at = F.col("border.class")
     in_order = Window.partitionBy("source").orderBy("rank", "doc_id", "size").rowsBetween(Window.unboundedPreceding, -1)
