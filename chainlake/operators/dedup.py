@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -12,19 +12,15 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
                    tiebreak: Sequence[Column] = ()) -> DataFrame:
     """One row per ``keys``: the row with the greatest ``order``, then ``tiebreak``.
 
-    Expressed as ``max(struct(order, tiebreak, row))`` per key instead of a
-    ``row_number`` window: the aggregate runs partially before the shuffle, so a
-    hot key (or the NULL key) is reduced to one row per map task instead of
-    being sorted in a single task.  NULL keys form one group, as in a window.
-    Descending or NULLS-first orderings are expressed by the caller through
-    negation or ``coalesce``.
+    NULL sorts below every value, and NULL keys form one group.  Spark keeps only
+    the best row per key of each task before the shuffle, so a hot key (or the
+    NULL key) costs one row per task, and columns that nobody uses afterwards are
+    not read.  Rows that agree in all sort columns are interchangeable; callers
+    name enough of them.  Descending or NULLS-first orderings are expressed by
+    the caller through negation or ``coalesce``.
     """
-    columns = df.columns
-    rank_fields = [c.alias(f"__o{i}") for i, c in enumerate([*order, *tiebreak])]
-    payload = F.struct(*[F.col(c) for c in columns]).alias("__row")
-    best = (df.groupBy(*keys)
-              .agg(F.max(F.struct(*rank_fields, payload)).alias("__best")))
-    return best.select(*[F.col(f"__best.__row.{c}").alias(c) for c in columns])
+    best_first = Window.partitionBy(*keys).orderBy(*[c.desc_nulls_last() for c in [*order, *tiebreak]])
+    return df.withColumn("__place", F.row_number().over(best_first)).filter("__place = 1").drop("__place")
 
 
 def distinct_groups(df: DataFrame, keys: Sequence[str]) -> DataFrame:

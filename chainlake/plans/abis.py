@@ -2,9 +2,8 @@
 
 The preferred ABI per contract is chosen with a partial-aggregate dedup;
 its event entries become a small dimension keyed by (contract, topic 0),
-and logs are decoded with higher-order functions over the event's inputs:
-indexed inputs come from topics, the others from the data words in
-standard ABI encoding.
+and logs are decoded in Arrow batches by the event's inputs: indexed inputs
+come from topics, the others from the data in standard ABI encoding.
 """
 
 from __future__ import annotations
@@ -12,10 +11,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chainlake.functions.hexcodec import hex_to_decimal_text, hex_to_long, word_count
+from chainlake.functions.abicodec import decode_arguments
 from chainlake.functions.timeparts import utc_date
 from chainlake.operators.dedup import latest_per_key
-from chainlake.plans.chain import fact_event_logs
+from chainlake.plans.chain import bridge_logs, bridge_transactions, fact_event_logs
 from chainlake.session import new_work_dir, prepare_session
 from chainlake.sources.raw import ABI_JSON, is_json_array, unparseable
 from chainlake.sources.tables import read_table
@@ -40,82 +39,28 @@ def dim_contract_abis(contract_abis: DataFrame) -> DataFrame:
         F.size(F.filter(entries, lambda e: e["type"] == "event")).cast("int").alias("event_count"))
 
 
-def dim_event_abis(contract_abis: DataFrame) -> DataFrame:
-    """One row per event entry (with a topic hash) of each preferred ABI."""
+def event_inputs(contract_abis: DataFrame) -> DataFrame:
+    """The rows of :func:`dim_event_abis` with their inputs as JSON text, ``inputs``."""
     entries = dim_contract_abis(contract_abis).select(
         "contract_address", F.explode(F.from_json("abi", ABI_JSON)).alias("e"))
     events = entries.filter((F.col("e.type") == "event") & F.col("e.topic0").isNotNull())
-    inputs = F.coalesce(F.col("e.inputs"),
-                        F.array().cast("array<struct<name:string,type:string,indexed:boolean>>"))
+    inputs = F.transform(F.coalesce(F.col("e.inputs"), F.array().cast(ABI_JSON.elementType["inputs"].dataType)),
+                         lambda i: i.withField("indexed", F.coalesce(i["indexed"], F.lit(False))))
     types = F.transform(inputs, lambda i: i["type"])
-    indexed = F.transform(inputs, lambda i: F.coalesce(i["indexed"], F.lit(False)))
     return events.select(
         "contract_address", F.lower("e.topic0").alias("topic_0"),
         F.col("e.name").alias("event_name"),
         F.concat(F.col("e.name"), F.lit("("), F.array_join(types, ","), F.lit(")"))
          .alias("event_signature"),
         F.transform(inputs, lambda i: i["name"]).alias("input_names"), types.alias("input_types"),
-        indexed.alias("input_indexed"),
-        F.size(F.filter(indexed, lambda x: x)).cast("int").alias("indexed_count"))
-
-
-def _data_word(data: Column, idx: Column) -> Column:
-    return F.substring(data, (idx * 64 + 3).try_cast("int"), 64)
-
-
-# A fixed array of one-word values stands in the head itself, one word for each.
-_FIXED_ARRAY = r"^(?:u?int\d*|address|bool|bytes\d+)\[(\d+)\]$"
-
-
-def _head_words(kind: Column) -> Column:
-    """How many words an argument takes in the head of the data."""
-    return F.when(kind.rlike(_FIXED_ARRAY), F.regexp_extract(kind, _FIXED_ARRAY, 1).cast("int")).otherwise(1)
-
-
-def _decode_word(kind: Column, raw: Column) -> Column:
-    """A one-word value's text; a negative number is the two's complement of its digits."""
-    negative = kind.startswith("int") & raw.rlike("^[89a-fA-F]")
-    last = F.regexp_extract(raw, "([1-9a-fA-F])0*$", 1)
-    zeros = F.regexp_extract(raw, "0*$", 0)
-    above = F.substring(raw, F.lit(1), F.length(raw) - F.length(zeros) - 1)
-    opposite = F.concat(F.translate(F.lower(above), "0123456789abcdef", "fedcba9876543210"),
-                        F.translate(F.lower(last), "123456789abcdef", "fedcba987654321"), zeros)
-    number = F.concat(F.when(negative, "-").otherwise(""), hex_to_decimal_text(F.when(negative, opposite).otherwise(raw)))
-    return (F.when(kind.startswith("address"), F.concat(F.lit("0x"), F.lower(F.substring(raw, -40, 40))))
-             .when(kind.startswith("uint") | kind.startswith("int"), number)
-             .when(kind.startswith("bool"), F.when(raw.rlike("[1-9a-fA-F]"), "true").otherwise("false"))
-             .otherwise(F.concat(F.lit("0x"), raw)))
-
+        F.transform(inputs, lambda i: i["indexed"]).alias("input_indexed"),
+        F.size(F.filter(inputs, lambda i: i["indexed"])).cast("int").alias("indexed_count"),
+        F.to_json(inputs).alias("inputs"))
 
-def _tail(raw: Column, data: Column) -> tuple[Column, Column]:
-    """Where the value that ``raw`` points to starts, in words, and the length it states."""
-    start = F.floor(hex_to_long(F.concat(F.lit("0x"), raw)) / 32)
-    return start, hex_to_long(F.concat(F.lit("0x"), _data_word(data, start)))
 
-
-def _decode_value(kind: Column, raw: Column, head: Column, data: Column) -> Column:
-    """One input's text value from its first word ``raw``, which is word ``head`` of the data."""
-    start, length = _tail(raw, data)
-    fixed = kind.rlike(_FIXED_ARRAY)
-    before = F.when(fixed, head - 1).otherwise(start)
-    count = F.when(fixed, _head_words(kind)).otherwise(length.try_cast("int"))
-    elements = F.transform(F.sequence(F.lit(1), count),
-                           lambda i: F.concat(F.lit('"'), _decode_word(kind, _data_word(data, before + i)), F.lit('"')))
-    as_array = F.when(count == 0, F.lit("[]")).otherwise(
-        F.concat(F.lit("["), F.array_join(elements, ","), F.lit("]")))
-    content = F.substring(data, ((start + 1) * 64 + 3).try_cast("int"), (length * 2).try_cast("int"))
-    return (F.when(fixed | (kind == "uint256[]"), as_array)
-             .when(kind == "string", F.make_valid_utf8(F.unhex(content).cast("string")))
-             .when(kind == "bytes", F.concat(F.lit("0x"), F.lower(content)))
-             .otherwise(_decode_word(kind, raw)))
-
-
-def _tail_fits(kind: Column, raw: Column, data: Column) -> Column:
-    start, length = _tail(raw, data)
-    inside = (start >= 0) & (start < word_count(data))
-    words = F.when(kind == "uint256[]", length).otherwise(F.ceil(length / 32))
-    return ~kind.isin("uint256[]", "string", "bytes") | F.coalesce(
-        inside & (length >= 0) & (start + words + 1 <= word_count(data)), F.lit(False))
+def dim_event_abis(contract_abis: DataFrame) -> DataFrame:
+    """One row per event of each contract's preferred ABI."""
+    return event_inputs(contract_abis).drop("inputs")
 
 
 def argument_names(names: Column) -> Column:
@@ -124,50 +69,39 @@ def argument_names(names: Column) -> Column:
         (F.coalesce(name, F.lit("")) == "") | (F.array_position(names, name) <= i), i.cast("string")).otherwise(name))
 
 
-def ez_decoded_event_logs(logs: DataFrame, event_abis: DataFrame) -> DataFrame:
+def matched_logs(logs: DataFrame, events: DataFrame) -> DataFrame:
+    """Logs with the event they are an instance of: contract, first topic and number of
+    topics agree.  ``events`` as :func:`event_inputs` gives them."""
+    events = events.select(F.col("contract_address").alias("__abi_address"), F.col("topic_0").alias("__abi_topic"),
+                           "event_name", "input_names", "input_types", "indexed_count", "inputs")
+    return logs.join(events, (F.lower(logs["contract_address"]) == events["__abi_address"])
+                     & (logs["topic_0"] == events["__abi_topic"])
+                     & (F.size(logs["topics"]) == events["indexed_count"] + 1), "inner")
+
+
+def ez_decoded_event_logs(logs: DataFrame, events: DataFrame) -> DataFrame:
     """Logs decoded into ``name -> text`` maps using each contract's preferred ABI.
 
     An argument without a name, or with one that an earlier argument has, goes by its
-    position, counted from 0.
+    position, counted from 0.  Logs whose data is too short are left out.
     """
-    abis = event_abis.select(F.col("contract_address").alias("__abi_address"),
-                             F.col("topic_0").alias("__abi_topic"), "event_name", "input_names",
-                             "input_indexed", "indexed_count",
-                             # Of an indexed value longer than a word the topic is only a hash.
-                             F.transform("input_types", lambda kind, i: F.when(
-                                 F.col("input_indexed")[i] & (kind.endswith("]") | kind.isin("string", "bytes")), "bytes32")
-                                 .otherwise(kind)).alias("input_types"),
-                             F.transform("input_types", lambda kind, i: F.when(F.col("input_indexed")[i], 0)
-                                         .otherwise(_head_words(kind))).alias("__widths"))
-    abis = abis.withColumn("__heads", F.transform("__widths", lambda _, i: F.aggregate(
-        F.slice("__widths", F.lit(1), i), F.lit(0), lambda total, width: total + width)))
-    matched = logs.join(abis,
-                        (F.lower(logs["contract_address"]) == abis["__abi_address"])
-                        & (logs["topic_0"] == abis["__abi_topic"])
-                        & (F.size(logs["topics"]) == abis["indexed_count"] + 1), "inner")
-    n = F.size("input_types")
-    positions = F.sequence(F.lit(0), n - 1)
-    # Per input: its topic (indexed) or head word (not indexed), as 64 hex digits.
-    raw_words = F.when(n == 0, F.array().cast("array<string>")).otherwise(F.transform(
-        positions,
-        lambda i: F.when(F.col("input_indexed")[i],
-                         F.substring(F.col("topics")[F.size(F.filter(
-                             F.slice(F.col("input_indexed"), 1, i), lambda x: x)) + 1], 3, 64))
-                   .otherwise(_data_word(F.col("data"), F.col("__heads")[i]))))
-    head_words = F.aggregate("__widths", F.lit(0), lambda total, width: total + width)
-    staged = (matched.withColumn("__raw", raw_words)
-                     .withColumn("__head_ok", word_count(F.col("data")) >= head_words))
-    kinds = F.col("input_types")
-    fits = F.forall(F.sequence(F.lit(0), F.greatest(n - 1, F.lit(0))),
-                    lambda i: (n == 0) | F.col("input_indexed")[i]
-                    | _tail_fits(kinds[i], F.col("__raw")[i], F.col("data")))
-    decodable = staged.filter(F.col("__head_ok") & F.col("data").rlike("^0x([0-9a-fA-F]{64})*$")
-                              & fits)
-    values = F.when(n == 0, F.array().cast("array<string>")).otherwise(F.transform(
-        positions, lambda i: _decode_value(kinds[i], F.col("__raw")[i], F.col("__heads")[i], F.col("data"))))
-    return decodable.select(
+    arguments = decode_arguments("inputs", "topics", "data")
+    # Exploding an array of none or one drops undecodable logs and, unlike a filter, never
+    # makes Spark decode twice; filters on other columns still move below it.
+    decoded = matched_logs(logs, events).withColumn("__values", F.explode(F.array_compact(F.array(arguments))))
+    return decoded.select(
         "block_number", "block_timestamp", "tx_hash", "event_index", "contract_address",
-        "event_name", F.map_from_arrays(argument_names(F.col("input_names")), values).alias("decoded"))
+        "event_name", F.map_from_arrays(argument_names(F.col("input_names")), "__values").alias("decoded"))
+
+
+def decoded_log_arguments(logs: DataFrame, events: DataFrame) -> DataFrame:
+    """One row per argument of every decodable log, to search events by value."""
+    arguments = F.posexplode(decode_arguments("inputs", "topics", "data")).alias("position", "value")
+    return (matched_logs(logs, events)
+            .select("tx_hash", "event_index", "contract_address", "event_name", "input_names", "input_types", arguments)
+            .select("tx_hash", "event_index", "position", "contract_address", "event_name",
+                    F.coalesce(F.get("input_names", F.col("position")), F.lit("")).alias("arg_name"),
+                    F.get("input_types", F.col("position")).alias("arg_type"), "value"))
 
 
 def event_signature_counts(logs: DataFrame, event_abis: DataFrame) -> DataFrame:
@@ -237,13 +171,21 @@ def run_dim_event_abis(spark: SparkSession, root: str) -> DataFrame:
 def decoded_from_tables(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     receipts, blocks, abis = _read(spark, root, "raw_receipts", "raw_blocks", "contract_abis")
     logs = fact_event_logs(receipts, blocks)
-    return logs, ez_decoded_event_logs(logs, dim_event_abis(abis)), abis
+    return logs, ez_decoded_event_logs(logs, event_inputs(abis)), abis
 
 
 def run_ez_decoded_event_logs(spark: SparkSession, root: str) -> DataFrame:
     return decoded_from_tables(spark, root)[1]
 
 
+def run_decoded_log_arguments(spark: SparkSession, root: str) -> DataFrame:
+    """Every argument of the chain's event logs and of the bridge gateways' own."""
+    receipts, blocks, abis, gateway_receipts, gateway_abis = _read(
+        spark, root, "raw_receipts", "raw_blocks", "contract_abis", "raw_bridge_receipts", "bridge_abis")
+    return (decoded_log_arguments(fact_event_logs(receipts, blocks), event_inputs(abis))
+            .unionByName(decoded_log_arguments(bridge_logs(bridge_transactions(gateway_receipts)), event_inputs(gateway_abis))))
+
+
 def run_event_signature_counts(spark: SparkSession, root: str) -> DataFrame:
     receipts, blocks, abis = _read(spark, root, "raw_receipts", "raw_blocks", "contract_abis")
     return event_signature_counts(fact_event_logs(receipts, blocks), dim_event_abis(abis))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from chainlake import schemas
 from chainlake.clock import max_timestamp, ts_lit
 from chainlake.config import BridgeConfig, default_run_id
-from chainlake.functions.keys import row_hash, surrogate_key
+from chainlake.functions.keys import surrogate_key
 from chainlake.functions.money import scale_amount, usd_value
 from chainlake.functions.timeparts import hour_of
 from chainlake.operators.dedup import latest_per_key
@@ -181,13 +181,11 @@ def exclude_home_chain(df: DataFrame, home_chain: str) -> DataFrame:
 
 def latest_per_event(candidates: DataFrame) -> DataFrame:
     """One row per ``_id``: newest arrival; then fresh over repaired over carried
-    rows (``__branch``); then an id match over a name match; then a row hash."""
-    tiebreak_hash = row_hash(*[F.col(c) for c in ENRICHED_COLUMNS])
-    best = latest_per_key(
-        candidates.withColumn("__hash", tiebreak_hash), ["_id"],
-        order=[F.col("_inserted_timestamp")],
-        tiebreak=[F.col("__branch"), F.col("__match"), F.col("__hash")])
-    return best.drop("__hash")
+    rows (``__branch``); then an id match over a name match; then the greatest
+    destination, in which alone the rows of one event can still differ."""
+    return latest_per_key(
+        candidates, ["_id"], order=[F.col("_inserted_timestamp")],
+        tiebreak=[F.col(c) for c in ("__branch", "__match", "destination_chain", "destination_chain_id")])
 
 
 def stamp_audit(df: DataFrame, now: datetime, run_id: str) -> DataFrame:
@@ -355,5 +353,4 @@ def run_bridge_activity_full_load(spark: SparkSession, root: str, target: str |
 
 def read_silver(spark: SparkSession, path: str) -> DataFrame:
     """The stored silver table, in its declared column order."""
-    stored = spark.read.option("mergeSchema", "true").parquet(path)
-    return stored.select(*[F.col(f.name).cast(f.dataType) for f in schemas.SILVER.fields])
+    return spark.read.schema(schemas.SILVER).parquet(path)

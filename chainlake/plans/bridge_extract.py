@@ -8,10 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainlake import schemas
-from chainlake.functions.hexcodec import hex_to_long
-from chainlake.plans.abis import dim_event_abis, ez_decoded_event_logs
+from chainlake.plans.abis import event_inputs, ez_decoded_event_logs
+from chainlake.plans.chain import bridge_logs, bridge_transactions
 from chainlake.session import prepare_session
-from chainlake.sources.raw import BRIDGE_RECEIPT_JSON, latest_valid_delivery
 from chainlake.sources.tables import read_table
 
 
@@ -37,24 +36,6 @@ TOKEN_SENT = BridgeEventSpec(
                "destination_chain": "destinationChain", "token_address": "token", "amount": "amount"})
 
 
-def bridge_transactions(raw_bridge_receipts: DataFrame) -> DataFrame:
-    """The latest valid delivery of each gateway transaction, with its logs and arrival."""
-    best = latest_valid_delivery(raw_bridge_receipts, F.get_json_object("data", "$.transactionHash"), "tx_hash")
-    receipt = best.select("block_number", "tx_hash", "_inserted_timestamp", F.from_json("data", BRIDGE_RECEIPT_JSON).alias("r"))
-    return receipt.select(
-        "block_number", F.timestamp_seconds(hex_to_long(F.col("r.blockTimestamp"))).alias("block_timestamp"), "tx_hash",
-        F.col("r.from").alias("from_address"), F.col("r.to").alias("to_address"),
-        F.substring("r.input", 1, 10).alias("origin_function_signature"), "_inserted_timestamp", F.col("r.logs").alias("logs"))
-
-
-def bridge_logs(txs: DataFrame) -> DataFrame:
-    """One row per log of the given transactions."""
-    return (txs.select("block_number", "block_timestamp", "tx_hash", F.explode("logs").alias("l"))
-               .select("block_number", "block_timestamp", "tx_hash", hex_to_long(F.col("l.logIndex")).alias("event_index"),
-                       F.col("l.address").alias("contract_address"), F.col("l.topics").alias("topics"),
-                       F.get("l.topics", F.lit(0)).alias("topic_0"), F.col("l.data").alias("data")))
-
-
 def extract_bridge_events(decoded: DataFrame, txs: DataFrame, spec: BridgeEventSpec) -> DataFrame:
     """Rows of ``spec``'s events in the bridge feed shape (string chain id,
     double amount, ``_log_id = tx_hash-event_index``)."""
@@ -96,5 +77,5 @@ def run_bridge_events(spark: SparkSession, root: str) -> DataFrame:
     """The tokens sent through the gateways, in the bridge feed shape."""
     prepare_session(spark)
     txs = bridge_transactions(read_table(spark, root, "raw_bridge_receipts"))
-    events = dim_event_abis(read_table(spark, root, "bridge_abis"))
+    events = event_inputs(read_table(spark, root, "bridge_abis"))
     return extract_bridge_events(ez_decoded_event_logs(bridge_logs(txs), events), txs, TOKEN_SENT)

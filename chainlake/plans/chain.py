@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from chainlake.functions.hexcodec import hex_to_decimal, hex_to_int, hex_to_long
 from chainlake.operators.joins import broadcast_if_small
 from chainlake.session import new_work_dir, prepare_session
-from chainlake.sources.raw import (BLOCK_JSON, RECEIPT_JSON, is_json_object,
+from chainlake.sources.raw import (BLOCK_JSON, BRIDGE_RECEIPT_JSON, RECEIPT_JSON, is_json_object,
                                    latest_valid_delivery, unparseable)
 from chainlake.sources.store import PARTITION_COLUMN
 from chainlake.sources.tables import read_table
@@ -117,6 +117,26 @@ def fact_event_logs(raw_receipts: DataFrame, raw_blocks: DataFrame) -> DataFrame
         "origin_from_address", "origin_to_address")
 
 
+# Gateways of a bridge protocol, whose receipts its own indexer delivers ------------
+
+def bridge_transactions(raw_bridge_receipts: DataFrame) -> DataFrame:
+    """The latest valid delivery of each gateway transaction, with its logs and arrival."""
+    best = latest_valid_delivery(raw_bridge_receipts, F.get_json_object("data", "$.transactionHash"), "tx_hash")
+    receipt = best.select("block_number", "tx_hash", "_inserted_timestamp", F.from_json("data", BRIDGE_RECEIPT_JSON).alias("r"))
+    return receipt.select(
+        "block_number", F.timestamp_seconds(hex_to_long(F.col("r.blockTimestamp"))).alias("block_timestamp"), "tx_hash",
+        F.col("r.from").alias("from_address"), F.col("r.to").alias("to_address"),
+        F.substring("r.input", 1, 10).alias("origin_function_signature"), "_inserted_timestamp", F.col("r.logs").alias("logs"))
+
+
+def bridge_logs(txs: DataFrame) -> DataFrame:
+    """One row per log of the given transactions."""
+    return (txs.select("block_number", "block_timestamp", "tx_hash", F.explode("logs").alias("l"))
+               .select("block_number", "block_timestamp", "tx_hash", hex_to_long(F.col("l.logIndex")).alias("event_index"),
+                       F.col("l.address").alias("contract_address"), F.col("l.topics").alias("topics"),
+                       F.get("l.topics", F.lit(0)).alias("topic_0"), F.col("l.data").alias("data")))
+
+
 # Traces ------------------------------------------------------------------------
 
 _NODE_FIELDS = ("type", "from", "to", "value", "gas", "gasUsed", "input", "output", "error")

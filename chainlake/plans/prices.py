@@ -72,7 +72,8 @@ def dim_asset_metadata(metadata: DataFrame) -> DataFrame:
     keyed = metadata.withColumn("__address", F.lower("token_address"))
     best = latest_per_key(keyed, ["provider", "__address"],
                           order=[F.col("_inserted_timestamp")],
-                          tiebreak=[F.col("is_verified"), F.col("symbol")])
+                          tiebreak=[F.col("is_verified"), F.col("symbol"), F.col("name"), F.col("decimals"),
+                                    F.col("is_verified_modified_timestamp")])
     return best.select("provider", F.col("__address").alias("token_address"), "symbol", "name",
                        "decimals", "is_verified", "is_verified_modified_timestamp",
                        "_inserted_timestamp")
@@ -106,8 +107,8 @@ def token_metadata_conflicts(contracts: DataFrame, metadata: DataFrame) -> DataF
         F.col("symbol").alias("metadata_symbol"))
     j = c.join(m, "token_address")
     dec = F.coalesce(F.col("contracts_decimals") != F.col("metadata_decimals"), F.lit(False))
-    sym = F.coalesce(F.lower(F.trim("contracts_symbol")) != F.lower(F.trim("metadata_symbol")),
-                     F.lit(False))
+    trimmed = lambda symbol: F.lower(F.regexp_replace(symbol, r"^\s+|\s+$", ""))
+    sym = F.coalesce(trimmed("contracts_symbol") != trimmed("metadata_symbol"), F.lit(False))
     return (j.withColumn("decimals_conflict", dec).withColumn("symbol_conflict", sym)
              .filter(F.col("decimals_conflict") | F.col("symbol_conflict"))
              .select("token_address", "contracts_decimals", "metadata_decimals",

@@ -27,7 +27,7 @@ BRIDGE_RECEIPT_JSON = parse_type(
     f"status:string,logs:array<{_LOG}>>")
 ABI_JSON = parse_type(
     "array<struct<type:string,name:string,topic0:string,"
-    "inputs:array<struct<name:string,type:string,indexed:boolean>>>>")
+    "inputs:array<struct<name:string,type:string,indexed:boolean,components:string>>>>")
 
 
 def is_json_object(col: Column) -> Column:

@@ -6,7 +6,8 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from chainlake.plans import abis, bridge_extract
+from chainlake.functions.abicodec import log_arguments
+from chainlake.plans import abis, bridge_extract, chain
 
 
 def _word(data: str, i: int) -> str:
@@ -106,6 +107,61 @@ def test_bridge_events_come_from_the_latest_valid_delivery(spark, tmp_path):
     assert (row["block_number"], row["arrival"], row["_log_id"], row["amount_unadj"]) == (2, 200, "0xt-3", 6.0)
     assert (row["sender"], row["token_address"]) == ("0x" + number(1)[-40:], "0x" + number(2)[-40:])
     assert (row["destination_chain_id"], row["destination_chain"], row["receiver"]) == ("10", "Ærø", "0x" + "5" * 40)
-    logs = bridge_extract.bridge_logs(bridge_extract.bridge_transactions(raw))
-    (row,) = abis.ez_decoded_event_logs(logs, abis.dim_event_abis(known)).collect()
+    logs = chain.bridge_logs(chain.bridge_transactions(raw))
+    (row,) = abis.ez_decoded_event_logs(logs, abis.event_inputs(known)).collect()
     assert [row["decoded"][name] for name in ("window", "fee", "payload")] == ['["7","8"]', "-48", "0x0102"]
+
+
+def encode(kind, value):
+    """(is the value moved to the tail, its encoding) in standard ABI encoding."""
+    if isinstance(kind, list):  # a tuple, or a fixed array
+        parts = [encode(k, v) for k, v in zip(kind, value)]
+        room = sum(32 if moved else len(code) for moved, code in parts)
+        head, tail = b"", b""
+        for moved, code in parts:
+            head += (room + len(tail)).to_bytes(32) if moved else code
+            tail += code if moved else b""
+        return any(moved for moved, _ in parts), head + tail
+    if isinstance(kind, tuple):  # an array of any length
+        return True, len(value).to_bytes(32) + encode([kind[0]] * len(value), value)[1]
+    if kind in ("string", "bytes"):
+        raw = value.encode() if kind == "string" else bytes.fromhex(value[2:])
+        return True, len(raw).to_bytes(32) + raw.ljust(-(-len(raw) // 32) * 32, b"\0")
+    return False, (int(value, 16) if value.startswith("0x") else int(value)).to_bytes(32, signed=value.startswith("-"))
+
+
+def test_arrays_and_tuples_of_any_depth():
+    """Arguments are encoded above and must come back; the values are made up."""
+    address, text = "0x" + "ab" * 20, 'say "hi" \\ Ærø \n'
+    pair = [{"type": "address"}, {"type": "string[]"}]
+    cases = [
+        ("address[]", None, ("address",), [address, "0x" + "0" * 40]), ("uint8[]", None, ("uint8",), ["5", "6"]), ("string[]", None, ("string",), [text, ""]),
+        ("int64[2][]", None, (["int64"] * 2,), [["-1", "2"], ["3", "-4"]]), ("string[2]", None, ["string"] * 2, ["a", text]),
+        ("tuple", pair, ["address", ("string",)], [address, ["x", text]]),
+        ("tuple[]", pair, (["address", ("string",)],), [[address, []], [address, ["y"]]]),
+        ("bytes", None, "bytes", "0x0102ff"), ("uint256", None, "uint256", str(2**256 - 1)), ("string", None, "string", text),
+    ]
+    inputs = json.dumps([{"type": name, "indexed": False} | ({"components": json.dumps(parts)} if parts else {}) for name, parts, *_ in cases])
+    data = encode([kind for *_, kind, _ in cases], [value for *_, value in cases])[1].hex()
+    wanted = [value if isinstance(value, str) else json.dumps(value, ensure_ascii=False, separators=(",", ":")) for *_, value in cases]
+    assert log_arguments(inputs, ["0x01"], "0x" + data) == wanted
+    assert log_arguments(inputs, ["0x01"], "0x" + data[:-64]) is None
+    indexed = json.dumps([{"type": "string", "indexed": True}, {"type": "bytes4", "indexed": True}, {"type": "bool", "indexed": True}])
+    topics = ["0x01", "0x" + "AB" * 32, "0x" + "01" * 4 + "00" * 28, "0x" + "0" * 63 + "1"]
+    assert log_arguments(indexed, topics, "0x") == ["0x" + "ab" * 32, "0x01010101", "true"]
+
+
+def test_data_that_points_to_itself_ends():
+    inputs = json.dumps([{"type": "uint8" + "[]" * 12, "indexed": False}])
+    words = [32] * 80  # every place is also a length, and leads on to the next
+    assert log_arguments(inputs, ["0x01"], "0x" + "".join(f"{w:064x}" for w in words)) is None
+
+
+def test_arguments_agree_with_decoded_maps(spark, data_root):
+    root = os.path.join(data_root, "sf0.001")
+    rows = abis.run_decoded_log_arguments(spark, root).collect()
+    _, decoded, _ = abis.decoded_from_tables(spark, root)
+    maps = {(r["tx_hash"], r["event_index"]): r["decoded"] for r in decoded.collect()}
+    own = [r for r in rows if (r["tx_hash"], r["event_index"]) in maps]
+    assert len(own) == sum(map(len, maps.values())) < len(rows)
+    assert all(maps[r["tx_hash"], r["event_index"]][r["arg_name"]] == r["value"] for r in own if r["arg_name"])

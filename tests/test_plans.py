@@ -8,7 +8,7 @@ from datetime import datetime, timezone
 from pyspark.sql import functions as F
 
 from chainlake.config import BridgeConfig
-from chainlake.plans import bridge, gold, incremental
+from chainlake.plans import abis, bridge, gold, incremental
 from chainlake.session import work_root
 from chainlake.sources.store import write_clustered
 
@@ -43,6 +43,21 @@ def test_silver_plan_broadcasts_dimensions_and_has_no_python(spark, data_root):
     assert plan(silver).count("Exchange hashpartitioning(_id") == 1
 
 
+def test_latest_rows_are_limited_before_the_shuffle_and_unused_columns_not_read(spark, data_root):
+    silver = bridge.silver_from_tables(spark, os.path.join(data_root, "sf0.001"))
+    text = plan(silver.groupBy("platform").agg(F.sum("amount_usd")))
+    assert text.count("WindowGroupLimit") == 2  # before and after the shuffle
+    feeds = [line for line in text.splitlines() if "feed_" in line]
+    assert feeds and all("tx_hash" not in line and "sender" not in line for line in feeds)
+
+
+def test_logs_are_decoded_once_and_only_for_the_wanted_event(spark, data_root):
+    _, decoded, _ = abis.decoded_from_tables(spark, os.path.join(data_root, "sf0.001"))
+    text = plan(abis.dex_swap_volume_daily(decoded))
+    assert text.count("ArrowEvalPython") == 1 and len(text) < 100_000
+    assert "= Swap)" in text[text.index("ArrowEvalPython"):]
+
+
 def test_stored_table_prunes_partitions(spark, data_root):
     root = os.path.join(data_root, "sf0.001")
     path = f"{work_root(spark)}/plan-silver-{uuid.uuid4().hex[:8]}"
