@@ -158,7 +158,11 @@ def join_hourly_price(rows: DataFrame, prices: DataFrame, cfg: BridgeConfig,
 def enrich(rows: DataFrame, contracts: DataFrame, prices: DataFrame, chains: DataFrame,
            cfg: BridgeConfig) -> DataFrame:
     """Normalised feed rows -> enriched rows (all silver columns but the audit ones)."""
-    resolved = resolve_destination(rows, chains, cfg)
+    return add_token_values(resolve_destination(rows, chains, cfg), contracts, prices, cfg)
+
+
+def add_token_values(resolved: DataFrame, contracts: DataFrame, prices: DataFrame, cfg: BridgeConfig) -> DataFrame:
+    """Rows with a resolved destination -> enriched rows: token fields, amount and USD value."""
     with_meta = join_token_metadata(resolved, contracts, cfg)
     with_price = join_hourly_price(with_meta, prices, cfg)
     symbol = (F.when(F.col("platform") == "axelar", F.coalesce("__c_symbol", "token_symbol"))
@@ -179,13 +183,16 @@ def exclude_home_chain(df: DataFrame, home_chain: str) -> DataFrame:
     return df.filter(F.col("destination_chain") != F.lit(home_chain))
 
 
+# What makes one version of an event the later one, most important first.
+VERSION_ORDER = ("_inserted_timestamp", "__branch", "__match", "destination_chain", "destination_chain_id")
+
+
 def latest_per_event(candidates: DataFrame) -> DataFrame:
     """One row per ``_id``: newest arrival; then fresh over repaired over carried
     rows (``__branch``); then an id match over a name match; then the greatest
     destination, in which alone the rows of one event can still differ."""
     return latest_per_key(
-        candidates, ["_id"], order=[F.col("_inserted_timestamp")],
-        tiebreak=[F.col(c) for c in ("__branch", "__match", "destination_chain", "destination_chain_id")])
+        candidates, ["_id"], order=[F.col(c) for c in VERSION_ORDER])
 
 
 def stamp_audit(df: DataFrame, now: datetime, run_id: str) -> DataFrame:
@@ -353,4 +360,4 @@ def run_bridge_activity_full_load(spark: SparkSession, root: str, target: str |
 
 def read_silver(spark: SparkSession, path: str) -> DataFrame:
     """The stored silver table, in its declared column order."""
-    return spark.read.schema(schemas.SILVER).parquet(path)
+    return spark.read.schema(schemas.SILVER).parquet(path).select(*schemas.SILVER_COLUMNS)

@@ -1,5 +1,13 @@
 """Keeping the silver bridge table (and an hourly USD rollup) current from the
-protocol feed streams."""
+protocol feed streams.
+
+An event's silver row is its latest version, so the stream keeps just that per event,
+with the hours that any of its versions named, as Spark's own keyed state.  A batch
+reads and replaces only the events it brings and the dates these were ever stored
+under: an event that moves to another block leaves nothing behind, and a batch costs the
+same however long the history is.  For state beyond the executors' memory set
+``spark.sql.streaming.stateStore.providerClass`` to Spark's RocksDB provider.
+"""
 
 from __future__ import annotations
 
@@ -10,26 +18,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainlake import schemas
-from chainlake.ddl import parse_schema
 from chainlake.config import BridgeConfig
 from chainlake.functions.timeparts import hour_of
-from chainlake.plans.bridge import FRESH, GROUP_KEY, enrich, finalize, normalize_feed, read_silver
+from chainlake.plans.bridge import (FRESH, VERSION_ORDER, add_token_values, exclude_home_chain, normalize_feed,
+                                    read_silver, resolve_destination, stamp_audit)
 from chainlake.plans.bridge_reports import hourly_usd
 from chainlake.plans.gold import ez_bridge_activity
-from chainlake.plans.incremental import apply_batch, group_rows
-from chainlake.sources.store import replace_rows, write_clustered
+from chainlake.session import new_work_dir
+from chainlake.sources.store import (PARTITION_COLUMN, overwrite_partitions, remove_path, replace_rows, stage_batch,
+                                     with_block_date, write_clustered)
 from chainlake.sources.tables import path_exists
-from chainlake.streaming.common import land, landed, read_stream, run_available
+from chainlake.streaming.common import read_stream, run_available
 
 FEED_SCHEMAS = {"layerzero_v2": schemas.LAYERZERO_FEED, "stargate_v2": schemas.STARGATE_FEED}
-NORMALIZED = parse_schema(
-    "block_number bigint, block_timestamp timestamp, origin_from_address string, "
-    "origin_to_address string, origin_function_signature string, tx_hash string, "
-    "event_index bigint, bridge_address string, event_name string, platform string, "
-    "version string, sender string, receiver string, destination_chain_receiver string, "
-    "destination_chain_id string, destination_chain string, token_address string, "
-    "token_symbol string, amount_unadj double, _id string, _inserted_timestamp timestamp")
-
 
 @dataclass(frozen=True)
 class BridgeStreamPaths:
@@ -41,10 +42,6 @@ class BridgeStreamPaths:
     def checkpoint(self) -> str:
         return f"{self.table}_checkpoint"
 
-    @property
-    def bronze(self) -> str:
-        return f"{self.table}_bronze"
-
     @property
     def hourly(self) -> str:
         return f"{self.table}_hourly_usd"
@@ -64,36 +61,57 @@ def feed_stream(spark: SparkSession, landing: dict[str, str],
     return out
 
 
-def rebuild_touched_groups(spark: SparkSession, paths: BridgeStreamPaths, batch: DataFrame,
-                           batch_id: int, dimensions: Dimensions, cfg: BridgeConfig) -> DataFrame:
-    """Land a batch, rebuild the groups it touches from all landed rows and
-    replace them in the silver table.  Returns the touched groups."""
-    new = land(spark, batch, paths.bronze, batch_id)
-    touched = new.select(*GROUP_KEY).distinct()
-    all_rows = landed(spark, paths.bronze, NORMALIZED)
-    contracts, prices, chains = dimensions()
-    candidates = enrich(group_rows(all_rows.drop("_batch_id"), touched), contracts, prices,
-                        chains, cfg).withColumn("__branch", F.lit(FRESH))
-    rows = finalize(candidates, cfg)
-    if path_exists(spark, paths.table):
-        apply_batch(spark, paths.table, rows)
-    else:
-        write_clustered(rows, paths.table)
-    return touched
+def latest_events(rows: DataFrame, chains: DataFrame, cfg: BridgeConfig) -> DataFrame:
+    """Per event of the stream, its latest version and the ``hours`` of all its versions."""
+    resolved = exclude_home_chain(resolve_destination(rows, chains, cfg), cfg.home_chain).withColumn("__branch", F.lit(FRESH))
+    version = F.struct(*VERSION_ORDER, F.struct(*resolved.columns).alias("row"))
+    return (resolved.groupBy("_id").agg(F.max(version).alias("latest"), F.collect_set(hour_of(F.col("block_timestamp"))).alias("hours"))
+                    .select("latest.row.*", "hours"))
+
+
+def replace_events(spark: SparkSession, table: str, rows: DataFrame, dates: list) -> None:
+    """Put ``rows`` in place of the stored rows of the same events, which lie under
+    ``dates``.  Writing the same rows again changes nothing."""
+    if not path_exists(spark, table):
+        write_clustered(rows, table)
+        return
+    affected = spark.read.parquet(table).filter(F.col(PARTITION_COLUMN).isin(dates))
+    ids = rows.select(F.col("_id").alias("__id"))
+    kept = affected.join(ids, F.col("_id").eqNullSafe(F.col("__id")), "left_anti")
+    staging = new_work_dir(spark, "staged_events")
+    staged = stage_batch(spark, kept.unionByName(with_block_date(rows)), staging)
+    overwrite_partitions(spark, staged.drop(PARTITION_COLUMN), table, [d.isoformat() for d in dates])
+    remove_path(spark, staging)
+
+
+def apply_events(spark: SparkSession, table: str, events: DataFrame, dimensions: Dimensions, cfg: BridgeConfig) -> DataFrame:
+    """Store the changed events of a batch; returns the hours they belong or belonged to."""
+    contracts, prices, _ = dimensions()
+    staging = new_work_dir(spark, "changed_events")
+    changed = stage_batch(spark, events, staging)
+    hours = changed.select(F.explode("hours").alias("hour")).distinct()
+    dates = [r[0] for r in hours.select(F.to_date("hour").alias("date")).distinct().orderBy("date").collect()]
+    replace_events(spark, table, stamp_audit(add_token_values(changed.drop("hours"), contracts, prices, cfg), cfg.now, cfg.run_id), dates)
+    return hours
+
+
+def _drain(spark: SparkSession, landing: dict[str, str], paths: BridgeStreamPaths, dimensions: Dimensions, cfg: BridgeConfig,
+           max_files_per_trigger: int | None, after: Callable[[DataFrame], None] = lambda hours: None) -> None:
+    _, _, chains = dimensions()
+    events = latest_events(feed_stream(spark, landing, max_files_per_trigger), chains, cfg)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        if not batch.isEmpty():
+            after(apply_events(spark, paths.table, batch, dimensions, cfg))
+
+    run_available(events, paths.checkpoint, handle, f"bridge_{abs(hash(paths.table)) % 10**8}", "update")
 
 
 def bridge_activity_stream(spark: SparkSession, landing: dict[str, str], table: str,
                            dimensions: Dimensions, cfg: BridgeConfig,
                            max_files_per_trigger: int | None = None) -> DataFrame:
     """Drain the feed streams into the silver table; returns the stored table."""
-    paths = BridgeStreamPaths(table)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        if not batch.isEmpty():
-            rebuild_touched_groups(spark, paths, batch, batch_id, dimensions, cfg)
-
-    run_available(feed_stream(spark, landing, max_files_per_trigger), paths.checkpoint, handle,
-                  f"bridge_activity_{abs(hash(table)) % 10**8}")
+    _drain(spark, landing, BridgeStreamPaths(table), dimensions, cfg, max_files_per_trigger)
     return read_silver(spark, table)
 
 
@@ -104,22 +122,15 @@ def bridge_hourly_usd_stream(spark: SparkSession, landing: dict[str, str], table
     public view current; hours touched by a batch are re-derived in full."""
     paths = BridgeStreamPaths(table)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        touched = rebuild_touched_groups(spark, paths, batch, batch_id, dimensions, cfg)
-        all_rows = landed(spark, paths.bronze, NORMALIZED)
-        hours = (group_rows(all_rows, touched)
-                 .select(hour_of(F.col("block_timestamp")).alias("hour")).distinct())
+    def roll_up(hours: DataFrame) -> None:
         dates = [r[0] for r in hours.select(F.to_date("hour")).distinct().collect()]
-        silver = spark.read.parquet(paths.table).filter(F.col("block_date").isin(dates))
+        silver = spark.read.parquet(paths.table).filter(F.col(PARTITION_COLUMN).isin(dates))
         gold = ez_bridge_activity(silver.select(*schemas.SILVER_COLUMNS), variants(),
                                   cfg.usd_cap, cfg.broadcast_row_limit)
         rolled = (hourly_usd(gold).join(hours, "hour", "left_semi")
                   .withColumn("hour_date", F.to_date("hour")))
         replace_rows(spark, paths.hourly, rolled, hours, ["hour"], partition_col="hour_date")
 
-    run_available(feed_stream(spark, landing, max_files_per_trigger), paths.checkpoint, handle,
-                  f"bridge_hourly_{abs(hash(table)) % 10**8}")
+    _drain(spark, landing, paths, dimensions, cfg, max_files_per_trigger, roll_up)
     return spark.read.parquet(paths.hourly).select("hour", "destination_chain", "transfers",
                                                    "amount_usd")

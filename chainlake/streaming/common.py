@@ -42,9 +42,9 @@ def landed(spark: SparkSession, bronze: str, schema: T.StructType) -> DataFrame
 
 
 def run_available(stream: DataFrame, checkpoint: str, handler: Callable[[DataFrame, int], None],
-                  name: str) -> None:
+                  name: str, output_mode: str = "append") -> None:
     """Process everything available through ``handler``, then stop."""
-    query = (stream.writeStream.queryName(name).option("checkpointLocation", checkpoint)
+    query = (stream.writeStream.queryName(name).option("checkpointLocation", checkpoint).outputMode(output_mode)
                    .trigger(availableNow=True).foreachBatch(handler).start())
     query.awaitTermination()
     if query.exception() is not None:
