@@ -17,7 +17,3 @@ def surrogate_key(*cols: Column) -> Column:
     parts = [F.coalesce(c.cast("string"), F.lit(NULL_KEY_PART)) for c in cols]
     return F.md5(F.concat_ws("-", *parts))
 
-
-def row_hash(*cols: Column) -> Column:
-    """A deterministic 64-bit hash used only to break exact ordering ties."""
-    return F.xxhash64(*cols)

@@ -2,8 +2,8 @@
 
 Row-level checks are evaluated together in one scan: each row yields an
 array of the checks it fails, which is exploded into one row per failure.
-Table-level checks (uniqueness, freshness, column type) are separate small
-aggregates.
+:func:`table_failures` adds uniqueness and freshness to the same scan; alone
+they are small aggregates.
 """
 
 from __future__ import annotations
@@ -59,6 +59,30 @@ def row_failures(df: DataFrame, checks: Sequence[RowCheck], id_col: str = "_id",
                       F.col("__f.column_name").alias("column_name"), "_id", *extra))
 
 
+def table_failures(df: DataFrame, checks: Sequence[RowCheck], id_col: str, time_col: str,
+                   now: datetime, interval: timedelta) -> DataFrame:
+    """Failures of the row checks, of :func:`check_unique` and of :func:`check_recent`, all
+    from one scan.  Every row also tells its id and its time, and these are counted; rows
+    that fail a row check stay apart, so that many failures never meet in one group."""
+    entry = lambda check, column, key, row: F.struct(F.lit(check).alias("check"), F.lit(column).alias("column_name"),
+                                                     key.alias("_id"), row.alias("row"))
+    none, row = F.lit(None).cast("string"), F.monotonically_increasing_id()
+    told = df.select(F.col(id_col).cast("string").alias("__id"), F.col(time_col).alias("at"), row.alias("__row"),
+                     F.array(*[F.when(c.fails, F.lit(i)) for i, c in enumerate(checks)]).alias("__failed"))
+    names = F.array(*[F.struct(F.lit(c.check).alias("check"), F.lit(c.column).alias("column_name")) for c in checks])
+    failed = F.transform(F.array_compact("__failed"), lambda i: F.struct(
+        names[i]["check"].alias("check"), names[i]["column_name"].alias("column_name"), F.col("__id").alias("_id"), F.col("__row").alias("row")))
+    no_row = F.lit(None).cast("long")
+    always = F.array(entry("unique", id_col, F.col("__id"), no_row), entry("recent", time_col, none, no_row))
+    entries = told.select("at", F.inline(F.concat(always, failed)))
+    nothing = df.sparkSession.range(1).select(F.lit(None).cast("timestamp").alias("at"), F.inline(F.array(entry("recent", time_col, none, no_row))))
+    counted = (entries.unionByName(nothing).groupBy("check", "column_name", "_id", "row")
+                      .agg(F.count(F.lit(1)).alias("rows"), F.max("at").alias("latest")))
+    stale = F.col("latest").isNull() | (F.col("latest") < ts_lit(now - interval))
+    return (counted.filter(F.when(F.col("check") == "unique", F.col("rows") > 1).when(F.col("check") == "recent", stale).otherwise(True))
+                   .select("check", "column_name", "_id"))
+
+
 def check_unique(df: DataFrame, col: str = "_id") -> DataFrame:
     """One row per value of ``col`` occurring more than once."""
     return (df.groupBy(col).count().filter("count > 1")

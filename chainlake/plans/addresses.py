@@ -27,12 +27,17 @@ def dim_labels(labels: DataFrame, chain: str) -> DataFrame:
                        F.col("_inserted_timestamp").alias("labeled_at"))
 
 
+def read_labels(spark: SparkSession, root: str) -> DataFrame:
+    """The ``address_labels`` feed in the shape that :func:`dim_labels` takes."""
+    feed = read_table(spark, root, "address_labels", "blockchain string, address string, label_type string,"
+                      " label string, source string, _inserted_timestamp timestamp")
+    return feed.withColumnRenamed("blockchain", "chain")
+
+
 def run_dim_labels(spark: SparkSession, root: str, chain: str = "kestrel") -> DataFrame:
     """The latest label per home-chain address from the ``address_labels`` feed."""
     prepare_session(spark)
-    feed = read_table(spark, root, "address_labels", "blockchain string, address string, label_type string,"
-                      " label string, source string, _inserted_timestamp timestamp")
-    return dim_labels(feed.withColumnRenamed("blockchain", "chain"), chain)
+    return dim_labels(read_labels(spark, root), chain)
 
 
 # Activity scores ------------------------------------------------------------------

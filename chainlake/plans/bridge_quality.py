@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from datetime import datetime, timedelta
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,13 +38,8 @@ def silver_row_checks() -> list[Q.RowCheck]:
 
 def bridge_quality_checks(silver: DataFrame, now: datetime) -> DataFrame:
     """Every failure of the silver table's tests: one row per (check, column, _id)."""
-    parts = [
-        Q.check_unique(silver, "_id"),
-        Q.row_failures(silver, silver_row_checks()),
-        Q.check_type(silver, "amount_unadj"),
-        Q.check_recent(silver, "_inserted_timestamp", now, FRESHNESS),
-    ]
-    return reduce(DataFrame.unionByName, parts)
+    return (Q.table_failures(silver, silver_row_checks(), "_id", "_inserted_timestamp", now, FRESHNESS)
+             .unionByName(Q.check_type(silver, "amount_unadj")))
 
 
 def store_failures(failures: DataFrame, path: str, run_id: str, now: datetime) -> DataFrame:

@@ -92,19 +92,20 @@ def fact_transactions(raw_blocks: DataFrame, raw_receipts: DataFrame) -> DataFra
         .alias("tx_fee"))
 
 
-def block_times(raw_blocks: DataFrame) -> DataFrame:
-    return fact_blocks(raw_blocks).select(F.col("block_number").alias("__bn"),
-                                          F.col("block_timestamp").alias("__bts"))
+def block_times(blocks: DataFrame) -> DataFrame:
+    """The time of each block, from the block table or from raw block deliveries."""
+    table = fact_blocks(blocks) if "data" in blocks.columns else blocks
+    return table.select(F.col("block_number").alias("__bn"), F.col("block_timestamp").alias("__bts"))
 
 
-def fact_event_logs(raw_receipts: DataFrame, raw_blocks: DataFrame) -> DataFrame:
-    """One row per log of each chosen receipt."""
+def fact_event_logs(raw_receipts: DataFrame, blocks: DataFrame) -> DataFrame:
+    """One row per log of each chosen receipt; ``blocks`` as :func:`block_times` takes them."""
     r = chosen_receipts(raw_receipts)
     logs = r.select("block_number", "__tx_hash", F.col("r.status").alias("__status"),
                     F.col("r.from").alias("origin_from_address"),
                     F.col("r.to").alias("origin_to_address"),
                     F.explode("r.logs").alias("l"))
-    times = block_times(raw_blocks)
+    times = block_times(blocks)
     with_time = logs.join(times, logs["block_number"] == times["__bn"], "left")
     topics = F.col("l.topics")
     return with_time.select(
@@ -146,7 +147,7 @@ def _node_columns(node: Column) -> list[Column]:
     return [F.variant_get(node, f"$.{f}", "string").alias(f"__{f}") for f in _NODE_FIELDS]
 
 
-def fact_traces(raw_traces: DataFrame, raw_blocks: DataFrame) -> DataFrame:
+def fact_traces(raw_traces: DataFrame, blocks: DataFrame) -> DataFrame:
     """Flatten each chosen call tree into one row per call.
 
     The tree is walked level by level: each level's frontier (calls that
@@ -168,8 +169,8 @@ def fact_traces(raw_traces: DataFrame, raw_blocks: DataFrame) -> DataFrame:
                                 calls.alias("__calls"))
                         .withColumn("__failed", F.col("__ancestor_failed")
                                     | F.col("__error").isNotNull())
-                        .checkpoint())
-        levels.append(current.drop("__node", "__calls"))
+                        .drop("__node").checkpoint())
+        levels.append(current.drop("__calls"))
         parents = current.filter(F.col("sub_traces") > 0)
         if parents.isEmpty():
             break
@@ -184,7 +185,7 @@ def fact_traces(raw_traces: DataFrame, raw_blocks: DataFrame) -> DataFrame:
             (F.col("depth") + 1).alias("depth"),
             F.col("__failed").alias("__ancestor_failed"), F.col("__child").alias("__node"))
     nodes = reduce(DataFrame.unionByName, levels)
-    times = block_times(raw_blocks)
+    times = block_times(blocks)
     with_time = nodes.join(times, nodes["block_number"] == times["__bn"], "left")
     return with_time.select(
         "block_number", F.col("__bts").alias("block_timestamp"), "tx_hash", "trace_address",
@@ -314,18 +315,28 @@ def run_fact_blocks(spark: SparkSession, root: str, out_dir: str | None = None)
     return spark.read.parquet(f"{out_dir}/table").drop(PARTITION_COLUMN)
 
 
-def run_fact_transactions(spark: SparkSession, root: str) -> DataFrame:
-    return fact_transactions(_raw(spark, root, "raw_blocks"), _raw(spark, root, "raw_receipts"))
+def _set_aside(out_dir: str, **raw: DataFrame) -> None:
+    """Write the unparseable deliveries of each feed, one folder per feed."""
+    for name, deliveries in raw.items():
+        unparseable(deliveries, name).write.mode("overwrite").parquet(f"{out_dir}/quarantine/{name}")
+
+
+def run_fact_transactions(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Transactions with their outcome; bad deliveries go to ``out_dir``'s quarantine."""
+    blocks, receipts = _raw(spark, root, "raw_blocks"), _raw(spark, root, "raw_receipts")
+    _set_aside(out_dir or new_work_dir(spark, "fact_transactions"), raw_blocks=blocks, raw_receipts=receipts)
+    return fact_transactions(blocks, receipts)
 
 
 def run_fact_event_logs(spark: SparkSession, root: str) -> DataFrame:
     return fact_event_logs(_raw(spark, root, "raw_receipts"), _raw(spark, root, "raw_blocks"))
 
 
-def run_fact_traces(spark: SparkSession, root: str) -> DataFrame:
-    from chainlake.session import work_root
-    work_root(spark)
-    return fact_traces(_raw(spark, root, "raw_traces"), _raw(spark, root, "raw_blocks"))
+def run_fact_traces(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Flattened call trees; bad deliveries go to ``out_dir``'s quarantine."""
+    traces = _raw(spark, root, "raw_traces")
+    _set_aside(out_dir or new_work_dir(spark, "fact_traces"), raw_traces=traces)
+    return fact_traces(traces, _raw(spark, root, "raw_blocks"))
 
 
 def run_raw_feed_quarantine(spark: SparkSession, root: str,

@@ -23,6 +23,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chainlake import schemas
 from chainlake.clock import ts_lit
 from chainlake.config import BridgeConfig
 from chainlake.functions.money import scale_amount, usd_value
@@ -32,7 +33,7 @@ from chainlake.plans.bridge import (CARRIED, ENRICHED_COLUMNS, GROUP_KEY, HEALED
                                     join_token_metadata, read_silver)
 from chainlake.plans.incremental import apply_batch, fresh_batch, high_watermark
 from chainlake.sources.store import write_clustered
-from chainlake.sources.tables import path_exists
+from chainlake.sources.tables import read_target
 
 EPOCH = datetime(1970, 1, 1)
 
@@ -163,7 +164,7 @@ def bridge_activity_heal(spark: SparkSession, target_path: str, feeds: dict[str,
     Runs between stream triggers, never alongside one: it reads the stored
     state once and replaces the groups it touches.
     """
-    stored = read_silver(spark, target_path) if path_exists(spark, target_path) else None
+    stored = read_target(spark, target_path, schemas.SILVER)
     cutoff = high_watermark(stored, cfg) if stored is not None else None
     if cutoff is None:
         write_clustered(bridge_activity(feeds, contracts, prices, chains, cfg), target_path)

@@ -16,6 +16,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chainlake import schemas
 from chainlake.clock import max_timestamp, ts_lit
 from chainlake.config import BridgeConfig
 from chainlake.operators.merge import delete_insert
@@ -24,7 +25,7 @@ from chainlake.plans.bridge import (FRESH, GROUP_KEY, bridge_activity, enrich, f
 from chainlake.session import new_work_dir
 from chainlake.sources.store import (PARTITION_COLUMN, overwrite_partitions, remove_path,
                                      stage_batch, with_block_date, write_clustered)
-from chainlake.sources.tables import path_exists
+from chainlake.sources.tables import read_target
 
 
 def high_watermark(target: DataFrame, cfg: BridgeConfig) -> datetime | None:
@@ -116,7 +117,7 @@ def bridge_activity_incremental(spark: SparkSession, target_path: str,
 
     An absent or empty stored table means a full load.
     """
-    stored = read_silver(spark, target_path) if path_exists(spark, target_path) else None
+    stored = read_target(spark, target_path, schemas.SILVER)
     cutoff = high_watermark(stored, cfg) if stored is not None else None
     if cutoff is None:
         write_clustered(bridge_activity(feeds, contracts, prices, chains, cfg), target_path)

@@ -94,18 +94,55 @@ def stage_batch(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def publish_view(spark: SparkSession, df: DataFrame, name: str, comment: str = "",
-                 column_comments: dict[str, str] | None = None) -> DataFrame:
-    """Expose ``df`` as a named temporary view, with comments as column metadata.
+def _quoted(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
-    A view stores no rows; readers expand it into their own plan.
+
+def _comment(text: str) -> str:
+    return f" COMMENT {_quoted(text)}" if text else ""
+
+
+def publish_table(spark: SparkSession, df: DataFrame, name: str, path: str, comment: str = "",
+                  column_comments: dict[str, str] | None = None) -> DataFrame:
+    """Store ``df`` under ``path`` and enter it in the catalog as ``name`` (``schema.table``).
+
+    A table with a ``block_timestamp`` is partitioned by its date, in a column
+    ``block_date`` of its own.  Storing it again replaces its rows.
     """
-    if column_comments:
-        df = df.select(*[F.col(c).alias(c, metadata={"comment": column_comments[c]})
-                         if c in column_comments else F.col(c) for c in df.columns])
-    df.createOrReplaceTempView(name)
-    if comment:
-        spark.conf.set(f"chainlake.view.{name}.comment", comment)
+    if "block_timestamp" in df.columns:
+        rows = with_block_date(df).hint("rebalance", PARTITION_COLUMN).sortWithinPartitions(PARTITION_COLUMN, "block_number")
+        rows.write.mode("overwrite").partitionBy(PARTITION_COLUMN).parquet(path)
+    else:
+        df.write.mode("overwrite").parquet(path)
+    return register_table(spark, df, name, path, comment, column_comments)
+
+
+def register_table(spark: SparkSession, df: DataFrame, name: str, path: str, comment: str = "",
+                   column_comments: dict[str, str] | None = None) -> DataFrame:
+    """Enter the files under ``path``, which hold rows like ``df``'s, in the catalog."""
+    partitioned = "block_timestamp" in df.columns
+    if spark.catalog.tableExists(name):
+        spark.sql(f"ALTER TABLE {name} SET LOCATION {_quoted(path)}")
+    else:
+        comments = column_comments or {}
+        columns = [f"`{f.name}` {f.dataType.simpleString()}{_comment(comments.get(f.name, ''))}" for f in df.schema.fields if f.name != PARTITION_COLUMN]
+        columns += [f"{PARTITION_COLUMN} date COMMENT 'UTC date of block_timestamp.'"] * partitioned
+        spark.sql(f"CREATE TABLE {name} ({', '.join(columns)}) USING parquet"
+                  + f" PARTITIONED BY ({PARTITION_COLUMN})" * partitioned + f" LOCATION {_quoted(path)}{_comment(comment)}")
+    if partitioned:
+        spark.sql(f"MSCK REPAIR TABLE {name} SYNC PARTITIONS")
+    spark.catalog.refreshTable(name)
+    return spark.table(name)
+
+
+def publish_view(spark: SparkSession, name: str, query: str, columns: Sequence[str], comment: str = "",
+                 column_comments: dict[str, str] | None = None, tags: dict[str, str] | None = None) -> DataFrame:
+    """Enter a query over stored tables in the catalog as the view ``name``
+    (``schema.view``), with comments and tags.  It stores no rows."""
+    named = ", ".join(f"`{c}`{_comment((column_comments or {}).get(c, ''))}" for c in columns)
+    properties = ", ".join(f"{_quoted(k)} = {_quoted(v)}" for k, v in (tags or {}).items())
+    spark.sql(f"CREATE OR REPLACE VIEW {name} ({named}){_comment(comment)}"
+              + (f" TBLPROPERTIES ({properties})" if tags else "") + f" AS {query}")
     return spark.table(name)
 
 

@@ -30,17 +30,25 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
-def read_target(spark: SparkSession, path: str,
-                schema: T.StructType | None = None) -> DataFrame | None:
-    """The stored state of an incremental table, or ``None`` when absent."""
+def read_target(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
+    """The stored state of an incremental table, or ``None`` when absent.
+
+    With the declared schema no file footer has to be read first; columns that older
+    files lack are null.
+    """
     if not path_exists(spark, path):
         return None
-    reader = spark.read.option("mergeSchema", "true")
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(path)
+    return spark.read.schema(schema).parquet(path).select(*[f.name for f in schema.fields])
 
 
 def read_seed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Load a small lookup file (CSV with a header) with a declared schema."""
     return spark.read.csv(path, header=True, schema=schema)
+
+
+def read_seed_or_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """A small lookup kept by hand: ``<root>/<name>.csv`` if there is one, else the table."""
+    seed = f"{root.rstrip('/')}/{name}.csv"
+    if path_exists(spark, seed):
+        return read_seed(spark, seed, schemas.TABLES[name])
+    return read_table(spark, root, name)
