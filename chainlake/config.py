@@ -25,6 +25,8 @@ class BridgeConfig:
     heal_horizon: timedelta = timedelta(days=14)
     reverify_horizon: timedelta = timedelta(days=10)
     trusted: tuple[str, ...] = TRUSTED_PAIRS
+    # Platforms whose feed names a token's symbol where the contract index has none.
+    own_symbols: tuple[str, ...] = ("axelar",)
     usd_cap: float = 1e15
     replay_feeds: tuple[str, ...] = field(default_factory=tuple)
     # False restores the literal row-selection of the original SQL model, in

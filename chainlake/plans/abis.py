@@ -134,11 +134,16 @@ def decoding_coverage_daily(logs: DataFrame, decoded: DataFrame, contract_abis:
     return agg.withColumn("coverage", F.col("decoded") / F.col("logs"))
 
 
+def swap_logs(decoded: DataFrame) -> DataFrame:
+    """The decoded logs that tell of an exchange swap."""
+    m = F.col("decoded")
+    return decoded.filter((F.col("event_name") == "Swap") & F.map_contains_key(m, "sender")
+                          & F.map_contains_key(m, "amountIn") & F.map_contains_key(m, "amountOut"))
+
+
 def dex_swap_volume_daily(decoded: DataFrame) -> DataFrame:
     m = F.col("decoded")
-    swaps = decoded.filter((F.col("event_name") == "Swap") & F.map_contains_key(m, "sender")
-                           & F.map_contains_key(m, "amountIn") & F.map_contains_key(m, "amountOut"))
-    return (swaps.groupBy(utc_date(F.col("block_timestamp")).alias("block_date"), "contract_address")
+    return (swap_logs(decoded).groupBy(utc_date(F.col("block_timestamp")).alias("block_date"), "contract_address")
                  .agg(F.count(F.lit(1)).alias("swaps"),
                       F.countDistinct(m["sender"]).alias("swappers"),
                       F.try_sum(m["amountIn"].try_cast("decimal(38,0)")).cast("decimal(38,0)")

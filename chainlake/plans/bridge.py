@@ -165,7 +165,7 @@ def add_token_values(resolved: DataFrame, contracts: DataFrame, prices: DataFram
     """Rows with a resolved destination -> enriched rows: token fields, amount and USD value."""
     with_meta = join_token_metadata(resolved, contracts, cfg)
     with_price = join_hourly_price(with_meta, prices, cfg)
-    symbol = (F.when(F.col("platform") == "axelar", F.coalesce("__c_symbol", "token_symbol"))
+    symbol = (F.when(F.col("platform").isin(list(cfg.own_symbols)), F.coalesce("__c_symbol", "token_symbol"))
                .otherwise(F.col("__c_symbol")))
     amount = scale_amount(F.col("amount_unadj"), F.col("__c_decimals"))
     return (with_price

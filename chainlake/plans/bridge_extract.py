@@ -33,12 +33,12 @@ TOKEN_SENT = BridgeEventSpec(
     platform="gateway", version="v1", event_name="TokenSent",
     arguments={"sender": "sender", "receiver": "destinationAddress",
                "destination_chain_receiver": "destinationAddress", "destination_chain_id": "destinationChainId",
-               "destination_chain": "destinationChain", "token_address": "token", "amount": "amount"})
+               "destination_chain": "destinationChain", "token_address": "token", "token_symbol": "symbol", "amount": "amount"})
 
 
 def extract_bridge_events(decoded: DataFrame, txs: DataFrame, spec: BridgeEventSpec) -> DataFrame:
     """Rows of ``spec``'s events in the bridge feed shape (string chain id,
-    double amount, ``_log_id = tx_hash-event_index``)."""
+    double amount, ``_log_id = tx_hash-event_index``) with the event's own ``token_symbol``."""
     events = decoded.filter(F.col("event_name") == spec.event_name)
     if spec.contracts:
         events = events.filter(F.lower("contract_address").isin([c.lower() for c in spec.contracts]))
@@ -66,15 +66,20 @@ def extract_bridge_events(decoded: DataFrame, txs: DataFrame, spec: BridgeEventS
         chain_id.alias("destination_chain_id"),
         (F.coalesce(arg("destination_chain"), names[chain_id]) if names is not None else arg("destination_chain"))
         .alias("destination_chain"),
-        arg("token_address").alias("token_address"),
+        arg("token_address").alias("token_address"), arg("token_symbol").alias("token_symbol"),
         arg("amount").try_cast("double").alias("amount_unadj"),
         F.concat_ws("-", "tx_hash", F.col("event_index").cast("string")).alias("_log_id"),
         F.col("__arrival").alias("inserted_timestamp"))
-    return out.select(*[F.col(c) for c in schemas.FEED_COLUMNS])
+    return out.select(*schemas.FEED_COLUMNS, "token_symbol")
 
 
 def run_bridge_events(spark: SparkSession, root: str) -> DataFrame:
     """The tokens sent through the gateways, in the bridge feed shape."""
+    return gateway_feed(spark, root).drop("token_symbol")
+
+
+def gateway_feed(spark: SparkSession, root: str) -> DataFrame:
+    """Like :func:`run_bridge_events`, with the token symbol that each event names."""
     prepare_session(spark)
     txs = bridge_transactions(read_table(spark, root, "raw_bridge_receipts"))
     events = event_inputs(read_table(spark, root, "bridge_abis"))
