@@ -4,13 +4,14 @@ Texts with the same words in the same order are one class.  Each class has a sho
 signature: for each of several hash orders the first of its 5-grams, so every entry is
 a randomly sampled token of the set.  The join splits the classes recursively by such
 sampled tokens: sets that share the token stay together, buckets that are still large
-are split again by another one, and small buckets are compared directly.  Two similar
-sets part ways in a run with a known probability, so runs are repeated until the target
-recall is reached.
+are split again by another one as long as that divides them, and small buckets are
+compared directly.  Two similar sets part ways in a run with a probability that follows
+from the depth, so runs are repeated until the target recall is reached.
 
-Inside a bucket signatures decide who may be similar, and each set is tied only to the
-first close ones, which keeps large groups of near copies linear.  The groups so tied
-are then compared exactly, in blocks of bounded size, on their full 5-gram sets.
+Inside a bucket signatures decide who may be similar, and each set is compared only up to
+the first close ones, which keeps large groups of near copies linear.  A bucket tells of
+each set one other that it hangs together with.  The groups so tied are then compared
+exactly, in blocks of bounded size, on their full 5-gram sets.
 
 A text of one to four words is its own single gram.  Null texts and texts without words
 link with nothing.  Rows that share an id are taken to be the same document.
@@ -34,8 +35,8 @@ GRAM = 5
 SIMILARITY = 0.8
 TARGET_RECALL = 0.9999
 TOKENS = 32  # sampled tokens per set
-LEVELS = 2  # most splits of a bucket in a run
 BUCKET = 500  # larger buckets are split again
+SHRINKS = 0.9  # ... unless the last split left this share of their sets in large buckets
 BLOCK = 256  # sets compared with as many others at a time
 # Shares of equal signature entries: from MAY_LINK on two sets are tied, and a set looks
 # for no further ones after one from CLOSE on.  Whoever is similar to it is then at most
@@ -75,9 +76,10 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             key = np.add.reduceat(mix(grams + place.astype(np.uint64) * factors[0]), starts)
             tokens = np.stack([np.minimum.reduceat((grams * f) >> np.uint64(32), starts) for f in factors], axis=1)
             signature = pa.FixedSizeListArray.from_arrays(pa.array(tokens.astype(np.uint32).view(np.int32).ravel()), TOKENS)
+            sketch = pa.array([row.tobytes() for row in tokens.astype(np.uint8)], pa.binary())
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").take(pa.array(owner[starts] + first)), pa.array(key.view(np.int64)),
-                 signature.cast(pa.list_(pa.int32()))], ["doc_id", "key", "signature"])
+                 signature.cast(pa.list_(pa.int32())), sketch], ["doc_id", "key", "signature", "sketch"])
 
 
 def _groups(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.Table]:
@@ -95,12 +97,28 @@ def _groups(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.Table
         yield rest
 
 
+def _lowest_tied(left: np.ndarray, right: np.ndarray, n: int) -> np.ndarray:
+    """Per row the first row that it hangs together with over the given ties."""
+    label = np.arange(n)
+    while len(left):
+        low = np.minimum(label[left], label[right])
+        np.minimum.at(label, label[left], low)
+        np.minimum.at(label, label[right], low)
+        label = label[label]
+        apart = label[left] != label[right]
+        left, right = left[apart], right[apart]
+    while (label != label[label]).any():
+        label = label[label]
+    return label
+
+
 def _tie(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Edges from each set of a bucket to the sets before it that may be similar, up to
-    the first close one."""
+    """One edge from each set of a bucket to the first set that it is tied to, directly or
+    over others.  Two sets are tied if they may be similar; a set is compared with those
+    before it up to the first close one."""
     for table in _groups(batches, "path"):
         path = table["path"].to_numpy()
-        tokens = table["signature"].combine_chunks().flatten().to_numpy().reshape(-1, TOKENS)
+        tokens = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint8).reshape(-1, TOKENS)
         start = np.searchsorted(path, path)
         active, rank, left, right = np.flatnonzero(np.arange(len(path)) > start), 0, [], []
         while len(active):
@@ -113,23 +131,36 @@ def _tie(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             active = active[equal < CLOSE * TOKENS]
             active = active[start[active] + rank < active]
         if left:
-            a, b = pa.array(np.concatenate(left)), pa.array(np.concatenate(right))
-            yield from pa.table({"src": table["doc_id"].take(a), "dst": table["doc_id"].take(b)}).to_batches()
+            first = _lowest_tied(np.concatenate(left), np.concatenate(right), len(path))
+            tied = np.flatnonzero(first != np.arange(len(path)))
+            yield from pa.table({"src": table["doc_id"].take(pa.array(tied)), "dst": table["doc_id"].take(pa.array(first[tied]))}).to_batches()
+
+
+def _split(classes: DataFrame, runs: int) -> tuple[DataFrame, int]:
+    """``(doc_id, sketch, path)`` per set and run, and how often the largest buckets were
+    split.  Later splits go by the last byte of another token, so rows carry no more than that."""
+    pick = F.pmod(F.col("run") * 7, F.lit(TOKENS))
+    nodes = (classes.select("doc_id", "signature", "sketch", F.explode(F.sequence(F.lit(0), F.lit(runs - 1))).alias("run"))
+                    .select("doc_id", "sketch", F.xxhash64("run", pick, F.get("signature", pick)).alias("path")))
+    levels, before = 1, None
+    while True:
+        large = materialise(nodes.groupBy("path").count().filter(F.col("count") > BUCKET), "large")
+        left = large.agg(F.coalesce(F.sum("count"), F.lit(0))).first()[0]
+        if not left or (before and left > SHRINKS * before):
+            return nodes, levels
+        other = F.pmod(F.xxhash64("path", F.lit(levels)), F.lit(TOKENS)).cast("int") + 1
+        again = F.xxhash64("path", other, F.substring("sketch", other, F.lit(1)))
+        nodes = (nodes.join(large.select(F.col("path").alias("large")), F.col("path") == F.col("large"), "left")
+                      .select("doc_id", "sketch", F.when(F.col("large").isNotNull(), again).otherwise(F.col("path")).alias("path")))
+        levels, before = levels + 1, left
 
 
 def candidate_edges(classes: DataFrame, similarity: float, recall: float) -> DataFrame:
     """``(src, dst)``: ties between classes, from repeated runs of recursive splitting."""
-    runs = runs_for(recall, similarity, LEVELS)
-    entry = F.get("signature", F.col("pick"))
-    nodes = (classes.select("doc_id", "signature", F.explode(F.sequence(F.lit(0), F.lit(runs - 1))).alias("run"))
-                    .withColumn("pick", F.pmod(F.col("run") * 7, F.lit(TOKENS)))
-                    .select("doc_id", "signature", F.xxhash64("run", "pick", entry).alias("path")))
-    for _ in range(LEVELS - 1):
-        large = nodes.groupBy("path").count().filter(F.col("count") > BUCKET).select("path", F.lit(True).alias("large"))
-        again = F.pmod(F.xxhash64("path", F.lit("pick")), F.lit(TOKENS)).cast("int")
-        nodes = (nodes.join(large, "path", "left").withColumn("pick", again)
-                      .select("doc_id", "signature",
-                              F.when(F.col("large"), F.xxhash64("path", "pick", entry)).otherwise(F.col("path")).alias("path")))
+    runs, levels = 0, 2
+    while runs < (needed := runs_for(recall, similarity, levels)):
+        runs = needed
+        nodes, levels = _split(classes, runs)
     return (nodes.repartition("path").sortWithinPartitions("path", "doc_id")
                  .mapInArrow(_tie, "src long, dst long").distinct())
 
@@ -182,9 +213,9 @@ def similar_documents(documents: DataFrame, similarity: float = SIMILARITY, reca
     copies included; ``class_id`` is the smallest id reachable over such links.
     """
     texts = documents.filter("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), "text")
-    signed = materialise(texts.mapInArrow(_sign, "doc_id long, key long, signature array<int>"), "signed")
+    signed = materialise(texts.mapInArrow(_sign, "doc_id long, key long, signature array<int>, sketch binary"), "signed")
     classes = materialise(signed.groupBy("key").agg(F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("copies"),
-                                                    F.first("signature").alias("signature")), "classes")
+                                                    F.first("signature").alias("signature"), F.first("sketch").alias("sketch")), "classes")
     ties = materialise(candidate_edges(classes, similarity, recall), "ties")
     groups = component_labels(ties).join(classes.select(F.col("doc_id").alias("vertex"), "copies"), "vertex")
     groups = materialise(groups, "groups")
@@ -217,7 +248,7 @@ def one_of_each(documents: DataFrame, similarity: float = SIMILARITY) -> DataFra
     """The documents that are the first of their class, all columns as they were;
     rows without an id stay."""
     later = similar_documents(documents, similarity).filter("doc_id <> class_id").select(F.col("doc_id").alias("later_id"))
-    return documents.join(later, F.col("doc_id").cast("long") == F.col("later_id"), "left_anti")
+    return documents.alias("d").join(later.alias("l"), F.col("d.doc_id").cast("long") == F.col("l.later_id"), "left_anti")
 
 
 def classify_documents(spark, root: str) -> DataFrame:
