@@ -36,7 +36,7 @@ SIMILARITY = 0.8
 TARGET_RECALL = 0.9999
 TOKENS = 32  # sampled tokens per set
 BUCKET = 500  # larger buckets are split again
-SHRINKS = 0.9  # ... unless the last split left this share of their sets in large buckets
+SHRINKS = 0.5  # ... unless the last split left this share of their sets in large buckets, as near copies do
 BLOCK = 256  # sets compared with as many others at a time
 # Shares of equal signature entries: from MAY_LINK on two sets are tied, and a set looks
 # for no further ones after one from CLOSE on.  Whoever is similar to it is then at most
@@ -226,7 +226,7 @@ def similar_documents(documents: DataFrame, similarity: float = SIMILARITY, reca
                      .select(F.col("vertex").alias("doc_id"), "copies", "component", "block",
                              F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")))
     compared = materialise(
-        members.join(texts.dropDuplicates(["doc_id"]) if _has_repeats(signed) else texts, "doc_id")
+        members.hint("merge").join(texts.dropDuplicates(["doc_id"]) if _has_repeats(signed) else texts, "doc_id")
                .groupBy("component", "low", "high")
                .applyInArrow(_compare(similarity), "doc_id long, links long, label long"), "compared")
     labels = component_labels(compared.select(F.col("doc_id").alias("src"), F.col("label").alias("dst")))
