@@ -8,17 +8,50 @@ at a silent cap.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chainlake.session import materialise
 
+# So few edges are contracted in one task; more take rounds over all tasks.
+ONE_TASK_EDGES = 500_000
+
 # Convergence is checked, and lineage cut with a reliable checkpoint, every
 # this many iterations; in between, iterations are cached and a lost
 # partition is recomputed from the last checkpoint.
 CHECK_EVERY = 3
 
 
+def lowest_reachable(left: np.ndarray, right: np.ndarray, n: int) -> np.ndarray:
+    """For each of ``n`` numbered vertices the lowest one reachable over the edges."""
+    label = np.arange(n)
+    while len(left):
+        low = np.minimum(label[left], label[right])
+        for end in (left, right):
+            np.minimum.at(label, label[end], low)
+        label = label[label]
+        apart = label[left] != label[right]
+        left, right = left[apart], right[apart]
+    while (label != label[label]).any():
+        label = label[label]
+    return label
+
+
+def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each vertex of the edges ``(a, b)`` with one vertex that stands for its component."""
+    batches = [batch for batch in batches if batch.num_rows]
+    if batches:
+        edges = pa.Table.from_batches(batches)
+        ends = pa.concat_arrays([*edges["a"].chunks, *edges["b"].chunks]).dictionary_encode()
+        number = ends.indices.to_numpy()
+        stands = lowest_reachable(number[:len(edges)], number[len(edges):], len(ends.dictionary))
+        yield from pa.table({"vertex": ends.dictionary, "into": ends.dictionary.take(pa.array(stands))}).to_batches(max_chunksize=100_000)
+
+
 def component_labels(edges: DataFrame) -> DataFrame:
     """``(vertex, component)`` for every vertex with an edge: the smallest vertex
     reachable from it.
@@ -26,13 +59,18 @@ def component_labels(edges: DataFrame) -> DataFrame:
     The graph is contracted until no edge is left.  In a round each vertex merges
     into the neighbour (or itself) that comes first in a pseudo-random order drawn
     anew for the round, so long chains shrink by a constant factor whatever their
-    ids.  Every round is written out; then the merges are replayed backwards.
+    ids.  Every round is written out; then the merges are replayed backwards.  The last
+    few edges are contracted at once, by one task of bounded size.
     """
     left = materialise(edges.filter(F.col("src") != F.col("dst"))
                  .select(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b"))
                  .distinct(), "edges")
     merges: list[DataFrame] = []
-    while not left.isEmpty():
+    while count := left.count():
+        if count <= ONE_TASK_EDGES:
+            kind = left.schema["a"].dataType.simpleString()
+            merges.append(materialise(left.repartition(1).mapInArrow(_contract, f"vertex {kind}, into {kind}"), "merges"))
+            break
         order = F.xxhash64(F.col("b"), F.lit(len(merges)))
         both = left.unionByName(left.select(F.col("b").alias("a"), F.col("a").alias("b")))
         first = both.groupBy("a").agg(F.min(F.struct(order.alias("rank"), F.col("b"))).alias("best"))

@@ -5,11 +5,14 @@ import os
 
 import pytest
 
+from chainlake.operators import graph
 from chainlake.operators.graph import connected_components, pagerank
 from chainlake.plans import graphs, transfers
 
 
-def test_long_path_is_one_component(spark):
+@pytest.mark.parametrize("one_task", [0, 20, 500_000])
+def test_long_path_is_one_component(spark, monkeypatch, one_task):
+    monkeypatch.setattr(graph, "ONE_TASK_EDGES", one_task)
     path = spark.createDataFrame([(i, i + 1) for i in range(299)] + [(500, 501), (501, 500), (7, 7)], "src long, dst long")
     vertices = spark.createDataFrame([(i,) for i in [*range(300), 500, 501, 900]], "vertex long")
     got = {r["vertex"]: r["component"] for r in connected_components(vertices, path).collect()}
