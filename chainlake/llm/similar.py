@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chainlake.llm.words import gram_hashes, gram_owner, mix, word_blocks
-from chainlake.operators.graph import component_labels
+from chainlake.operators.graph import component_labels, lowest_reachable
 from chainlake.session import materialise
 
 GRAM = 5
@@ -97,21 +97,6 @@ def _groups(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.Table
         yield rest
 
 
-def _lowest_tied(left: np.ndarray, right: np.ndarray, n: int) -> np.ndarray:
-    """Per row the first row that it hangs together with over the given ties."""
-    label = np.arange(n)
-    while len(left):
-        low = np.minimum(label[left], label[right])
-        np.minimum.at(label, label[left], low)
-        np.minimum.at(label, label[right], low)
-        label = label[label]
-        apart = label[left] != label[right]
-        left, right = left[apart], right[apart]
-    while (label != label[label]).any():
-        label = label[label]
-    return label
-
-
 def _tie(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One edge from each set of a bucket to the first set that it is tied to, directly or
     over others.  Two sets are tied if they may be similar; a set is compared with those
@@ -131,7 +116,7 @@ def _tie(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             active = active[equal < CLOSE * TOKENS]
             active = active[start[active] + rank < active]
         if left:
-            first = _lowest_tied(np.concatenate(left), np.concatenate(right), len(path))
+            first = lowest_reachable(np.concatenate(left), np.concatenate(right), len(path))
             tied = np.flatnonzero(first != np.arange(len(path)))
             yield from pa.table({"src": table["doc_id"].take(pa.array(tied)), "dst": table["doc_id"].take(pa.array(first[tied]))}).to_batches()
 
