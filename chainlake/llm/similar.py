@@ -125,8 +125,9 @@ def _split(classes: DataFrame, runs: int) -> tuple[DataFrame, int]:
     """``(doc_id, sketch, path)`` per set and run, and how often the largest buckets were
     split.  Later splits go by the last byte of another token, so rows carry no more than that."""
     pick = F.pmod(F.col("run") * 7, F.lit(TOKENS))
-    nodes = (classes.select("doc_id", "signature", "sketch", F.explode(F.sequence(F.lit(0), F.lit(runs - 1))).alias("run"))
-                    .select("doc_id", "sketch", F.xxhash64("run", pick, F.get("signature", pick)).alias("path")))
+    nodes = materialise(
+        classes.select("doc_id", "signature", "sketch", F.explode(F.sequence(F.lit(0), F.lit(runs - 1))).alias("run"))
+               .select("doc_id", "sketch", F.xxhash64("run", pick, F.get("signature", pick)).alias("path")), "nodes")
     levels, before = 1, None
     while True:
         large = materialise(nodes.groupBy("path").count().filter(F.col("count") > BUCKET), "large")
