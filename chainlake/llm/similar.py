@@ -4,9 +4,9 @@ Texts with the same words in the same order are one class.  Each class has a sho
 signature: for each of several hash orders the first of its 5-grams, so every entry is
 a randomly sampled token of the set.  The join splits the classes recursively by such
 sampled tokens: sets that share the token stay together, buckets that are still large
-are split again by another one as long as that divides them, and small buckets are
-compared directly.  Two similar sets part ways in a run with a probability that follows
-from the depth, so runs are repeated until the target recall is reached.
+are split again by another one, up to a fixed depth, and what is left is compared
+directly.  Two similar sets part ways in a run with a probability that follows from the
+depth, so runs are repeated until the target recall is reached.
 
 Inside a bucket signatures decide who may be similar, and each set is compared only up to
 the first close ones, which keeps large groups of near copies linear.  A bucket tells of
@@ -36,7 +36,7 @@ SIMILARITY = 0.8
 TARGET_RECALL = 0.9999
 TOKENS = 32  # sampled tokens per set
 BUCKET = 500  # larger buckets are split again
-SHRINKS = 0.5  # ... unless the last split left this share of their sets in large buckets, as near copies do
+LEVELS = 3  # most tokens that a bucket is split by in a run; near copies hardly part, and each more costs runs
 BLOCK = 256  # sets compared with as many others at a time
 # Shares of equal signature entries: from MAY_LINK on two sets are tied, and a set looks
 # for no further ones after one from CLOSE on.  Whoever is similar to it is then at most
@@ -121,32 +121,22 @@ def _tie(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield from pa.table({"src": table["doc_id"].take(pa.array(tied)), "dst": table["doc_id"].take(pa.array(first[tied]))}).to_batches()
 
 
-def _split(classes: DataFrame, runs: int) -> tuple[DataFrame, int]:
-    """``(doc_id, sketch, path)`` per set and run, and how often the largest buckets were
-    split.  Later splits go by the last byte of another token, so rows carry no more than that."""
+def candidate_edges(classes: DataFrame, similarity: float, recall: float) -> DataFrame:
+    """``(src, dst)``: ties between classes, from repeated runs of recursive splitting.
+
+    Later splits go by the last byte of another token, so rows carry no more than that.
+    """
+    runs = runs_for(recall, similarity, LEVELS)
     pick = F.pmod(F.col("run") * 7, F.lit(TOKENS))
     nodes = materialise(
         classes.select("doc_id", "signature", "sketch", F.explode(F.sequence(F.lit(0), F.lit(runs - 1))).alias("run"))
                .select("doc_id", "sketch", F.xxhash64("run", pick, F.get("signature", pick)).alias("path")), "nodes")
-    levels, before = 1, None
-    while True:
-        large = materialise(nodes.groupBy("path").count().filter(F.col("count") > BUCKET), "large")
-        left = large.agg(F.coalesce(F.sum("count"), F.lit(0))).first()[0]
-        if not left or (before and left > SHRINKS * before):
-            return nodes, levels
-        other = F.pmod(F.xxhash64("path", F.lit(levels)), F.lit(TOKENS)).cast("int") + 1
+    for level in range(1, LEVELS):
+        large = materialise(nodes.groupBy(F.col("path").alias("large")).count().filter(F.col("count") > BUCKET).select("large"), "large")
+        other = F.pmod(F.xxhash64("path", F.lit(level)), F.lit(TOKENS)).cast("int") + 1
         again = F.xxhash64("path", other, F.substring("sketch", other, F.lit(1)))
-        nodes = (nodes.join(large.select(F.col("path").alias("large")), F.col("path") == F.col("large"), "left")
+        nodes = (nodes.join(large, F.col("path") == F.col("large"), "left")
                       .select("doc_id", "sketch", F.when(F.col("large").isNotNull(), again).otherwise(F.col("path")).alias("path")))
-        levels, before = levels + 1, left
-
-
-def candidate_edges(classes: DataFrame, similarity: float, recall: float) -> DataFrame:
-    """``(src, dst)``: ties between classes, from repeated runs of recursive splitting."""
-    runs, levels = 0, 2
-    while runs < (needed := runs_for(recall, similarity, levels)):
-        runs = needed
-        nodes, levels = _split(classes, runs)
     return (nodes.repartition("path").sortWithinPartitions("path", "doc_id")
                  .mapInArrow(_tie, "src long, dst long").distinct())
 
