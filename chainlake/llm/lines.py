@@ -9,11 +9,12 @@ first line of every class that matches no earlier one.
 The join orders the words of a line from rare to common.  Similar sets must share a
 word in a short prefix, so only lines that meet there are compared.  Length, position
 and a parity bitmap (which never misses a match) thin them out, and the rest is
-verified on the words themselves, for which the texts are read again.  A line needs only one earlier match to go, so each
-word's list proposes the earliest candidate of each line; lines whose proposals all
-fail are compared with all candidates inside the list, which then travels with the word
-sets and tells only the first match.  Groups of copies therefore cost in proportion to
-their size.
+verified on the words themselves, for which the texts are read again.  A line needs only
+one earlier match to go, so each word's list proposes the earliest candidate of each
+line.  Lines whose proposals all fail are compared with all their candidates inside the
+lists.  For that, the lists are first cut down to the lines that take part in any such
+pair, and only these get their word sets.  Groups of copies therefore cost memory and
+disk in proportion to their size.
 
 Lines without words stay.  Null texts have no lines.  Rows that share an id are taken
 to be the same document.
@@ -21,13 +22,14 @@ to be the same document.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from chainlake.llm.words import distinct, mix, word_blocks
 from chainlake.session import materialise
@@ -141,11 +143,9 @@ def _common(sets: pa.ListArray, left: np.ndarray, right: np.ndarray) -> np.ndarr
     return np.concatenate(out) if out else np.zeros(0, dtype=np.int64)
 
 
-def _candidates(postings: DataFrame, threshold: float) -> DataFrame:
-    """``(doc_id, line, to_doc, to_line)``: per word and line the earliest line before it
-    that may match.  If postings have a ``set`` of words, only those marked ``open`` look
-    for a partner, and it is one that does match."""
-    exact = "set" in postings.columns
+def _per_word(postings: DataFrame, work: Callable[[pa.Table], Iterator[pa.RecordBatch]], schema: str | StructType) -> DataFrame:
+    """Apply ``work`` to tables of postings that hold whole lists, one list per word, each
+    in the order of its lines."""
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rest: pa.Table | None = None
@@ -155,32 +155,52 @@ def _candidates(postings: DataFrame, threshold: float) -> DataFrame:
             word = table["word"].to_numpy()
             cut = int(np.searchsorted(word, word[-1])) if len(word) else 0  # the last list may go on
             if cut:
-                yield from pairs(table.slice(0, cut))
+                yield from work(table.slice(0, cut))
             rest = table.slice(cut)
         if rest is not None:
-            yield from pairs(rest)
+            yield from work(rest)
+
+    return postings.repartition("word").sortWithinPartitions("word", "doc_id", "line").mapInArrow(meet, schema)
+
+
+def _filter(table: pa.Table, threshold: float) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """A function that tells which pairs of postings may match by length, position and
+    parity bitmap."""
+    size, place = (table[c].to_numpy() for c in ("words", "place"))
+    odd, even = (table[c].to_numpy().view(np.uint64) for c in ("odd", "even"))  # bits of signed numbers count wrongly
+
+    def fits(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        a, b = size[left], size[right]
+        shared = np.ceil(threshold / (1 + threshold) * (a + b) - 1e-9)
+        return ((np.minimum(a, b) >= threshold * np.maximum(a, b) - 1e-9)
+                & (np.minimum(place[left], place[right]) + np.minimum(a - place[left], b - place[right]) >= shared)
+                & (np.bitwise_count(odd[left] ^ odd[right]).astype(int)
+                   + np.bitwise_count(even[left] ^ even[right]) <= a + b - 2 * shared))
+
+    return fits
+
+
+def _candidates(postings: DataFrame, threshold: float) -> DataFrame:
+    """``(doc_id, line, to_doc, to_line)``: per word and line the earliest line before it
+    that may match.  If postings have a ``set`` of words, only those marked ``open`` look
+    for a partner, and it is one that does match."""
+    exact = "set" in postings.columns
 
     def pairs(table: pa.Table) -> Iterator[pa.RecordBatch]:
-        word, size, place = (table[c].to_numpy() for c in ("word", "words", "place"))
-        odd, even = (table[c].to_numpy().view(np.uint64) for c in ("odd", "even"))  # bits of signed numbers count wrongly
+        word, size, fit = table["word"].to_numpy(), table["words"].to_numpy(), _filter(table, threshold)
         start = np.searchsorted(word, word)
         active = np.flatnonzero(np.arange(len(word)) > start)
         if exact:
             sets = table["set"].combine_chunks()
-            active = active[table["open"].to_numpy(zero_copy_only=False)[active]]
+            active = active[table["open"].to_numpy()[active]]
         later, earlier, rank = [], [], 0
         while len(active):
             other = start[active] + rank
-            a, b = size[active], size[other]
-            shared = np.ceil(threshold / (1 + threshold) * (a + b) - 1e-9)
-            fits = ((np.minimum(a, b) >= threshold * np.maximum(a, b) - 1e-9)
-                    & (np.minimum(place[active], place[other]) + np.minimum(a - place[active], b - place[other]) >= shared)
-                    & (np.bitwise_count(odd[active] ^ odd[other]).astype(int)
-                       + np.bitwise_count(even[active] ^ even[other]) <= a + b - 2 * shared))
+            fits = fit(active, other)
             if exact:
                 at = np.flatnonzero(fits)
                 common = _common(sets, active[at], other[at])
-                fits[at] = common >= threshold * (a[at] + b[at] - common) - 1e-9
+                fits[at] = common >= threshold * (size[active[at]] + size[other[at]] - common) - 1e-9
             later.append(active[fits])
             earlier.append(other[fits])
             rank += 1
@@ -191,8 +211,26 @@ def _candidates(postings: DataFrame, threshold: float) -> DataFrame:
             yield from pa.table({"doc_id": table["doc_id"].take(x), "line": table["line"].take(x),
                                  "to_doc": table["doc_id"].take(y), "to_line": table["line"].take(y)}).to_batches()
 
-    return (postings.repartition("word").sortWithinPartitions("word", "doc_id", "line")
-                    .mapInArrow(meet, "doc_id long, line int, to_doc long, to_line int").distinct())
+    return _per_word(postings, pairs, "doc_id long, line int, to_doc long, to_line int").distinct()
+
+
+def _contenders(postings: DataFrame, threshold: float) -> DataFrame:
+    """The postings that are one side of a pair that may match and whose later line is
+    ``open``: rows of the input, however many pairs they form."""
+
+    def mark(table: pa.Table) -> Iterator[pa.RecordBatch]:
+        word, fit = table["word"].to_numpy(), _filter(table, threshold)
+        start, found = np.searchsorted(word, word), np.zeros(len(word), dtype=bool)
+        active, rank = np.flatnonzero((np.arange(len(word)) > start) & table["open"].to_numpy()), 0
+        while len(active):
+            other = start[active] + rank
+            fits = fit(active, other)
+            found[active[fits]] = found[other[fits]] = True
+            rank += 1
+            active = active[start[active] + rank < active]
+        yield from table.filter(pa.array(found)).to_batches()
+
+    return _per_word(postings, mark, postings.schema)
 
 
 def _words_of(lines: DataFrame, texts: DataFrame) -> DataFrame:
@@ -217,18 +255,19 @@ def _verify(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
 def _search_all(failed: DataFrame, classes: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
     """``(doc_id, line)`` of the ``failed`` lines that match any earlier line."""
     place = F.posexplode("prefix").alias("place", "word")
-    asked = (classes.join(failed, ["doc_id", "line"], "left_semi")
-                    .select("doc_id", "line", "words", F.explode("prefix").alias("word")).groupBy("word")
-                    .agg(F.max(F.struct("doc_id", "line")).alias("last"), F.min("words").alias("least"),
-                         F.max("words").alias("most")))
+    failed = failed.withColumn("open", F.lit(True))
+    # A written table has a known size, so Spark broadcasts it only if it is small.
+    asked = materialise(
+        classes.join(failed, ["doc_id", "line"]).select("doc_id", "line", "words", F.explode("prefix").alias("word"))
+               .groupBy("word").agg(F.max(F.struct("doc_id", "line")).alias("last"), F.min("words").alias("least"),
+                                    F.max("words").alias("most")), "asked")
     # Only lines before the last one that asks, and of a length that can match, take part.
     useful = ((F.struct("doc_id", "line") <= F.col("last")) & (F.col("words") >= threshold * F.col("least") - 1e-9)
               & (threshold * F.col("words") <= F.col("most") + 1e-9))
-    postings = materialise(
-        classes.select("doc_id", "line", "words", "odd", "even", place).join(asked, "word").filter(useful)
-               .drop("last", "least", "most")
-               .join(failed.select("doc_id", "line", F.lit(True).alias("open")), ["doc_id", "line"], "left")
-               .withColumn("open", F.coalesce("open", F.lit(False))), "postings")
+    lists = (classes.join(failed, ["doc_id", "line"], "left")
+                    .select("doc_id", "line", "words", "odd", "even", F.coalesce("open", F.lit(False)).alias("open"), place)
+                    .join(asked, "word").filter(useful).drop("last", "least", "most"))
+    postings = materialise(_contenders(lists, threshold), "postings")
     hashes = F.transform("set", lambda word: F.shiftrightunsigned(F.xxhash64(word), 64 - int(WORD_BITS)))
     sets = _words_of(postings.select("doc_id", "line").distinct(), texts).withColumn("set", hashes)
     return _candidates(postings.join(sets, ["doc_id", "line"]), threshold).select("doc_id", "line").distinct()
