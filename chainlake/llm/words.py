@@ -7,13 +7,16 @@ uses these bytes inside another character, so words are found on raw bytes.
 Each word gets the 64-bit polynomial hash of its bytes, read off a running sum:
 the bytes are weighted with powers of an odd constant, whose inverse (modulo
 2^64) shifts the sum between two word borders back to position zero.  A batch is
-hashed in a few passes of numpy, with no Python object per word.
+hashed in a few passes of numpy, with no Python object per word.  Such sums can agree for
+long words of regular structure, so words of more than 64 bytes, which are rare, get a
+BLAKE2 digest instead.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +28,7 @@ GRAM_INVERSE = np.uint64(pow(0xC2B2AE3D27D4EB4F, -1, 1 << 64))
 # Texts are hashed in blocks of about this many bytes, which bounds the memory
 # of the temporary arrays; a single longer text is a block of its own.
 BLOCK_BYTES = 1 << 20
+LONG_WORD = 64
 
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
@@ -165,6 +169,8 @@ def _hash_block(first: int, data: np.ndarray, offsets: np.ndarray) -> WordBlock:
     total = np.zeros(len(data) + 1, dtype=np.uint64)
     np.cumsum((data.astype(np.uint64) + np.uint64(1)) * up[:-1], out=total[1:])
     hashes = mix((total[end] - total[start]) * down[start])
+    for i in np.flatnonzero(end - start > LONG_WORD):
+        hashes[i] = int.from_bytes(blake2b(data[start[i]:end[i]].tobytes(), digest_size=8).digest(), "little")
     return WordBlock(first, np.searchsorted(start, offsets), hashes, start, end, data, offsets)
 
 

@@ -92,6 +92,18 @@ def test_passages(spark):
     assert {r["doc_id"]: (r["text"], r["n_words"], r["n_removed"]) for r in got} == expected
 
 
+def test_passages_that_differ_in_a_long_regular_word(spark):
+    """Two Thue-Morse words, each the other with a and b swapped, agree under any
+    polynomial hash modulo a power of two."""
+    word = "a"
+    while len(word) < 4096:
+        word += word.translate(str.maketrans("ab", "ba"))
+    rest = " ".join(f"w{i}" for i in range(12))
+    docs = [(1, f"{word} {rest}"), (2, f"{word.translate(str.maketrans('ab', 'ba'))} {rest}"), (3, f"{word} {rest}")]
+    got = passages.without_repeated_passages(spark.createDataFrame(docs, TEXT), rounds=2).collect()
+    assert {r["doc_id"]: r["n_removed"] for r in got} == {1: 0, 2: 0, 3: 13}
+
+
 def test_embeddings(spark):
     rng = np.random.default_rng(3)
     centres = rng.normal(size=(40, 16))
