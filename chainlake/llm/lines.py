@@ -234,16 +234,27 @@ def _contenders(postings: DataFrame, threshold: float) -> DataFrame:
 
 
 def _words_of(lines: DataFrame, texts: DataFrame) -> DataFrame:
-    """``(doc_id, line, set)``: the distinct words of the given lines."""
-    return (texts.join(lines.select("doc_id").distinct(), "doc_id", "left_semi")
-                 .select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "text")).join(lines, ["doc_id", "line"])
-                 .select("doc_id", "line", F.array_distinct(F.regexp_extract_all("text", F.lit(WORDS), F.lit(0))).alias("set")))
+    """``(doc_id, line, set)``: the distinct words of the given lines.  Texts move once, and
+    of each only the lines asked for go on."""
+
+    @F.arrow_udf("array<struct<line:int,text:string>>")
+    def pick(values: pa.Array, wanted: pa.Array) -> pa.Array:
+        out = []
+        for value, numbers in zip(values.to_pylist(), wanted.to_pylist()):
+            own = value.split("\n")
+            out.append([{"line": i, "text": own[i]} for i in numbers if i < len(own)])
+        return pa.array(out, pa.list_(pa.struct([("line", pa.int32()), ("text", pa.string())])))
+
+    wanted = lines.groupBy("doc_id").agg(F.collect_set("line").alias("wanted"))
+    return (texts.join(wanted, "doc_id").select("doc_id", F.explode(pick("text", "wanted")).alias("own"))
+                 .select("doc_id", "own.line",
+                         F.array_distinct(F.regexp_extract_all("own.text", F.lit(WORDS), F.lit(0))).alias("set")))
 
 
 def _verify(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
     """``(doc_id, line, matched)`` per proposed line: does one of its candidates match?"""
     pairs = materialise(pairs, "pairs")
-    ends = pairs.select("doc_id", "line").union(pairs.select("to_doc", "to_line")).distinct()
+    ends = pairs.select("doc_id", "line").union(pairs.select("to_doc", "to_line"))
     sets = materialise(_words_of(ends, texts), "sets")
     both = (pairs.join(sets.withColumnRenamed("set", "ours"), ["doc_id", "line"])
                  .join(sets.toDF("to_doc", "to_line", "theirs"), ["to_doc", "to_line"])
@@ -269,7 +280,7 @@ def _search_all(failed: DataFrame, classes: DataFrame, texts: DataFrame, thresho
                     .join(asked, "word").filter(useful).drop("last", "least", "most"))
     postings = materialise(_contenders(lists, threshold), "postings")
     hashes = F.transform("set", lambda word: F.shiftrightunsigned(F.xxhash64(word), 64 - int(WORD_BITS)))
-    sets = _words_of(postings.select("doc_id", "line").distinct(), texts).withColumn("set", hashes)
+    sets = _words_of(postings.select("doc_id", "line"), texts).withColumn("set", hashes)
     return _candidates(postings.join(sets, ["doc_id", "line"]), threshold).select("doc_id", "line").distinct()
 
 
