@@ -13,6 +13,9 @@ from chainlake.sources.tables import path_exists
 
 PARTITION_COLUMN = "block_date"
 
+# Most of a row is hashes and addresses in hex, which Spark's default codec cannot shrink.
+COMPRESSION = "zstd"
+
 # Columns searched by equality on the silver table; their values go into
 # Parquet Bloom filters so a lookup skips row groups that cannot hold them.
 EQUALITY_SEARCH_COLUMNS = (
@@ -55,7 +58,7 @@ def _clustered_writer(df: DataFrame, bloom_columns: Sequence[str]):
     laid_out = (with_block_date(df)
                 .hint("rebalance", PARTITION_COLUMN)
                 .sortWithinPartitions(PARTITION_COLUMN, "platform", "block_number"))
-    writer = laid_out.write.partitionBy(PARTITION_COLUMN)
+    writer = laid_out.write.partitionBy(PARTITION_COLUMN).option("compression", COMPRESSION)
     for col in bloom_columns:
         if col in df.columns:
             writer = writer.option(f"parquet.bloom.filter.enabled#{col}", "true")
@@ -68,29 +71,37 @@ def write_clustered(df: DataFrame, path: str,
     _clustered_writer(df, bloom_columns).mode("overwrite").parquet(path)
 
 
+def _partition_files(spark: SparkSession, path: str, dates: Iterable[str]) -> dict[str, set[str]]:
+    """File names under each of the ``dates`` that the table has."""
+    found = {}
+    for date in dates:
+        fs, folder = _hadoop_fs(spark, f"{path}/{PARTITION_COLUMN}={date}")
+        if fs.exists(folder):
+            found[date] = {s.getPath().getName() for s in fs.listStatus(folder)}
+    return found
+
+
 def overwrite_partitions(spark: SparkSession, df: DataFrame, path: str,
                          touched_dates: Iterable[str],
                          bloom_columns: Sequence[str] = EQUALITY_SEARCH_COLUMNS) -> None:
     """Replace exactly the ``touched_dates`` partitions of ``path`` with ``df``.
 
-    Dynamic overwrite rewrites the partitions ``df`` has rows for; a touched
-    partition that ends up empty would otherwise keep its old files, so those
+    ``df`` may read these partitions itself: Spark moves the new files into place
+    only when all are written.  Dynamic overwrite rewrites the partitions ``df`` has
+    rows for; a touched partition that ends up empty keeps its old files, so those
     are removed explicitly afterwards.
     """
-    touched = set(touched_dates)
+    before = _partition_files(spark, path, sorted(set(touched_dates)))
     (_clustered_writer(df, bloom_columns)
         .mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path))
-    present = set(list_partitions(spark, path))
-    written = {r[0].isoformat() for r in
-               with_block_date(df).select(PARTITION_COLUMN).distinct().collect()
-               if r[0] is not None}
-    for date in sorted((touched & present) - written):
-        remove_path(spark, f"{path}/{PARTITION_COLUMN}={date}")
+    for date, files in _partition_files(spark, path, before).items():
+        if files & before[date]:
+            remove_path(spark, f"{path}/{PARTITION_COLUMN}={date}")
 
 
 def stage_batch(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     """Materialise a batch once, so every later step sees the same rows."""
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("overwrite").option("compression", COMPRESSION).parquet(path)
     return spark.read.parquet(path)
 
 

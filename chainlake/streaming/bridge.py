@@ -3,9 +3,10 @@ protocol feed streams.
 
 An event's silver row is its latest version, so the stream keeps just that per event,
 with the hours that any of its versions named, as Spark's own keyed state.  A batch
-reads and replaces only the events it brings and the dates these were ever stored
-under: an event that moves to another block leaves nothing behind, and a batch costs the
-same however long the history is.  For state beyond the executors' memory set
+writes the events it changes to a log beside the table.  Once the feeds are drained, the
+logged events replace their stored rows in one pass over the dates these were ever stored
+under: an event that moves to another block leaves nothing behind.  A run that stops
+earlier leaves its log to the next one.  For state beyond the executors' memory set
 ``spark.sql.streaming.stateStore.providerClass`` to Spark's RocksDB provider.
 """
 
@@ -20,17 +21,19 @@ from pyspark.sql import functions as F
 from chainlake import schemas
 from chainlake.config import BridgeConfig
 from chainlake.functions.timeparts import hour_of
+from chainlake.operators.dedup import latest_per_key
 from chainlake.plans.bridge import (FRESH, VERSION_ORDER, add_token_values, exclude_home_chain, normalize_feed,
                                     read_silver, resolve_destination, stamp_audit)
 from chainlake.plans.bridge_reports import hourly_usd
 from chainlake.plans.gold import ez_bridge_activity
-from chainlake.session import new_work_dir
-from chainlake.sources.store import (PARTITION_COLUMN, overwrite_partitions, remove_path, replace_rows, stage_batch,
-                                     with_block_date, write_clustered)
+from chainlake.sources.store import (PARTITION_COLUMN, list_partitions, overwrite_partitions, remove_path, replace_rows,
+                                     write_clustered)
 from chainlake.sources.tables import path_exists
-from chainlake.streaming.common import read_stream, run_available
+from chainlake.streaming.common import BATCH_COLUMN, land, read_stream, run_available
 
 FEED_SCHEMAS = {"layerzero_v2": schemas.LAYERZERO_FEED, "stargate_v2": schemas.STARGATE_FEED}
+APPLIED = "batch long"
+
 
 @dataclass(frozen=True)
 class BridgeStreamPaths:
@@ -42,6 +45,14 @@ class BridgeStreamPaths:
     def checkpoint(self) -> str:
         return f"{self.table}_checkpoint"
 
+    @property
+    def changes(self) -> str:
+        return f"{self.table}_changes"
+
+    @property
+    def applied(self) -> str:
+        return f"{self.table}_applied"
+
     @property
     def hourly(self) -> str:
         return f"{self.table}_hourly_usd"
@@ -69,42 +80,61 @@ def latest_events(rows: DataFrame, chains: DataFrame, cfg: BridgeConfig) -> Data
                     .select("latest.row.*", "hours"))
 
 
-def replace_events(spark: SparkSession, table: str, rows: DataFrame, dates: list) -> None:
-    """Put ``rows`` in place of the stored rows of the same events, which lie under
+def replace_events(spark: SparkSession, table: str, rows: DataFrame, ids: DataFrame, dates: list) -> None:
+    """Put ``rows`` in place of the stored rows of the events ``ids``, which lie under
     ``dates``.  Writing the same rows again changes nothing."""
     if not path_exists(spark, table):
         write_clustered(rows, table)
         return
     affected = spark.read.parquet(table).filter(F.col(PARTITION_COLUMN).isin(dates))
-    ids = rows.select(F.col("_id").alias("__id"))
+    ids = ids.select(F.col("_id").alias("__id"))
     kept = affected.join(ids, F.col("_id").eqNullSafe(F.col("__id")), "left_anti")
-    staging = new_work_dir(spark, "staged_events")
-    staged = stage_batch(spark, kept.unionByName(with_block_date(rows)), staging)
-    overwrite_partitions(spark, staged.drop(PARTITION_COLUMN), table, [d.isoformat() for d in dates])
-    remove_path(spark, staging)
+    overwrite_partitions(spark, kept.drop(PARTITION_COLUMN).unionByName(rows), table, [d.isoformat() for d in dates])
 
 
-def apply_events(spark: SparkSession, table: str, events: DataFrame, dimensions: Dimensions, cfg: BridgeConfig) -> DataFrame:
-    """Store the changed events of a batch; returns the hours they belong or belonged to."""
+def pending_batches(spark: SparkSession, paths: BridgeStreamPaths) -> list[int]:
+    """Batches whose changes are not in the silver table yet."""
+    applied = spark.read.schema(APPLIED).parquet(paths.applied).agg(F.max("batch")).first()[0] if path_exists(spark, paths.applied) else None
+    landed = sorted(int(batch) for batch in list_partitions(spark, paths.changes, BATCH_COLUMN))
+    return [batch for batch in landed if applied is None or batch > applied]
+
+
+def apply_changes(spark: SparkSession, paths: BridgeStreamPaths, dimensions: Dimensions, cfg: BridgeConfig,
+                  after: Callable[[DataFrame], None]) -> None:
+    """Store the events that the pending batches changed, each as its last batch left it.
+
+    All batches are applied together, so a date is rewritten once however many batches
+    brought events of it.  ``after`` gets the hours these events belong or belonged to.
+    """
+    pending = pending_batches(spark, paths)
+    if not pending:
+        return
     contracts, prices, _ = dimensions()
-    staging = new_work_dir(spark, "changed_events")
-    changed = stage_batch(spark, events, staging)
-    hours = changed.select(F.explode("hours").alias("hour")).distinct()
+    changes = spark.read.parquet(paths.changes).filter(F.col(BATCH_COLUMN) >= pending[0])
+    hours = changes.select(F.explode("hours").alias("hour")).distinct()
     dates = [r[0] for r in hours.select(F.to_date("hour").alias("date")).distinct().orderBy("date").collect()]
-    replace_events(spark, table, stamp_audit(add_token_values(changed.drop("hours"), contracts, prices, cfg), cfg.now, cfg.run_id), dates)
-    return hours
+    latest = latest_per_key(changes.drop("hours"), ["_id"], [F.col(BATCH_COLUMN)]) if len(pending) > 1 else changes
+    rows = stamp_audit(add_token_values(latest, contracts, prices, cfg), cfg.now, cfg.run_id)
+    replace_events(spark, paths.table, rows, changes, dates)
+    after(hours)
+    spark.createDataFrame([(pending[-1],)], APPLIED).coalesce(1).write.mode("append").parquet(paths.applied)
 
 
 def _drain(spark: SparkSession, landing: dict[str, str], paths: BridgeStreamPaths, dimensions: Dimensions, cfg: BridgeConfig,
            max_files_per_trigger: int | None, after: Callable[[DataFrame], None] = lambda hours: None) -> None:
     _, _, chains = dimensions()
     events = latest_events(feed_stream(spark, landing, max_files_per_trigger), chains, cfg)
+    landed = []
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if not batch.isEmpty():
-            after(apply_events(spark, paths.table, batch, dimensions, cfg))
+            land(spark, batch, paths.changes, batch_id)
+            landed.append(batch_id)
 
     run_available(events, paths.checkpoint, handle, f"bridge_{abs(hash(paths.table)) % 10**8}", "update")
+    apply_changes(spark, paths, dimensions, cfg, after)
+    for batch_id in landed:
+        remove_path(spark, f"{paths.changes}/{BATCH_COLUMN}={batch_id}")
 
 
 def bridge_activity_stream(spark: SparkSession, landing: dict[str, str], table: str,

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from chainlake.sources.store import COMPRESSION
 from chainlake.sources.tables import path_exists
 
 BATCH_COLUMN = "_batch_id"
@@ -29,7 +30,7 @@ def land(spark: SparkSession, batch: DataFrame, bronze: str, batch_id: int) -> D
     same rows again instead of twice.
     """
     (batch.withColumn(BATCH_COLUMN, F.lit(batch_id))
-          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("compression", COMPRESSION)
           .partitionBy(BATCH_COLUMN).parquet(bronze))
     return spark.read.parquet(bronze).filter(F.col(BATCH_COLUMN) == batch_id).drop(BATCH_COLUMN)
 

@@ -3,9 +3,12 @@
 import os
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
 from chainlake.plans import bridge, chain
+from chainlake.plans.bridge_reports import hourly_usd
+from chainlake.plans.gold import ez_bridge_activity
 from chainlake.session import work_root
 from chainlake.sources.tables import read_table
 from chainlake.streaming import bridge as bridge_streams
@@ -69,6 +72,42 @@ def test_an_event_that_moves_leaves_nothing_behind(spark, data_root):
         assert canonical(spark_rows(got.drop(*STAMPS))) == canonical(spark_rows(want.drop(*STAMPS)))
 
 
+def test_all_batches_of_a_run_are_stored_at_once(spark, data_root, monkeypatch):
+    """However many batches there are, the table and the rollup are written once a run, and a
+    run that ends before that leaves its batches to the next one."""
+    root = os.path.join(data_root, "sf0.001")
+    inp = bridge.load_inputs(spark, root)
+    cfg, base = bridge.config_for(inp["feeds"]), _base(spark)
+    feed = {"layerzero_v2": inp["feeds"]["layerzero_v2"]}
+    landing = {"layerzero_v2": f"{base}/landing"}
+    dims = lambda: (inp["contracts"], inp["prices"], inp["chains"])
+    variants = lambda: read_table(spark, root, "chain_variants")
+    writes = []
+    for name in ("write_clustered", "overwrite_partitions", "replace_rows"):
+        write = getattr(bridge_streams, name)
+        monkeypatch.setattr(bridge_streams, name, lambda *a, name=name, write=write, **b: (writes.append(name), write(*a, **b)))
+
+    def run():
+        writes.clear()
+        return bridge_streams.bridge_hourly_usd_stream(spark, landing, f"{base}/silver", dims, variants, cfg, 1)
+
+    parts = feed["layerzero_v2"].randomSplit([0.4, 0.2, 0.2, 0.2], seed=3)
+    parts[0].repartition(3).write.parquet(landing["layerzero_v2"])
+    run()
+    assert writes == ["write_clustered", "replace_rows"]
+    parts[1].union(parts[2]).repartition(2).write.mode("append").parquet(landing["layerzero_v2"])
+    with monkeypatch.context() as stopped:
+        stopped.setattr(bridge_streams, "apply_changes", lambda *a: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            run()
+    parts[3].coalesce(1).write.mode("append").parquet(landing["layerzero_v2"])
+    hourly = run()
+    assert writes == ["overwrite_partitions", "replace_rows"]
+    want = bridge.bridge_activity(feed, *dims(), cfg)
+    assert canonical(spark_rows(bridge.read_silver(spark, f"{base}/silver").drop(*STAMPS))) == canonical(spark_rows(want.drop(*STAMPS)))
+    assert canonical(spark_rows(hourly)) == canonical(spark_rows(hourly_usd(ez_bridge_activity(want, variants()))))
+
+
 def test_blocks_stream_equals_batch(spark, data_root):
     root = os.path.join(data_root, "odd")
     raw = read_table(spark, root, "raw_blocks")
