@@ -85,9 +85,7 @@ def apply_batch(spark: SparkSession, target_path: str, batch_rows: DataFrame,
                 carried_groups: DataFrame | None = None) -> None:
     """Replace the batch's groups in the stored table, rewriting touched dates only.
 
-    The batch is staged once, so the delete and the insert see the same rows;
-    the new contents of the touched partitions are staged too (a table cannot
-    be overwritten while it is read) and kept until the overwrite succeeds.
+    The batch is staged once, so the delete and the insert see the same rows.
     """
     staging = new_work_dir(spark, "staged_batch")
     staged = stage_batch(spark, with_block_date(batch_rows), f"{staging}/batch")
@@ -104,8 +102,7 @@ def apply_batch(spark: SparkSession, target_path: str, batch_rows: DataFrame,
     touched = [d.isoformat() for d in sorted(dates)]
     affected = stored.filter(F.col(PARTITION_COLUMN).isin(touched))
     new_parts = delete_insert(affected, staged.select(*affected.columns), GROUP_KEY)
-    staged_parts = stage_batch(spark, new_parts, f"{staging}/partitions")
-    overwrite_partitions(spark, staged_parts.drop(PARTITION_COLUMN), target_path, touched)
+    overwrite_partitions(spark, new_parts.drop(PARTITION_COLUMN), target_path, touched)
     remove_path(spark, staging)
 
 
