@@ -21,7 +21,7 @@ def upsert_stored(spark: SparkSession, target_path: str, source: DataFrame, key:
     """Merge ``source`` into the stored table by ``key``; returns the new state.
 
     Partitions that change are those holding a source row or a target row the
-    source replaces; they are recomputed, staged and overwritten, and every
+    source replaces; they are recomputed and overwritten, and every
     other partition is left as it is.
     """
     staging = new_work_dir(spark, "staged_merge")
@@ -36,8 +36,7 @@ def upsert_stored(spark: SparkSession, target_path: str, source: DataFrame, key:
     if touched:
         affected = stored.filter(F.col(PARTITION_COLUMN).isin(touched))
         merged = merge_upsert(affected, staged_source.select(*affected.columns), key, predicate)
-        staged_parts = stage_batch(spark, merged, f"{staging}/partitions")
-        overwrite_partitions(spark, staged_parts.drop(PARTITION_COLUMN), target_path, touched)
+        overwrite_partitions(spark, merged.drop(PARTITION_COLUMN), target_path, touched)
     remove_path(spark, staging)
     return read_silver(spark, target_path)
 

@@ -6,7 +6,7 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
-from chainlake.plans import bridge, incremental
+from chainlake.plans import bridge, incremental, merges
 from chainlake.session import work_root
 from chainlake.sources.store import write_clustered
 from tests.support import canonical, spark_rows
@@ -14,6 +14,7 @@ from tests.support import canonical, spark_rows
 
 @pytest.mark.parametrize("module, store", [
     (incremental, incremental.apply_batch),
+    (merges, merges.range_merge_stored),
 ])
 def test_only_the_batch_is_staged(spark, data_root, monkeypatch, module, store):
     silver = bridge.silver_from_tables(spark, os.path.join(data_root, "sf0.001")).localCheckpoint()
