@@ -14,6 +14,7 @@ from tests.support import canonical, spark_rows
 
 @pytest.mark.parametrize("module, store", [
     (incremental, incremental.apply_batch),
+    (merges, merges.upsert_stored),
     (merges, merges.range_merge_stored),
 ])
 def test_only_the_batch_is_staged(spark, data_root, monkeypatch, module, store):
