@@ -14,29 +14,32 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def delete_insert(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+def delete_insert(target: DataFrame, batch: DataFrame, keys: Sequence[str],
+                  present: DataFrame | None = None) -> DataFrame:
     """Delete every target row whose key occurs in the batch, then insert the batch.
 
     Keys compare with plain equality, so a NULL key part never matches and
-    such rows are never deleted.
+    such rows are never deleted.  ``present`` may give the batch's keys that the
+    target has, where these are known.
     """
-    batch_keys = batch.select(*keys).distinct()
+    batch_keys = batch.select(*keys).distinct() if present is None else present
     kept = target.join(batch_keys, list(keys), "left_anti")
     return kept.unionByName(batch.select(*target.columns))
 
 
 def merge_upsert(target: DataFrame, source: DataFrame, key: str,
-                 predicate: Column | None = None) -> DataFrame:
+                 predicate: Column | None = None, present: DataFrame | None = None) -> DataFrame:
     """Update target rows matched on ``key`` and insert the rest; never delete.
 
     Only target rows satisfying ``predicate`` can match; the others stay as
     they are even when the source carries their key.  Expressed as an
     anti-join of the eligible target rows plus the whole source, which is the
     same as a full outer join picking the source side of each match.
+    ``present`` may give the source's keys that eligible rows have, where these are known.
     """
     eligible = F.coalesce(predicate, F.lit(False)) if predicate is not None else F.lit(True)
     flagged = target.withColumn("__eligible", eligible)
-    source_keys = source.select(key).distinct()
+    source_keys = source.select(key).distinct() if present is None else present
     replaced_away = (flagged.filter("__eligible")
                             .join(source_keys, key, "left_anti")
                             .drop("__eligible"))

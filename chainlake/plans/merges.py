@@ -9,9 +9,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chainlake.config import BridgeConfig
+from chainlake.operators.joins import broadcast_if_small
 from chainlake.operators.merge import column_bounds, merge_upsert
 from chainlake.plans.bridge import read_silver
-from chainlake.session import new_work_dir
+from chainlake.session import materialise, new_work_dir
 from chainlake.sources.store import (PARTITION_COLUMN, overwrite_partitions, remove_path,
                                      stage_batch, with_block_date)
 
@@ -28,14 +30,15 @@ def upsert_stored(spark: SparkSession, target_path: str, source: DataFrame, key:
     staged_source = stage_batch(spark, with_block_date(source), f"{staging}/source")
     stored = spark.read.option("mergeSchema", "true").parquet(target_path)
     eligible = F.coalesce(predicate, F.lit(False)) if predicate is not None else F.lit(True)
-    replaced = (stored.filter(eligible)
-                      .join(staged_source.select(key).distinct(), key, "left_semi"))
+    replaced = materialise(stored.filter(eligible).join(staged_source.select(key).distinct(), key, "left_semi")
+                                 .select(key, PARTITION_COLUMN).distinct(), "replaced")
     dates = {r[0] for r in staged_source.select(PARTITION_COLUMN)
              .union(replaced.select(PARTITION_COLUMN)).distinct().collect() if r[0] is not None}
     touched = [d.isoformat() for d in sorted(dates)]
     if touched:
         affected = stored.filter(F.col(PARTITION_COLUMN).isin(touched))
-        merged = merge_upsert(affected, staged_source.select(*affected.columns), key, predicate)
+        present = broadcast_if_small(replaced.select(key).distinct(), BridgeConfig.broadcast_row_limit)
+        merged = merge_upsert(affected, staged_source.select(*affected.columns), key, predicate, present)
         overwrite_partitions(spark, merged.drop(PARTITION_COLUMN), target_path, touched)
     remove_path(spark, staging)
     return read_silver(spark, target_path)
