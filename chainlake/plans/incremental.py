@@ -19,10 +19,11 @@ from pyspark.sql import functions as F
 from chainlake import schemas
 from chainlake.clock import max_timestamp, ts_lit
 from chainlake.config import BridgeConfig
+from chainlake.operators.joins import broadcast_if_small
 from chainlake.operators.merge import delete_insert
 from chainlake.plans.bridge import (FRESH, GROUP_KEY, bridge_activity, enrich, finalize,
                                     normalize_feed, read_silver, union_feeds)
-from chainlake.session import new_work_dir
+from chainlake.session import materialise, new_work_dir
 from chainlake.sources.store import (PARTITION_COLUMN, overwrite_partitions, remove_path,
                                      stage_batch, with_block_date, write_clustered)
 from chainlake.sources.tables import read_target
@@ -59,7 +60,7 @@ def group_rows(rows: DataFrame, touched: DataFrame) -> DataFrame:
     if bounds is None or bounds["lo"] is None:
         return rows.limit(0)
     in_range = rows.filter(F.col("block_number").between(bounds["lo"], bounds["hi"]))
-    return in_range.join(touched, GROUP_KEY, "left_semi")
+    return in_range.join(broadcast_if_small(touched, BridgeConfig.broadcast_row_limit), GROUP_KEY, "left_semi")
 
 
 @dataclass
@@ -75,7 +76,7 @@ def fresh_batch(feeds: dict[str, DataFrame], contracts: DataFrame, prices: DataF
     """Silver rows of the groups touched since ``cutoff``, before deduplication."""
     rows = tagged_feed_rows(feeds)
     arrived = new_rows(rows, cutoff, cfg)
-    touched = arrived.select(*GROUP_KEY).distinct()
+    touched = materialise(arrived.select(*GROUP_KEY).distinct(), "touched_groups")
     source = group_rows(rows, touched) if cfg.complete_groups else arrived
     candidates = enrich(source.drop("__feed"), contracts, prices, chains, cfg)
     return Batch(candidates.withColumn("__branch", F.lit(FRESH)), touched)
@@ -95,13 +96,14 @@ def apply_batch(spark: SparkSession, target_path: str, batch_rows: DataFrame,
     if bounds is None or bounds["lo"] is None:
         remove_path(spark, staging)
         return
-    replaced = (stored.filter(F.col("block_number").between(bounds["lo"], bounds["hi"]))
-                      .join(groups, GROUP_KEY, "left_semi"))
+    replaced = materialise(stored.filter(F.col("block_number").between(bounds["lo"], bounds["hi"]))
+                                 .join(groups, GROUP_KEY, "left_semi").select(*GROUP_KEY, PARTITION_COLUMN).distinct(), "replaced")
     dates = {r[0] for r in staged.select(PARTITION_COLUMN).union(
         replaced.select(PARTITION_COLUMN)).distinct().collect() if r[0] is not None}
     touched = [d.isoformat() for d in sorted(dates)]
     affected = stored.filter(F.col(PARTITION_COLUMN).isin(touched))
-    new_parts = delete_insert(affected, staged.select(*affected.columns), GROUP_KEY)
+    present = broadcast_if_small(replaced.select(*GROUP_KEY).distinct(), BridgeConfig.broadcast_row_limit)
+    new_parts = delete_insert(affected, staged.select(*affected.columns), GROUP_KEY, present)
     overwrite_partitions(spark, new_parts.drop(PARTITION_COLUMN), target_path, touched)
     remove_path(spark, staging)
 
@@ -117,8 +119,8 @@ def bridge_activity_incremental(spark: SparkSession, target_path: str,
     stored = read_target(spark, target_path, schemas.SILVER)
     cutoff = high_watermark(stored, cfg) if stored is not None else None
     if cutoff is None:
-        write_clustered(bridge_activity(feeds, contracts, prices, chains, cfg), target_path)
+        write_clustered(bridge_activity(feeds, contracts, prices, chains, cfg, to_store=True), target_path)
         return read_silver(spark, target_path)
     batch = fresh_batch(feeds, contracts, prices, chains, cutoff, cfg)
-    apply_batch(spark, target_path, finalize(batch.rows, cfg))
+    apply_batch(spark, target_path, finalize(batch.rows, cfg, to_store=True))
     return read_silver(spark, target_path)

@@ -31,3 +31,18 @@ def test_only_the_batch_is_staged(spark, data_root, monkeypatch, module, store):
     assert len(staged) == 1
     assert not os.path.exists(f"{path.removeprefix('file:')}/block_date={first}")
     assert canonical(spark_rows(bridge.read_silver(spark, path))) == canonical(spark_rows(silver.filter(~on_first).union(moved)))
+
+
+@pytest.mark.parametrize("module, store", [(incremental, incremental.apply_batch), (merges, merges.upsert_stored)])
+def test_stored_rows_are_looked_up_by_the_keys_they_have(spark, data_root, monkeypatch, module, store):
+    silver = bridge.silver_from_tables(spark, os.path.join(data_root, "sf0.001")).localCheckpoint()
+    path = f"{work_root(spark)}/stored-{uuid.uuid4().hex[:8]}"
+    write_clustered(silver, path)
+    block = silver.agg(F.min("block_number")).first()[0]
+    old = silver.filter(F.col("block_number") == block)
+    new = old.withColumn("_id", F.concat("_id", F.lit("-new"))).withColumn("block_number", F.lit(-1).cast("long"))
+    looked_up, hint = [], module.broadcast_if_small
+    monkeypatch.setattr(module, "broadcast_if_small", lambda keys, n: (looked_up.append(keys.count()), hint(keys, n))[1])
+    store(spark, path, old.union(new))
+    assert looked_up == [old.select(*(bridge.GROUP_KEY if module is incremental else ["_id"])).distinct().count()]
+    assert canonical(spark_rows(bridge.read_silver(spark, path))) == canonical(spark_rows(silver.union(new)))
