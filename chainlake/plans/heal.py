@@ -28,10 +28,12 @@ from chainlake.clock import ts_lit
 from chainlake.config import BridgeConfig
 from chainlake.functions.money import scale_amount, usd_value
 from chainlake.functions.timeparts import hour_of
+from chainlake.operators.joins import broadcast_if_small
 from chainlake.plans.bridge import (CARRIED, ENRICHED_COLUMNS, GROUP_KEY, HEALED, REVERIFIED,
                                     bridge_activity, finalize, join_hourly_price,
                                     join_token_metadata, read_silver)
 from chainlake.plans.incremental import apply_batch, fresh_batch, high_watermark
+from chainlake.session import materialise
 from chainlake.sources.store import write_clustered
 from chainlake.sources.tables import read_target
 
@@ -140,6 +142,7 @@ def heal_batch(target: DataFrame, feeds: dict[str, DataFrame], contracts: DataFr
              .unionByName(missing_price_groups(target, token_prices, cutoff, cfg.now,
                                                cfg.heal_horizon))
              .distinct())
+    stale = broadcast_if_small(materialise(stale, "stale_groups"), cfg.broadcast_row_limit)
     healed = heal_groups(target, stale, contracts, prices, cfg)
     tokens = reverified_tokens(metadata, cfg.now, cfg.reverify_horizon)
     repriced = heal_reverified(target, tokens, prices, cfg)
@@ -147,10 +150,10 @@ def heal_batch(target: DataFrame, feeds: dict[str, DataFrame], contracts: DataFr
     if cfg.complete_groups:
         # Re-pricing emits one token's rows, but replacing a group deletes all
         # of it: carry the group's other stored rows unless it is reloaded.
-        repriced_groups = repriced.select(*GROUP_KEY).distinct()
-        carried = (rows_in_groups(target, repriced_groups)
-                   .join(fresh.groups, GROUP_KEY, "left_anti")
-                   .join(stale, GROUP_KEY, "left_anti"))
+        carried_groups = (repriced.select(*GROUP_KEY).distinct()
+                          .join(fresh.groups, GROUP_KEY, "left_anti")
+                          .join(stale, GROUP_KEY, "left_anti"))
+        carried = rows_in_groups(target, broadcast_if_small(materialise(carried_groups, "carried_groups"), cfg.broadcast_row_limit))
         candidates = candidates.unionByName(_stored_candidates(carried, CARRIED))
     return candidates
 
@@ -167,11 +170,11 @@ def bridge_activity_heal(spark: SparkSession, target_path: str, feeds: dict[str,
     stored = read_target(spark, target_path, schemas.SILVER)
     cutoff = high_watermark(stored, cfg) if stored is not None else None
     if cutoff is None:
-        write_clustered(bridge_activity(feeds, contracts, prices, chains, cfg), target_path)
+        write_clustered(bridge_activity(feeds, contracts, prices, chains, cfg, to_store=True), target_path)
         return read_silver(spark, target_path)
     candidates = heal_batch(stored, feeds, contracts, prices, chains, token_prices, metadata,
                             cutoff, cfg)
-    apply_batch(spark, target_path, finalize(candidates, cfg))
+    apply_batch(spark, target_path, finalize(candidates, cfg, to_store=True))
     return read_silver(spark, target_path)
 
 
