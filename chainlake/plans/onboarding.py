@@ -53,5 +53,5 @@ def add_feed(spark: SparkSession, target_path: str, feed: DataFrame, contracts:
     cfg = cfg.with_(own_symbols=(*cfg.own_symbols, *platforms))
     resolved = resolve_best_destination(rows, chains, cfg)
     enriched = add_token_values(resolved, contracts, prices, cfg).withColumn("__branch", F.lit(FRESH))
-    apply_batch(spark, target_path, finalize(enriched, cfg))
+    apply_batch(spark, target_path, finalize(enriched, cfg, to_store=True))
     return read_silver(spark, target_path)
