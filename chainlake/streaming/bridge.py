@@ -21,11 +21,13 @@ from pyspark.sql import functions as F
 from chainlake import schemas
 from chainlake.config import BridgeConfig
 from chainlake.functions.timeparts import hour_of
-from chainlake.operators.dedup import latest_per_key
+from chainlake.operators.dedup import latest_whole_rows
+from chainlake.operators.joins import broadcast_if_small
 from chainlake.plans.bridge import (FRESH, VERSION_ORDER, add_token_values, exclude_home_chain, normalize_feed,
                                     read_silver, resolve_destination, stamp_audit)
 from chainlake.plans.bridge_reports import hourly_usd
 from chainlake.plans.gold import ez_bridge_activity
+from chainlake.session import materialise
 from chainlake.sources.store import (PARTITION_COLUMN, list_partitions, overwrite_partitions, remove_path, replace_rows,
                                      write_clustered)
 from chainlake.sources.tables import path_exists
@@ -87,8 +89,11 @@ def replace_events(spark: SparkSession, table: str, rows: DataFrame, ids: DataFr
         write_clustered(rows, table)
         return
     affected = spark.read.parquet(table).filter(F.col(PARTITION_COLUMN).isin(dates))
-    ids = ids.select(F.col("_id").alias("__id"))
-    kept = affected.join(ids, F.col("_id").eqNullSafe(F.col("__id")), "left_anti")
+    # Most events are new: only the ids that are stored already are looked up in the whole rows.
+    hashed = ids.select(F.col("_id").alias("__id"), F.xxhash64("_id").alias("__hash"))
+    present = materialise(hashed.join(affected.select(F.xxhash64("_id").alias("__hash")), "__hash", "left_semi")
+                                .select("__id").distinct(), "replaced")
+    kept = affected.join(broadcast_if_small(present, BridgeConfig.broadcast_row_limit), F.col("_id").eqNullSafe(F.col("__id")), "left_anti")
     overwrite_partitions(spark, kept.drop(PARTITION_COLUMN).unionByName(rows), table, [d.isoformat() for d in dates])
 
 
@@ -113,7 +118,7 @@ def apply_changes(spark: SparkSession, paths: BridgeStreamPaths, dimensions: Dim
     changes = spark.read.parquet(paths.changes).filter(F.col(BATCH_COLUMN) >= pending[0])
     hours = changes.select(F.explode("hours").alias("hour")).distinct()
     dates = [r[0] for r in hours.select(F.to_date("hour").alias("date")).distinct().orderBy("date").collect()]
-    latest = latest_per_key(changes.drop("hours"), ["_id"], [F.col(BATCH_COLUMN)]) if len(pending) > 1 else changes
+    latest = latest_whole_rows(changes.drop("hours"), ["_id"], [F.col(BATCH_COLUMN)], cfg.broadcast_row_limit) if len(pending) > 1 else changes
     rows = stamp_audit(add_token_values(latest, contracts, prices, cfg), cfg.now, cfg.run_id)
     replace_events(spark, paths.table, rows, changes, dates)
     after(hours)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from chainlake.plans import bridge, incremental, merges
 from chainlake.session import work_root
 from chainlake.sources.store import write_clustered
+from chainlake.streaming import bridge as streams
 from tests.support import canonical, spark_rows
 
 
@@ -46,3 +47,18 @@ def test_stored_rows_are_looked_up_by_the_keys_they_have(spark, data_root, monke
     store(spark, path, old.union(new))
     assert looked_up == [old.select(*(bridge.GROUP_KEY if module is incremental else ["_id"])).distinct().count()]
     assert canonical(spark_rows(bridge.read_silver(spark, path))) == canonical(spark_rows(silver.union(new)))
+
+
+def test_streamed_events_are_looked_up_by_the_ids_stored_before(spark, data_root, monkeypatch):
+    silver = bridge.silver_from_tables(spark, os.path.join(data_root, "sf0.001")).localCheckpoint()
+    path = f"{work_root(spark)}/stored-{uuid.uuid4().hex[:8]}"
+    write_clustered(silver, path)
+    date = silver.agg(F.min(F.to_date("block_timestamp"))).first()[0]
+    old = silver.filter(F.to_date("block_timestamp") == F.lit(date))
+    rows = old.withColumn("amount", F.lit(1.0)).union(old.withColumn("_id", F.concat("_id", F.lit("-new"))))
+    looked_up, hint = [], streams.broadcast_if_small
+    monkeypatch.setattr(streams, "broadcast_if_small", lambda keys, n: (looked_up.append(keys.count()), hint(keys, n))[1])
+    streams.replace_events(spark, path, rows, rows, [date])
+    assert looked_up == [old.select("_id").distinct().count()]
+    kept = silver.filter(F.to_date("block_timestamp") != F.lit(date))
+    assert canonical(spark_rows(bridge.read_silver(spark, path))) == canonical(spark_rows(kept.union(rows)))
