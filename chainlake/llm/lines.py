@@ -10,11 +10,14 @@ The join orders the words of a line from rare to common.  Similar sets must shar
 word in a short prefix, so only lines that meet there are compared.  Length, position
 and a parity bitmap (which never misses a match) thin them out, and the rest is
 verified on the words themselves, for which the texts are read again.  A line needs only
-one earlier match to go, so each word's list proposes the earliest candidate of each
-line.  Lines whose proposals all fail are compared with all their candidates inside the
-lists.  For that, the lists are first cut down to the lines that take part in any such
-pair, and only these get their word sets.  Groups of copies therefore cost memory and
-disk in proportion to their size.
+one earlier match to go, so each word's list proposes the earliest few candidates of each
+line.  Lines whose proposals all fail and that had more candidates are compared with all
+of them inside the lists.  For that, the lists are first cut down to the lines that take
+part in any such pair, and only these get their word sets.  Groups of copies therefore
+cost memory and disk in proportion to their size.
+
+Steps that need a small part of the corpus first pass it through a sieve, a bitmap of
+fixed size that every task holds, so that the rest of the texts and lists is not moved.
 
 Lines without words stay.  Null texts have no lines.  Rows that share an id are taken
 to be the same document.
@@ -44,6 +47,9 @@ COUNT_BITS = 20
 TAIL_BITS = np.uint64(24)
 COUNT_ROW = 4096
 PAIRS_AT_ONCE = 20_000
+PROPOSED = 4
+SIEVE_BITS = 26
+SIEVE_ROW = 4096  # bytes in a bitmap of Spark's bitmap functions
 LINE = "key long, doc_id long, line int, words int, odd long, even long, prefix array<long>"
 
 
@@ -64,7 +70,7 @@ def _word_ranks(texts: DataFrame) -> tuple[np.ndarray, int]:
         total = np.zeros(1 << COUNT_BITS, dtype=np.int64)
         for batch in batches:
             for block in word_blocks(batch.column("text")):
-                total += np.bincount((block.hashes >> np.uint64(64 - COUNT_BITS)).astype(np.int64), minlength=len(total))
+                np.add.at(total, (block.hashes >> np.uint64(64 - COUNT_BITS)).astype(np.int64), 1)
         yield rows(range(len(total) // COUNT_ROW), total)
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -147,6 +153,10 @@ def _per_word(postings: DataFrame, work: Callable[[pa.Table], Iterator[pa.Record
     """Apply ``work`` to tables of postings that hold whole lists, one list per word, each
     in the order of its lines."""
 
+    def in_order(table: pa.Table) -> pa.Table:
+        # Spark sorts by one number much faster than by three.
+        return table.take(pa.array(np.lexsort([table[c].to_numpy() for c in ("line", "doc_id", "word")])))
+
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rest: pa.Table | None = None
         for batch in batches:
@@ -155,12 +165,12 @@ def _per_word(postings: DataFrame, work: Callable[[pa.Table], Iterator[pa.Record
             word = table["word"].to_numpy()
             cut = int(np.searchsorted(word, word[-1])) if len(word) else 0  # the last list may go on
             if cut:
-                yield from work(table.slice(0, cut))
+                yield from work(in_order(table.slice(0, cut)))
             rest = table.slice(cut)
         if rest is not None:
-            yield from work(rest)
+            yield from work(in_order(rest))
 
-    return postings.repartition("word").sortWithinPartitions("word", "doc_id", "line").mapInArrow(meet, schema)
+    return postings.repartition("word").sortWithinPartitions("word").mapInArrow(meet, schema)
 
 
 def _filter(table: pa.Table, threshold: float) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
@@ -171,20 +181,24 @@ def _filter(table: pa.Table, threshold: float) -> Callable[[np.ndarray, np.ndarr
 
     def fits(left: np.ndarray, right: np.ndarray) -> np.ndarray:
         a, b = size[left], size[right]
+        out = np.minimum(a, b) >= threshold * np.maximum(a, b) - 1e-9
+        at = np.flatnonzero(out)  # length alone rules out most pairs
+        left, right, a, b = left[at], right[at], a[at], b[at]
         shared = np.ceil(threshold / (1 + threshold) * (a + b) - 1e-9)
-        return ((np.minimum(a, b) >= threshold * np.maximum(a, b) - 1e-9)
-                & (np.minimum(place[left], place[right]) + np.minimum(a - place[left], b - place[right]) >= shared)
-                & (np.bitwise_count(odd[left] ^ odd[right]).astype(int)
-                   + np.bitwise_count(even[left] ^ even[right]) <= a + b - 2 * shared))
+        out[at] = ((np.minimum(place[left], place[right]) + np.minimum(a - place[left], b - place[right]) >= shared)
+                   & (np.bitwise_count(odd[left] ^ odd[right]).astype(int)
+                      + np.bitwise_count(even[left] ^ even[right]) <= a + b - 2 * shared))
+        return out
 
     return fits
 
 
 def _candidates(postings: DataFrame, threshold: float) -> DataFrame:
-    """``(doc_id, line, to_doc, to_line)``: per word and line the earliest line before it
-    that may match.  If postings have a ``set`` of words, only those marked ``open`` look
-    for a partner, and it is one that does match."""
+    """``(doc_id, line, to_doc, to_line, more)``: per word and line the earliest lines before
+    it that may match, and whether there may be more of them.  If postings have a ``set`` of
+    words, only those marked ``open`` look for a partner, and it is one that does match."""
     exact = "set" in postings.columns
+    enough = 1 if exact else PROPOSED
 
     def pairs(table: pa.Table) -> Iterator[pa.RecordBatch]:
         word, size, fit = table["word"].to_numpy(), table["words"].to_numpy(), _filter(table, threshold)
@@ -194,6 +208,7 @@ def _candidates(postings: DataFrame, threshold: float) -> DataFrame:
             sets = table["set"].combine_chunks()
             active = active[table["open"].to_numpy()[active]]
         later, earlier, rank = [], [], 0
+        found, more = np.zeros(len(word), dtype=np.int8), np.zeros(len(word), dtype=bool)
         while len(active):
             other = start[active] + rank
             fits = fit(active, other)
@@ -203,15 +218,19 @@ def _candidates(postings: DataFrame, threshold: float) -> DataFrame:
                 fits[at] = common >= threshold * (size[active[at]] + size[other[at]] - common) - 1e-9
             later.append(active[fits])
             earlier.append(other[fits])
+            found[active[fits]] += 1
             rank += 1
-            active = active[~fits]
             active = active[start[active] + rank < active]
+            full = found[active] == enough
+            more[active[full]] = True
+            active = active[~full]
         if later:
-            x, y = pa.array(np.concatenate(later)), pa.array(np.concatenate(earlier))
-            yield from pa.table({"doc_id": table["doc_id"].take(x), "line": table["line"].take(x),
-                                 "to_doc": table["doc_id"].take(y), "to_line": table["line"].take(y)}).to_batches()
+            x, y = np.concatenate(later), np.concatenate(earlier)
+            yield from pa.table({"doc_id": table["doc_id"].take(pa.array(x)), "line": table["line"].take(pa.array(x)),
+                                 "to_doc": table["doc_id"].take(pa.array(y)), "to_line": table["line"].take(pa.array(y)),
+                                 "more": pa.array(more[x])}).to_batches()
 
-    return _per_word(postings, pairs, "doc_id long, line int, to_doc long, to_line int").distinct()
+    return _per_word(postings, pairs, "doc_id long, line int, to_doc long, to_line int, more boolean").distinct()
 
 
 def _contenders(postings: DataFrame, threshold: float) -> DataFrame:
@@ -233,26 +252,57 @@ def _contenders(postings: DataFrame, threshold: float) -> DataFrame:
     return _per_word(postings, mark, postings.schema)
 
 
+def _slot(*keys: np.ndarray) -> np.ndarray:
+    """The bit of the sieve that stands for a key of one or more numbers."""
+    mixed = np.zeros(len(keys[0]), dtype=np.uint64)
+    for key in keys:
+        mixed = mix(mixed + key.astype(np.int64).view(np.uint64))
+    return (mixed >> np.uint64(64 - SIEVE_BITS)).astype(np.int64)
+
+
+def _sieve(keys: DataFrame) -> Callable[..., np.ndarray]:
+    """A function for the workers that is true for all rows of ``keys`` and few others."""
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            slots = _slot(*[column.to_numpy() for column in batch.columns])
+            yield pa.RecordBatch.from_arrays([pa.array(slots + 1)], ["slot"])  # Spark's bitmaps count from one
+
+    found = (keys.mapInArrow(place, "slot long")
+                 .select(F.bitmap_bucket_number("slot").alias("part"), F.bitmap_bit_position("slot").alias("bit"))
+                 .repartition("part").groupBy("part").agg(F.bitmap_construct_agg("bit").alias("bits")).toArrow())
+    bits = np.zeros(1 << (SIEVE_BITS - 3), dtype=np.uint8)
+    for part, row in zip(found["part"].to_pylist(), found["bits"].to_pylist()):
+        bits[(part - 1) * SIEVE_ROW:part * SIEVE_ROW] = np.frombuffer(row, dtype=np.uint8)
+    shared = keys.sparkSession.sparkContext.broadcast(bits)
+
+    def holds(*keys: np.ndarray) -> np.ndarray:
+        slot = _slot(*keys)
+        return (shared.value[slot >> 3] >> (slot & 7).astype(np.uint8)) & 1 > 0
+
+    return holds
+
+
 def _words_of(lines: DataFrame, texts: DataFrame) -> DataFrame:
-    """``(doc_id, line, set)``: the distinct words of the given lines.  Texts move once, and
-    of each only the lines asked for go on."""
+    """``(doc_id, line, set)``: the distinct words of the given lines and of a few others."""
+    wanted = _sieve(lines)
 
-    @F.arrow_udf("array<struct<line:int,text:string>>")
-    def pick(values: pa.Array, wanted: pa.Array) -> pa.Array:
-        out = []
-        for value, numbers in zip(values.to_pylist(), wanted.to_pylist()):
-            own = value.split("\n")
-            out.append([{"line": i, "text": own[i]} for i in numbers if i < len(own)])
-        return pa.array(out, pa.list_(pa.struct([("line", pa.int32()), ("text", pa.string())])))
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            own, row, number = _lines(batch)
+            doc = batch.column("doc_id").to_numpy()[row]
+            at = pa.array(np.flatnonzero(wanted(doc, number)))
+            words = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(own.take(at)))
+            yield pa.RecordBatch.from_arrays([pa.array(doc).take(at), pa.array(number, pa.int32()).take(at), words],
+                                             ["doc_id", "line", "words"])
 
-    wanted = lines.groupBy("doc_id").agg(F.collect_set("line").alias("wanted"))
-    return (texts.join(wanted, "doc_id").select("doc_id", F.explode(pick("text", "wanted")).alias("own"))
-                 .select("doc_id", "own.line",
-                         F.array_distinct(F.regexp_extract_all("own.text", F.lit(WORDS), F.lit(0))).alias("set")))
+    return texts.mapInArrow(pick, "doc_id long, line int, words array<string>").select(
+        "doc_id", "line", F.array_distinct("words").alias("set"))
 
 
 def _verify(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
-    """``(doc_id, line, matched)`` per proposed line: does one of its candidates match?"""
+    """``(doc_id, line, matched, more)`` per proposed line: does one of its candidates match,
+    and may it have others?"""
     pairs = materialise(pairs, "pairs")
     ends = pairs.select("doc_id", "line").union(pairs.select("to_doc", "to_line"))
     sets = materialise(_words_of(ends, texts), "sets")
@@ -260,24 +310,35 @@ def _verify(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
                  .join(sets.toDF("to_doc", "to_line", "theirs"), ["to_doc", "to_line"])
                  .withColumn("common", F.size(F.array_intersect("ours", "theirs"))))
     similar = F.col("common") >= F.lit(threshold) * (F.size("ours") + F.size("theirs") - F.col("common")) - 1e-9
-    return both.groupBy("doc_id", "line").agg(F.max(similar).alias("matched"))
+    return both.groupBy("doc_id", "line").agg(F.max(similar).alias("matched"), F.max("more").alias("more"))
 
 
 def _search_all(failed: DataFrame, classes: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
     """``(doc_id, line)`` of the ``failed`` lines that match any earlier line."""
-    place = F.posexplode("prefix").alias("place", "word")
-    failed = failed.withColumn("open", F.lit(True))
     # A written table has a known size, so Spark broadcasts it only if it is small.
     asked = materialise(
         classes.join(failed, ["doc_id", "line"]).select("doc_id", "line", "words", F.explode("prefix").alias("word"))
                .groupBy("word").agg(F.max(F.struct("doc_id", "line")).alias("last"), F.min("words").alias("least"),
                                     F.max("words").alias("most")), "asked")
+    wanted = _sieve(asked.select("word"))
+
+    @F.arrow_udf("array<struct<place:int,word:long>>")
+    def hits(prefix: pa.Array) -> pa.Array:
+        word, line = prefix.flatten(), pc.list_parent_indices(prefix).to_numpy()
+        place = np.arange(len(line)) - np.searchsorted(line, line)
+        at = np.flatnonzero(wanted(word.to_numpy()))
+        ends = np.searchsorted(line[at], np.arange(len(prefix) + 1)).astype(np.int32)
+        return pa.ListArray.from_arrays(ends, pa.StructArray.from_arrays(
+            [pa.array(place[at], pa.int32()), word.take(pa.array(at))], ["place", "word"]))
+
     # Only lines before the last one that asks, and of a length that can match, take part.
     useful = ((F.struct("doc_id", "line") <= F.col("last")) & (F.col("words") >= threshold * F.col("least") - 1e-9)
               & (threshold * F.col("words") <= F.col("most") + 1e-9))
-    lists = (classes.join(failed, ["doc_id", "line"], "left")
-                    .select("doc_id", "line", "words", "odd", "even", F.coalesce("open", F.lit(False)).alias("open"), place)
-                    .join(asked, "word").filter(useful).drop("last", "least", "most"))
+    lists = (classes.select("doc_id", "line", "words", "odd", "even", F.explode(hits("prefix")).alias("hit"))
+                    .select("doc_id", "line", "words", "odd", "even", "hit.*")
+                    .join(asked, "word").filter(useful).drop("last", "least", "most")
+                    .join(failed.withColumn("open", F.lit(True)), ["doc_id", "line"], "left")
+                    .withColumn("open", F.coalesce("open", F.lit(False))))
     postings = materialise(_contenders(lists, threshold), "postings")
     hashes = F.transform("set", lambda word: F.shiftrightunsigned(F.xxhash64(word), 64 - int(WORD_BITS)))
     sets = _words_of(postings.select("doc_id", "line"), texts).withColumn("set", hashes)
@@ -291,45 +352,56 @@ def kept_lines(documents: DataFrame, threshold: float = SIMILARITY) -> DataFrame
     classes = materialise(line_classes(texts, threshold), "lines")
     postings = classes.select("doc_id", "line", "words", "odd", "even", F.posexplode("prefix").alias("place", "word"))
     checked = materialise(_verify(_candidates(postings, threshold), texts, threshold), "checked")
-    matched, failed = checked.filter("matched").select("doc_id", "line"), checked.filter("NOT matched")
+    matched = checked.filter("matched").select("doc_id", "line")
+    failed = materialise(checked.filter("more AND NOT matched").select("doc_id", "line"), "failed")
     if not failed.isEmpty():
         matched = matched.union(materialise(_search_all(failed, classes, texts, threshold), "matched"))
     return classes.select("doc_id", "line").join(matched, ["doc_id", "line"], "left_anti")
 
 
-def _remaining(text: Column, kept: Column) -> Column:
-    """The text without the lines that have words and are not in ``kept``."""
+def _remaining(text: Column, kept: Column, known: Column) -> Column:
+    """``(text, before, after)``: the text without the lines that have words and are not in
+    ``kept``, and how many lines with words it had and has.  Texts that are not ``known``
+    stay as they are."""
 
-    @F.arrow_udf("string")
-    def remove(texts: pa.Array, numbers: pa.Array) -> pa.Array:
+    @F.arrow_udf("struct<text:string,before:int,after:int>")
+    def remove(texts: pa.Array, numbers: pa.Array, known: pa.Array) -> pa.Array:
         out = []
-        for value, keep in zip(texts.to_pylist(), numbers.to_pylist()):
-            keep = set(keep or ())
-            out.append(value if value is None else "\n".join(
-                line for i, line in enumerate(value.split("\n")) if i in keep or not line.strip(" \t\x0b\f\r")))
-        return pa.array(out, pa.string())
-
-    return remove(text, kept)
-
-
-def without_repeated_lines(documents: DataFrame, threshold: float = SIMILARITY, keep_emptied: bool = False) -> DataFrame:
+        for value, keep, has_id in zip(texts.to_pylist(), numbers.to_pylist(), known.to_pylist()):
+            own = [] if value is None else value.split("\n")
+            filled = [i for i, line in enumerate(own) if line.strip(" \t\x0b\f\r")]
+            gone = set(filled).difference(keep or ()) if has_id else set()
+            if gone:
+                value = "\n".join(line for i, line in enumerate(own) if i not in gone)
+            out.append((value, len(filled), len(filled) - len(gone)))
+        value, before, after = zip(*out) if out else ([], [], [])
+        return pa.StructArray.from_arrays(
+            [pa.array(value, pa.string()), pa.array(before, pa.int32()), pa.array(after, pa.int32())], ["text", "before", "after"])
+
+    return remove(text, kept, known)
+
+
+def without_repeated_lines(documents: DataFrame, threshold: float = SIMILARITY, keep_emptied: bool = False,
+                           with_counts: bool = False) -> DataFrame:
     """The documents with repeated lines removed from ``text``, other columns as they were.
 
-    A document of which no line is left goes, unless ``keep_emptied``.
+    A document of which no line is left goes, unless ``keep_emptied``.  ``with_counts`` adds
+    ``lines_before`` and ``lines_after``, the number of lines that have words.
     """
     kept = kept_lines(documents, threshold).groupBy(F.col("doc_id").alias("kept_doc")).agg(
         F.collect_list("line").alias("kept_line"))
-    joined = documents.alias("d").join(kept.alias("k"), F.col("d.doc_id").cast("long") == F.col("k.kept_doc"), "left")
+    # The lists are short beside the texts, so these need not be sorted for the join.
+    joined = documents.alias("d").join(kept.alias("k").hint("shuffle_hash"),
+                                       F.col("d.doc_id").cast("long") == F.col("k.kept_doc"), "left")
     if not keep_emptied:
         had_words = F.coalesce(F.col("d.text").rlike(WORDS), F.lit(False)) & F.col("d.doc_id").isNotNull()
         joined = joined.filter(F.col("k.kept_doc").isNotNull() | ~had_words)
-    text = F.when(F.col("d.doc_id").isNull(), F.col("d.text")).otherwise(_remaining(F.col("d.text"), F.col("k.kept_line")))
-    return joined.select(*[text.alias(c) if c == "text" else F.col(f"d.`{c}`") for c in documents.columns])
+    left = _remaining(F.col("d.text"), F.col("k.kept_line"), F.col("d.doc_id").isNotNull())
+    counts = [left["before"].alias("lines_before"), left["after"].alias("lines_after")] if with_counts else []
+    return joined.select(*[left["text"].alias(c) if c == "text" else F.col(f"d.`{c}`") for c in documents.columns], *counts)
 
 
 def dedup_documents(spark, root: str) -> DataFrame:
     """``(doc_id, text, lines_before, lines_after)`` of every document of ``documents``."""
     documents = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text")
-    lines = F.regexp_count("text", F.lit(r"(?:^|\n)[ \t\x0B\f\r]*[^ \t\x0B\f\r\n]"))
-    before = documents.withColumn("lines_before", F.coalesce(lines, F.lit(0)))
-    return without_repeated_lines(before, keep_emptied=True).withColumn("lines_after", F.coalesce(lines, F.lit(0)))
+    return without_repeated_lines(documents, keep_emptied=True, with_counts=True)

@@ -47,6 +47,32 @@ def test_lines_at_the_threshold(spark):
     assert kept == {doc for doc, _ in rows if doc % 3 != 1}
 
 
+def test_near_misses_are_settled_by_the_first_proposals(spark, monkeypatch):
+    """A line with a few candidates, none of which matches, is not searched for again."""
+    rows = []
+    for i in range(300):
+        own = [f"{i}-{j}" for j in range(10)]
+        rows += [(2 * i, " ".join(own)), (2 * i + 1, " ".join([*own[:8], "y", "z"]))]
+    monkeypatch.setattr(lines, "_search_all", None)
+    assert lines.kept_lines(spark.createDataFrame(rows, TEXT)).count() == len(rows)
+
+
+def test_a_match_behind_many_near_misses(spark):
+    """Long lines that share 340 of 460 words come first, the one that shares 380 of 420 after them."""
+    rows, copies = [], set()
+    for group in range(4):
+        own = [f"{group}-{i}" for i in range(400)]
+        rng = random.Random(group)
+        for changed in [60] * 8 + [20, 0]:
+            line = list(own)
+            for i in rng.sample(range(400), changed):
+                line[i] = f"{len(rows)}+{i}"
+            rows.append((len(rows), " ".join(line)))
+        copies.add(len(rows) - 1)
+    kept = {r["doc_id"] for r in lines.kept_lines(spark.createDataFrame(rows, TEXT)).collect()}
+    assert kept == {doc for doc, _ in rows} - copies
+
+
 def test_similar_documents(spark):
     rng, words = random.Random(5), [f"w{i}" for i in range(400)]
     docs = [(0, ""), (1, None), (2, "a b"), (3, "a  b"), (4, "a c")]
