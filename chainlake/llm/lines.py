@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from chainlake.llm.words import distinct, mix, word_blocks
-from chainlake.session import materialise
+from chainlake.session import bound_batches, materialise
 
 SIMILARITY = 0.8
 WORDS = r"[^ \t\x0B\f\r\n]+"
@@ -347,6 +347,7 @@ def _search_all(failed: DataFrame, classes: DataFrame, texts: DataFrame, thresho
 
 def kept_lines(documents: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
     """``(doc_id, line)``: first lines of their class that match no earlier class."""
+    bound_batches(documents.sparkSession)
     texts = (documents.filter("doc_id IS NOT NULL AND text IS NOT NULL")
                       .select(F.col("doc_id").cast("long").alias("doc_id"), "text"))
     classes = materialise(line_classes(texts, threshold), "lines")

@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 
 from chainlake.llm import embeddings, lines, passages, similar
 
@@ -73,6 +74,16 @@ def test_a_match_behind_many_near_misses(spark):
     assert kept == {doc for doc, _ in rows} - copies
 
 
+def test_long_texts_reach_python_in_small_batches(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.nbytes])], ["size"])
+
+    lines.kept_lines(spark.createDataFrame([(1, "a b")], TEXT))
+    texts = spark.range(40, numPartitions=1).selectExpr("repeat(cast(id % 10 AS string), 1000000) AS text")
+    assert texts.mapInArrow(sizes, "size long").agg({"size": "max"}).first()[0] < 8_000_000
+
+
 def test_similar_documents(spark):
     rng, words = random.Random(5), [f"w{i}" for i in range(400)]
     docs = [(0, ""), (1, None), (2, "a b"), (3, "a  b"), (4, "a c")]
